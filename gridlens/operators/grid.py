@@ -19,6 +19,9 @@ DISTRICT_MEASURES = ("total_energy_consumption", "avg_voltage", "avg_current", "
                      "invalid_energy_count", "inconsistent_energy_count",
                      "last_meter_timestamp", "district_status", "quality_score")
 DISTRICT_COLUMNS = (*DISTRICT_KEY, *DISTRICT_MEASURES)
+BIAS_COLUMNS = (*BIAS_KEY, "meter_count", "avg_energy_per_meter", "overload_count",
+                "voltage_drop_count", "meter_share_percent", "overload_rate_percent",
+                "voltage_drop_rate_percent")
 
 
 def count_status(status: str) -> Column:

@@ -9,6 +9,11 @@ from gridlens.functions.coerce import safe_ratio
 
 REQUIRED_FIELDS = ("cycle_id", "meter_id", "distributor_id", "concentrator_id", "district",
                    "zone_type", "energy_consumption", "voltage", "current", "timestamp")
+REPORT_COLUMNS = ("cycle_id", "total_records", "distinct_meters", "district_count",
+                  "zone_type_count", "missing_values_count", "invalid_voltage_count",
+                  "invalid_current_count", "invalid_energy_count", "inconsistent_energy_count",
+                  "invalid_records_count", "duplicate_count", "missing_districts_count",
+                  "meter_coverage_rate", "invalid_rate", "quality_score", "quality_status")
 FLAG_COLUMNS = ("missing_required_field", "invalid_voltage", "invalid_current",
                 "invalid_energy", "inconsistent_energy")
 
@@ -91,7 +96,7 @@ def cycle_quality_report(flagged: DataFrame, expected_meters: int, expected_dist
                 F.sum("invalid_energy").cast("long").alias("invalid_energy_count"),
                 F.sum("inconsistent_energy").cast("long").alias("inconsistent_energy_count"),
                 F.sum("invalid_record").cast("long").alias("invalid_records_count")))
-    return coverage_metrics(agg, expected_meters, expected_districts, cfg)
+    return coverage_metrics(agg, expected_meters, expected_districts, cfg).select(*REPORT_COLUMNS)
 
 
 def coverage_metrics(report: DataFrame, expected_meters: int, expected_districts: int,
@@ -112,8 +117,10 @@ def coverage_metrics(report: DataFrame, expected_meters: int, expected_districts
 
 
 def quality_alerts(report: DataFrame, now: Column | None = None,
-                   cfg: GridConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per cycle and fired data-quality alert (at most eight per cycle)."""
+                   cfg: GridConfig = DEFAULT_CONFIG, carry=()) -> DataFrame:
+    """One row per cycle and fired data-quality alert (at most eight per cycle).
+
+    ``carry`` names report columns to keep on each alert row."""
     stamp = now if now is not None else F.current_timestamp()
     conditions = {
         "missing_values": F.col("missing_values_count") > 0,
@@ -130,7 +137,7 @@ def quality_alerts(report: DataFrame, now: Column | None = None,
                  F.coalesce(conditions[kind], F.lit(False)).alias("fired"))
         for kind, message in QUALITY_ALERT_MESSAGES])
     fired = F.filter(candidates, lambda a: a["fired"])
-    return (report.select("cycle_id", "quality_score", F.explode(fired).alias("a"))
+    return (report.select("cycle_id", "quality_score", *carry, F.explode(fired).alias("a"))
             .select("cycle_id", F.col("a.alert_type").alias("alert_type"),
                     F.col("a.message").alias("message"), "quality_score",
-                    stamp.alias("created_at"), F.lit(cfg.stream_source).alias("source")))
+                    stamp.alias("created_at"), F.lit(cfg.stream_source).alias("source"), *carry))

@@ -31,6 +31,13 @@ class GridInputs:
         self.data_dir = data_dir.rstrip("/")
         self.cfg = cfg
 
+    @classmethod
+    def from_messages(cls, base: "GridInputs", meter_messages: DataFrame) -> "GridInputs":
+        """The same folder, with the meter topic replaced by ``meter_messages``."""
+        inp = cls(base.spark, base.data_dir, base.cfg)
+        inp.__dict__["meter_messages"] = meter_messages
+        return inp
+
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 

@@ -27,12 +27,13 @@ def _target(topic: Column, routes) -> Column:
 
 
 def route_grid_topics(messages: DataFrame, now: Column | None = None,
-                      routes=ARCHIVE_ROUTES) -> DataFrame:
+                      routes=ARCHIVE_ROUTES, extra=()) -> DataFrame:
     """Routes meter, distributor and concentrator messages to their archives.
 
     One row per message of a known topic whose payload is a JSON object;
     other topics, null and unparseable payloads are dropped. ``event_time``
     falls back to ``now`` (the run's clock) when the payload time is unusable.
+    ``extra`` names message columns (such as ``kafka_timestamp``) to carry.
     """
     clock = now if now is not None else F.current_timestamp()
     staged = (messages
@@ -48,6 +49,7 @@ def route_grid_topics(messages: DataFrame, now: Column | None = None,
         F.col("_k.concentrator_id").alias("concentrator_id"),
         parse_event_time(F.col("_k.timestamp"), clock).alias("event_time"),
         F.col("value").cast("string").alias("payload"),
+        *extra,
     )
 
 

@@ -72,14 +72,16 @@ def _with_payload(messages: DataFrame, schema: T.StructType) -> DataFrame:
     return _parsed(messages, schema, ["kafka_partition", "kafka_offset"])
 
 
-def decode_meter_readings(messages: DataFrame) -> DataFrame:
+def decode_meter_readings(messages: DataFrame,
+                          broker_columns=("kafka_partition", "kafka_offset")) -> DataFrame:
     """Typed meter readings: one row per message whose level is exactly 'meter'.
 
     Unparseable payloads and other levels are dropped; retries and replays
     are kept (each delivered message is a row). ``event_time`` is the reading
-    time read as ISO-8601, null when unusable.
+    time read as ISO-8601, null when unusable. ``broker_columns`` are the
+    message columns carried along.
     """
-    df = _with_payload(messages, METER_READING)
+    df = _parsed(messages, METER_READING, list(broker_columns))
     return (df.filter(F.col("level") == "meter")
             .withColumn("event_time", parse_iso_time("timestamp")))
 

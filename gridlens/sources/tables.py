@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 TOMBSTONE = "_tombstone"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -27,7 +27,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Scans a stored table; a missing table gives an empty frame of ``schema``."""
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
@@ -99,7 +99,7 @@ def write_keyed_table(spark: SparkSession, path: str, updates: DataFrame, keys,
     what was read, so the write never reads the files it overwrites.
     """
     touched = updates.select(partition_col).distinct()
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         write_partitions(updates, path, partition_col, touched)
         return
     current = read_table(spark, path, schema or updates.schema)

@@ -25,6 +25,13 @@ def _from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet dump of delivered messages, one row per message."""
     return spark.read.schema(TOPIC_MESSAGE).parquet(path).select(*BROKER_COLUMNS)
@@ -36,7 +43,8 @@ def read_event_stream(spark: SparkSession, source: dict) -> DataFrame:
     ``source`` is ``{"format": "kafka", "topics": "...", "options": {...}}``
     for a broker subscription (latest offsets, tolerating data loss, as a
     monitoring job should), or ``{"format": "parquet", "path": ...,
-    "max_files_per_trigger": n}`` for a folder of dumped messages.
+    "max_files_per_trigger": n}`` for a folder of dumped messages (a list
+    of paths reads several topics as one stream).
     """
     fmt = source.get("format", "parquet")
     if fmt == "kafka":
@@ -47,7 +55,19 @@ def read_event_stream(spark: SparkSession, source: dict) -> DataFrame:
         for k, v in source.get("options", {}).items():
             reader = reader.option(k, v)
         return _from_kafka(reader.load())
-    reader = spark.readStream.schema(TOPIC_MESSAGE)
-    if source.get("max_files_per_trigger"):
-        reader = reader.option("maxFilesPerTrigger", str(source["max_files_per_trigger"]))
-    return reader.parquet(source["path"]).select(*BROKER_COLUMNS)
+    paths = source["path"] if isinstance(source["path"], (list, tuple)) else [source["path"]]
+    streams = []
+    for path in paths:
+        reader = spark.readStream.schema(TOPIC_MESSAGE)
+        if source.get("max_files_per_trigger"):
+            reader = reader.option("maxFilesPerTrigger", str(source["max_files_per_trigger"]))
+        if _is_file(spark, path):
+            # A single dump file: watch its folder for that file name.
+            folder, _, name = path.rstrip("/").rpartition("/")
+            reader = reader.option("pathGlobFilter", name)
+            path = folder
+        streams.append(reader.parquet(path).select(*BROKER_COLUMNS))
+    out = streams[0]
+    for other in streams[1:]:
+        out = out.unionByName(other)
+    return out
