@@ -39,18 +39,20 @@ def route_grid_topics(messages: DataFrame, now: Column | None = None,
     staged = (messages
               .withColumn("target", _target(F.col("topic"), routes))
               .filter(F.col("target").isNotNull() & F.col("value").isNotNull())
-              .filter(is_json_object(F.col("value")))
-              .withColumn("_k", parse_json(F.col("value"), ARCHIVE_KEYS)))
-    return staged.select(
-        "target", "topic", "kafka_partition", "kafka_offset",
+              .select("target", "topic", "kafka_partition", "kafka_offset", "value", *extra,
+                      is_json_object(F.col("value")).alias("_ok"),
+                      parse_json(F.col("value"), ARCHIVE_KEYS).alias("_k")))
+    row = F.struct(
+        F.col("target"), F.col("topic"), F.col("kafka_partition"), F.col("kafka_offset"),
         F.col("_k.cycle_id").alias("cycle_id"),
         F.col("_k.level").alias("level"),
         F.col("_k.district").alias("district"),
         F.col("_k.concentrator_id").alias("concentrator_id"),
         parse_event_time(F.col("_k.timestamp"), clock).alias("event_time"),
         F.col("value").cast("string").alias("payload"),
-        *extra,
-    )
+        *[F.col(c) for c in extra])
+    # Emitted through inline so that later filters stay above the parse.
+    return staged.select(F.inline(F.filter(F.array(row), lambda r: F.col("_ok"))))
 
 
 def split_archives(routed: DataFrame) -> dict[str, DataFrame]:

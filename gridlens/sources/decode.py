@@ -62,10 +62,21 @@ def is_json_object(value: Column) -> Column:
     return F.coalesce(probe.isNotNull() & probe[CORRUPT].isNull(), F.lit(False))
 
 
-def _parsed(messages: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
-    """Parses each payload once, then spreads the typed fields into columns."""
+def _parsed(messages: DataFrame, schema: T.StructType, keep: list[str],
+            keep_row=None) -> DataFrame:
+    """Parses each payload once, then spreads the typed fields into columns.
+
+    The typed row is emitted through ``inline`` (zero or one row per
+    message, ``keep_row`` deciding). Filters on decoded columns therefore
+    stay above the parse and are never pushed below a repartition into the
+    scan, which would parse every payload a second time.
+    """
     staged = messages.select(*keep, "value", parse_json(F.col("value"), schema).alias("_j"))
-    return staged.select(*keep, *typed_fields(F.col("value"), schema, F.col("_j")))
+    fields = [*[F.col(k) for k in keep], *typed_fields(F.col("value"), schema, F.col("_j"))]
+    rows = F.array(F.struct(*fields))
+    if keep_row is not None:
+        rows = F.filter(rows, keep_row)
+    return staged.select(F.inline(rows))
 
 
 def _with_payload(messages: DataFrame, schema: T.StructType) -> DataFrame:
@@ -81,9 +92,9 @@ def decode_meter_readings(messages: DataFrame,
     time read as ISO-8601, null when unusable. ``broker_columns`` are the
     message columns carried along.
     """
-    df = _parsed(messages, METER_READING, list(broker_columns))
-    return (df.filter(F.col("level") == "meter")
-            .withColumn("event_time", parse_iso_time("timestamp")))
+    df = _parsed(messages, METER_READING, list(broker_columns),
+                 keep_row=lambda r: F.coalesce(r["level"] == "meter", F.lit(False)))
+    return df.withColumn("event_time", parse_iso_time("timestamp"))
 
 
 def decode_weather(messages: DataFrame, now: Column | None = None) -> DataFrame:

@@ -32,9 +32,24 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads messages over the cluster before payloads are parsed.
+
+    JSON parsing is the costly step of every job. A large dump written as a
+    few big row groups scans in fewer tasks than there are cores; such a
+    scan is dealt round-robin to the default parallelism. Scans that already
+    have enough splits (the normal case on large data) are left alone, so no
+    shuffle is added there.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet dump of delivered messages, one row per message."""
-    return spark.read.schema(TOPIC_MESSAGE).parquet(path).select(*BROKER_COLUMNS)
+    return spread(spark.read.schema(TOPIC_MESSAGE).parquet(path).select(*BROKER_COLUMNS))
 
 
 def read_event_stream(spark: SparkSession, source: dict) -> DataFrame:

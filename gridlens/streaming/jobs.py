@@ -24,7 +24,7 @@ from gridlens.session import new_work_dir
 from gridlens.sources import decode, tables
 from gridlens.sources.archive import route_grid_topics, split_archives
 from gridlens.sources.encode import write_messages
-from gridlens.sources.topics import read_event_stream
+from gridlens.sources.topics import read_event_stream, spread
 
 
 @dataclass
@@ -73,9 +73,10 @@ def _meter_stream(spark: SparkSession, settings: StreamSettings, recompute, cfg:
     archive = f"{settings.store}/flagged_readings"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch).persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
-        batch = batch.persist()
         flagged = _archive_flagged(batch, batch_id, archive, cfg)
         ids = _touched_cycles(flagged)
         if ids:
@@ -166,10 +167,13 @@ def start_weather_stream(spark: SparkSession, settings: StreamSettings,
                          cfg: GridConfig = DEFAULT_CONFIG):
     """Decoded weather with defaults, appended once per batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch).persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
         rows = weather.coerce_weather(decode.decode_weather(batch), default_flags=True)
         tables.append_batch(rows, f"{settings.store}/weather_data", batch_id)
+        batch.unpersist()
 
     return _start(read_event_stream(spark, settings.source), handle, settings)
 
@@ -177,10 +181,13 @@ def start_weather_stream(spark: SparkSession, settings: StreamSettings,
 def start_news_stream(spark: SparkSession, settings: StreamSettings):
     """Decoded news, appended once per batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch).persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
         tables.append_batch(decode.decode_news(batch), f"{settings.store}/rss_industrial_news",
                             batch_id)
+        batch.unpersist()
 
     return _start(read_event_stream(spark, settings.source), handle, settings)
 
@@ -196,7 +203,9 @@ def start_archive_stream(spark: SparkSession, settings: StreamSettings, ledger:
                                  ["cycle_id"], "cycle_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch).persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
         routed = route_grid_topics(batch).persist()
         for target, rows in split_archives(routed).items():
@@ -205,6 +214,7 @@ def start_archive_stream(spark: SparkSession, settings: StreamSettings, ledger:
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("cycle_id", "batch_id").parquet(f"{store}/{target}"))
         routed.unpersist()
+        batch.unpersist()
         archive = {t: tables.read_table(spark, f"{store}/{t}") for t in
                    ("meter_archive", "distributor_archive", "concentrator_archive")}
         current = tables.read_table(spark, ledger_path, CYCLE_LEDGER)
