@@ -13,6 +13,7 @@ comparison of forecasts with actuals measures the real skill.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,7 +26,7 @@ from gridlens.config import (CLASSIFICATION_TASK, DEFAULT_CONFIG, REGRESSION_MOD
 from gridlens.functions.coerce import nan_to_null, number_or
 from gridlens.functions.time import time_features
 from gridlens.operators.grid import latest_district_state, latest_per_key
-from gridlens.operators.splits import holdout_split
+from gridlens.operators.splits import holdout_split, sized_partitions
 
 TARGET = "total_energy_consumption"
 NUMERIC_FEATURES = ("cycle_id", "avg_voltage", "avg_current", "total_meters", "overload_count",
@@ -122,24 +123,33 @@ def train_forecast_models(training: DataFrame, cfg: GridConfig = DEFAULT_CONFIG,
     readiness floor. Fitting and scoring are timed separately.
     """
     spark = training.sparkSession
+    training = training.persist()
     split, n = split_training_set(training, cfg)
     if n < cfg.forecast_min_rows:
+        training.unpersist()
         return ForecastModels(spark.createDataFrame([], _metric_schema()), None, None)
-    split = split.persist()
+    split = sized_partitions(split, n).persist()
     train = split.filter(~F.col("is_test"))
     test = split.filter(F.col("is_test"))
     n_test = test.count()
-    rows, models = [], {}
-    for name, estimator in regressors(cfg, forest_depth).items():
+    training.unpersist()
+
+    def fit(item):
+        name, estimator = item
         t0 = time.perf_counter()
         model = Pipeline(stages=[*feature_stages(), estimator]).fit(train)
         t1 = time.perf_counter()
         m = regression_metrics(model.transform(test))
         t2 = time.perf_counter()
-        models[name] = model
-        rows.append((name, REGRESSION_TASK, m["mae"], m["rmse"], m["r2_score"], n - n_test,
-                     n_test, t1 - t0, t2 - t1))
+        return name, model, (name, REGRESSION_TASK, m["mae"], m["rmse"], m["r2_score"],
+                             n - n_test, n_test, t1 - t0, t2 - t1)
+
+    # The three fits are independent Spark jobs; they run side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        results = list(pool.map(fit, regressors(cfg, forest_depth).items()))
     split.unpersist()
+    models = {name: model for name, model, _ in results}
+    rows = [row for _, _, row in results]
     order = {name: i for i, name in enumerate(REGRESSION_MODELS)}
 
     def rank(r):

@@ -25,7 +25,7 @@ from gridlens.config import (CLASSIFICATION_TASK, DEFAULT_CONFIG, NEWS_CATEGORY_
 from gridlens.functions.text import news_message, tokens, unigrams_and_bigrams
 from gridlens.functions.time import parse_iso_time
 from gridlens.operators.grid import latest_per_key
-from gridlens.operators.splits import holdout_split
+from gridlens.operators.splits import holdout_split, sized_partitions
 
 DOC_KEY = ("kafka_partition", "kafka_offset")
 
@@ -192,14 +192,16 @@ def fit_tfidf_classifier(train: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) ->
     scale = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="_tfidf")
     norm = Normalizer(p=2.0, inputCol="_tfidf", outputCol="features")
     labels = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep").fit(train)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=1000,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=1000, tol=1e-4,
                             regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False,
                             family="multinomial", predictionCol="_pred_ix")
     to_label = IndexToString(inputCol="_pred_ix", outputCol="predicted_category",
                              labels=labels.labels)
     stages = [cv, scale, norm, labels]
-    staged = PipelineModel(stages=stages).transform(with_terms(train))
+    staged = PipelineModel(stages=stages).transform(with_terms(train)).select("features", "label")
+    staged = staged.persist()
     lr_model = lr.fit(staged)
+    staged.unpersist()
     return PipelineModel(stages=[*stages, lr_model, to_label])
 
 
@@ -234,16 +236,20 @@ def train_news_classifier(items: DataFrame, cfg: GridConfig = DEFAULT_CONFIG
     Returns None when there are too few rows or categories.
     """
     spark = items.sparkSession
+    items = items.persist()
     stats = items.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("category").alias("k")).first()
     n, k = stats["n"], stats["k"]
     if n < cfg.news_min_rows or k < cfg.news_min_classes:
+        items.unpersist()
         return None
     smallest = items.groupBy("category").count().agg(F.min("count")).first()[0]
     stratum = "category" if smallest >= 2 else None
-    split = holdout_split(items, list(DOC_KEY), cfg.test_share, cfg.seed, stratum).persist()
+    split = holdout_split(items, list(DOC_KEY), cfg.test_share, cfg.seed, stratum)
+    split = sized_partitions(split, n).persist()
     train = split.filter(~F.col("is_test"))
     test = split.filter(F.col("is_test"))
     n_test = test.count()
+    items.unpersist()
     t0 = time.perf_counter()
     model = fit_tfidf_classifier(train, cfg)
     t1 = time.perf_counter()

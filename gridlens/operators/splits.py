@@ -56,3 +56,13 @@ def holdout_split(df: DataFrame, keys, share: float, seed: int,
         if f"t{i}" in cut.asDict():
             cond = F.when(group.eqNullSafe(F.lit(value)), F.col("_u") <= F.lit(cut[f"t{i}"])).otherwise(cond)
     return staged.withColumn("is_test", F.coalesce(cond, F.lit(False))).drop("_u")
+
+
+def sized_partitions(df: DataFrame, rows: int, rows_per_partition: int = 50_000) -> DataFrame:
+    """Repartitions a training set by its size before it is cached.
+
+    Iterative learners run one Spark job per iteration; a small set spread
+    over many partitions pays task overhead on every one of them, while a
+    large set keeps one partition per ``rows_per_partition`` rows.
+    """
+    return df.repartition(max(1, math.ceil(rows / rows_per_partition)))
