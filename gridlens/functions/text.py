@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from gridlens.functions.numbers import round_half_up
+
 # Maximal runs of two or more letters, digits or underscores, in any script.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -14,7 +16,7 @@ def fixed2(c: Column) -> Column:
             .when(F.isnan(c), F.lit("nan"))
             .when(c == float("inf"), F.lit("inf"))
             .when(c == float("-inf"), F.lit("-inf"))
-            .otherwise(F.format_string("%.2f", F.round(c, 2))))
+            .otherwise(F.format_string("%.2f", round_half_up(c, 2))))
 
 
 def text_or_none(c: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from gridlens.config import CONCENTRATOR_TOPIC, DEFAULT_CONFIG, DISTRIBUTOR_TOPIC, GridConfig
 from gridlens.functions.coerce import safe_ratio
+from gridlens.functions.numbers import round_half_up
 from gridlens.operators.grid import count_status, latest_per_key
 from gridlens.schemas import CONCENTRATOR_KEY, DISTRIBUTOR_KEY
 from gridlens.sources.encode import encode_events
@@ -31,8 +32,9 @@ def distributor_rollup(complete: DataFrame) -> DataFrame:
     )
     return agg.select(
         F.lit("distributor").alias("level"), *DISTRIBUTOR_KEY,
-        F.round("e", 4).alias("total_energy_consumption"),
-        F.round("v", 2).alias("avg_voltage"), F.round("i", 2).alias("avg_current"),
+        round_half_up(F.col("e"), 4).alias("total_energy_consumption"),
+        round_half_up(F.col("v"), 2).alias("avg_voltage"),
+        round_half_up(F.col("i"), 2).alias("avg_current"),
         "total_meters", "overload_count", "voltage_drop_count")
 
 
@@ -88,9 +90,9 @@ def concentrator_rollup(distributors: DataFrame, district_dim: DataFrame,
                  * F.coalesce(F.col("_df"), F.lit(cfg.default_district_factor)))
     return joined.select(
         F.lit("concentrator").alias("level"), *CONCENTRATOR_KEY,
-        F.round("s", 4).alias("total_energy_consumption"),
-        F.round(safe_ratio(F.col("wv"), F.col("total_meters")), 2).alias("avg_voltage"),
-        F.round(safe_ratio(F.col("wc"), F.col("total_meters")), 2).alias("avg_current"),
+        round_half_up(F.col("s"), 4).alias("total_energy_consumption"),
+        round_half_up(safe_ratio(F.col("wv"), F.col("total_meters")), 2).alias("avg_voltage"),
+        round_half_up(safe_ratio(F.col("wc"), F.col("total_meters")), 2).alias("avg_current"),
         "total_meters", "total_distributors", "overload_count", "voltage_drop_count",
         threshold.alias("saturation_threshold"),
         concentrator_status(F.col("s"), threshold, F.col("overload_count"),

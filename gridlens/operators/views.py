@@ -162,7 +162,11 @@ def cycle_alert_feed(alerts: DataFrame, districts: DataFrame,
 def model_leaderboard(model_runs: DataFrame) -> DataFrame:
     """Regression metric history, newest first."""
     rows = model_runs.filter(F.col("task") == REGRESSION_TASK)
-    ranked = number_rows(rows, [F.col("created_at").desc(), F.col("model_name").asc()])
+    # Rows equal in time and model are ordered by their metrics, so that
+    # positions are reproducible; repeated rows stay next to each other.
+    ties = [F.col(c).asc_nulls_first() for c in ("mae", "rmse", "r2_score", "training_time_seconds",
+                                                 "inference_time_seconds", "train_rows", "test_rows")]
+    ranked = number_rows(rows, [F.col("created_at").desc(), F.col("model_name").asc(), *ties])
     return ranked.select("position", "created_at", "model_name", "mae", "rmse", "r2_score",
                          "training_time_seconds", "inference_time_seconds", "train_rows",
                          "test_rows")

@@ -102,9 +102,11 @@ def run_forecast(inp: GridInputs, store: str) -> DataFrame:
                    .withColumn("source", F.lit(inp.cfg.analytics_source)))
     tables.write_keyed_table(spark, f"{store}/ml_prediction_comparisons", comparisons,
                              ["cycle_id", "district"], "cycle_id")
+    newest = tables.read_table(spark, f"{store}/ml_predictions").agg(
+        F.max("predicted_cycle_id")).first()[0]
     totals.unpersist()
-    return tables.read_table(spark, f"{store}/ml_predictions").filter(
-        F.col("predicted_cycle_id") == predictions.agg(F.max("predicted_cycle_id")).first()[0])
+    return (tables.read_table(spark, f"{store}/ml_predictions")
+            .filter(F.col("predicted_cycle_id") == newest).select(*predictions.columns))
 
 
 def load_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
