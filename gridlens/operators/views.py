@@ -32,6 +32,33 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def number_rows_distributed(df: DataFrame, order: list[Column], name: str = "position",
+                            partitions: int | None = None) -> DataFrame:
+    """Numbers the rows 1, 2, ... in ``order`` without moving them to one task.
+
+    The rows are range-partitioned and sorted within each partition; one
+    count per partition (a list as long as the partition count) gives each
+    partition's first position, and a row's position is that offset plus its
+    rank inside the partition, read from ``monotonically_increasing_id``
+    (partition id in the upper bits, record number in the lower 33).
+    """
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_mid", F.monotonically_increasing_id()))
+    counts = {r["_pid"]: r["count"] for r in ordered.groupBy("_pid").count().collect()}
+    offsets, running = {}, 0
+    for pid in sorted(counts):
+        offsets[pid] = running
+        running += counts[pid]
+    offset = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]) \
+        if offsets else F.create_map(F.lit(0), F.lit(0))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (ordered.withColumn(name, (offset[F.col("_pid")] + local + 1).cast("int"))
+            .drop("_pid", "_mid"))
+
+
 def recent_district_rows(districts: DataFrame, n: int = 1500) -> DataFrame:
     """The n newest district rows, listed by cycle, district and key."""
     newest = most_recent(districts, n, [F.col("last_meter_timestamp").desc_nulls_last(),
@@ -126,7 +153,7 @@ def consumption_heatmap(districts: DataFrame, n: int = 100, pattern: str = "HH:m
 
 def cycle_list(districts: DataFrame) -> DataFrame:
     cycles = districts.filter(F.col("cycle_id").isNotNull()).select("cycle_id").distinct()
-    return number_rows(cycles, [F.col("cycle_id")]).select("position", "cycle_id")
+    return number_rows_distributed(cycles, [F.col("cycle_id")]).select("position", "cycle_id")
 
 
 def district_ranking(slice_: DataFrame) -> DataFrame:
@@ -166,7 +193,8 @@ def model_leaderboard(model_runs: DataFrame) -> DataFrame:
     # positions are reproducible; repeated rows stay next to each other.
     ties = [F.col(c).asc_nulls_first() for c in ("mae", "rmse", "r2_score", "training_time_seconds",
                                                  "inference_time_seconds", "train_rows", "test_rows")]
-    ranked = number_rows(rows, [F.col("created_at").desc(), F.col("model_name").asc(), *ties])
+    ranked = number_rows_distributed(rows, [F.col("created_at").desc(), F.col("model_name").asc(),
+                                            *ties])
     return ranked.select("position", "created_at", "model_name", "mae", "rmse", "r2_score",
                          "training_time_seconds", "inference_time_seconds", "train_rows",
                          "test_rows")
