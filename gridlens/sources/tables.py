@@ -85,7 +85,9 @@ def write_partitions(df: DataFrame, path: str, partition_col: str,
         *[F.lit(None).cast(schema[c]).alias(c) for c in others],
         F.col(partition_col), F.lit(True).alias(TOMBSTONE))
     out = rows.select(*others, partition_col, TOMBSTONE).unionByName(marker_rows)
-    (out.repartition(partition_col).write.mode("overwrite")
+    # Rebalance groups each partition's rows into few files; AQE splits a
+    # partition that holds a large share of the rows over several tasks.
+    (out.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
@@ -111,6 +113,17 @@ def write_keyed_table(spark: SparkSession, path: str, updates: DataFrame, keys,
     write_partitions(staged, path, partition_col, staged.select(partition_col))
 
 
+def read_partitions(spark: SparkSession, path: str, column: str, values) -> DataFrame:
+    """Rows of the named partitions only; lists just those folders, so the
+    cost follows the partitions read, not the size of the table."""
+    values = list(values)
+    folders = [f"{path.rstrip('/')}/{column}={v}" for v in values]
+    df = spark.read.option("basePath", path).parquet(*folders)
+    if TOMBSTONE in df.columns:
+        df = df.filter(~F.col(TOMBSTONE)).drop(TOMBSTONE)
+    return df
+
+
 def key_bucket(keys, buckets: int = 64) -> Column:
     """A stable partition bucket for tables without a natural partition column."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")

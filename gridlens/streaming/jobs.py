@@ -49,17 +49,20 @@ def _cycles_frame(spark: SparkSession, ids: list[int]) -> DataFrame:
 
 def _archive_flagged(batch: DataFrame, batch_id: int, path: str, cfg: GridConfig) -> DataFrame:
     """Decodes and flags a batch, appends it (idempotently) to the flagged
-    readings table and returns the flagged rows."""
-    flagged = quality.flag_readings(decode.decode_meter_readings(batch), cfg)
+    readings table and returns the flagged rows, cached (the caller
+    unpersists them)."""
+    flagged = quality.flag_readings(decode.decode_meter_readings(batch), cfg).persist()
     (flagged.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+     .hint("rebalance", "cycle_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("cycle_id", "batch_id").parquet(path))
     return flagged
 
 
 def _rows_of_cycles(spark: SparkSession, path: str, ids: list[int]) -> DataFrame:
-    """All archived flagged rows of the given cycles (partition-pruned)."""
-    return spark.read.parquet(path).filter(F.col("cycle_id").isin(ids)).drop("batch_id")
+    """All archived flagged rows of the given cycles; only their folders are listed."""
+    return (tables.read_partitions(spark, path, "cycle_id", ids)
+            .filter(F.col("cycle_id").isin(ids)).drop("batch_id"))
 
 
 def _start(df: DataFrame, handler, settings: StreamSettings):
@@ -79,10 +82,11 @@ def _meter_stream(spark: SparkSession, settings: StreamSettings, recompute, cfg:
             return
         flagged = _archive_flagged(batch, batch_id, archive, cfg)
         ids = _touched_cycles(flagged)
+        flagged.unpersist()
+        batch.unpersist()
         if ids:
             rows = _rows_of_cycles(spark, archive, ids)
             recompute(rows, _cycles_frame(spark, ids), batch_id)
-        batch.unpersist()
 
     return _start(read_event_stream(spark, settings.source), handle, settings)
 
@@ -210,6 +214,7 @@ def start_archive_stream(spark: SparkSession, settings: StreamSettings, ledger:
         routed = route_grid_topics(batch).persist()
         for target, rows in split_archives(routed).items():
             (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+             .hint("rebalance", "cycle_id")
              .withColumn(tables.TOMBSTONE, F.lit(False))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("cycle_id", "batch_id").parquet(f"{store}/{target}"))
