@@ -101,3 +101,56 @@ def test_replayed_batch_is_harmless(spark, small_dir, scratch):
     for _ in range(2):
         jobs._archive_flagged(batch, 7, path, inp.cfg)
     assert spark.read.parquet(path).count() == inp.readings.count()
+
+
+def test_archive_stream_purges_completed_cycles(spark, small_dir, scratch):
+    from gridlens.operators import cycles
+    inp = GridInputs(spark, small_dir)
+    meter_landing, rollup_landing = f"{scratch}/m", f"{scratch}/r"
+    land(spark, inp.path("meter_messages"), meter_landing, 3)
+    land(spark, inp.path("rollup_messages"), rollup_landing, 3)
+    conc = cycles.concentrator_rows(inp.routed)
+    expected = cycles.expected_concentrator_count(conc)
+    s = jobs.StreamSettings(source={"format": "parquet", "path": [meter_landing, rollup_landing],
+                                    "max_files_per_trigger": 1},
+                            store=f"{scratch}/store", checkpoint=f"{scratch}/ckpt",
+                            trigger={"availableNow": True}, name="archive_test")
+    jobs.start_archive_stream(spark, s, inp.cycle_ledger, expected).awaitTermination()
+    done = cycles.completed_cycles(inp.cycle_ledger,
+                                   cycles.newly_completed_cycles(conc, inp.cycle_ledger, expected))
+    routed = inp.routed.filter(F.col("target") == "meter_archive")
+    want = routed.join(done, "cycle_id", "left_anti").select("kafka_partition", "kafka_offset", "payload")
+    got = tables.read_table(spark, f"{s.store}/meter_archive").select("kafka_partition", "kafka_offset", "payload")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    ledger = tables.read_table(spark, f"{s.store}/cycle_metadata").filter(F.col("status") == "completed")
+    assert {r.cycle_id for r in ledger.collect()} == {r.cycle_id for r in done.collect()}
+
+
+def test_rollup_publisher_last_messages_equal_batch(spark, small_dir, scratch):
+    import json
+    from gridlens.operators import rollup
+    from gridlens.schemas import CONCENTRATOR_KEY, DISTRIBUTOR_KEY
+    inp = GridInputs(spark, small_dir)
+    landing = f"{scratch}/landing"
+    land(spark, inp.path("meter_messages"), landing, 3)
+    s = settings(scratch, "publish", landing)
+    jobs.start_rollup_publish_stream(spark, s, inp.grid_districts).awaitTermination()
+    published = tables.read_table(spark, f"{s.store}/published").orderBy("published_batch").collect()
+
+    def key(topic, obj):
+        cols = DISTRIBUTOR_KEY if topic == "grid.distributors" else CONCENTRATOR_KEY
+        return (topic, *[obj[c] for c in cols])
+
+    last = {}
+    for r in published:
+        obj = json.loads(r.value)
+        last[key(r.topic, obj)] = obj
+    want = {}
+    for r in rollup.publish_rollup_events(inp.distributors, inp.concentrators).collect():
+        obj = json.loads(r.value)
+        want[key(r.topic, obj)] = obj
+    assert set(last) == set(want)
+    for k, obj in want.items():
+        for c, v in obj.items():
+            got = last[k][c]
+            assert (got == v) or (isinstance(v, float) and (abs(got - v) < 1e-9 or (v != v and got != got))), (k, c)
