@@ -27,6 +27,7 @@ from gridlens.functions.coerce import nan_to_null, number_or
 from gridlens.functions.time import time_features
 from gridlens.operators.grid import latest_district_state, latest_per_key
 from gridlens.operators.splits import holdout_split, sized_partitions
+from gridlens.session import checkpoint_root
 
 TARGET = "total_energy_consumption"
 NUMERIC_FEATURES = ("cycle_id", "avg_voltage", "avg_current", "total_meters", "overload_count",
@@ -74,9 +75,10 @@ def regressors(cfg: GridConfig = DEFAULT_CONFIG, forest_depth: int = 12) -> dict
         "linear_regression": LinearRegression(regParam=0.0, elasticNetParam=0.0,
                                               fitIntercept=True, standardization=True, **common),
         "random_forest": RandomForestRegressor(numTrees=80, featureSubsetStrategy="all",
-                                               maxDepth=forest_depth, seed=cfg.seed, **common),
+                                               maxDepth=forest_depth, seed=cfg.seed,
+                                               checkpointInterval=10, **common),
         "gradient_boosting": GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1,
-                                          seed=cfg.seed, **common),
+                                          seed=cfg.seed, checkpointInterval=10, **common),
     }
 
 
@@ -123,6 +125,9 @@ def train_forecast_models(training: DataFrame, cfg: GridConfig = DEFAULT_CONFIG,
     readiness floor. Fitting and scoring are timed separately.
     """
     spark = training.sparkSession
+    # Tree ensembles checkpoint their lineage every 10 iterations into the
+    # session's checkpoint folder, so a lost executor does not replay them.
+    checkpoint_root(spark)
     training = training.persist()
     split, n = split_training_set(training, cfg)
     if n < cfg.forecast_min_rows:
