@@ -16,6 +16,7 @@ from gridlens.functions.text import alert_message
 from gridlens.functions.time import minute_label
 from gridlens.operators.grid import DISTRICT_COLUMNS
 from gridlens.schemas import DISTRICT_KEY
+from gridlens.session import checkpoint_root
 
 
 def _key_order() -> list[Column]:
@@ -41,12 +42,18 @@ def number_rows_distributed(df: DataFrame, order: list[Column], name: str = "pos
     partition's first position, and a row's position is that offset plus its
     rank inside the partition, read from ``monotonically_increasing_id``
     (partition id in the upper bits, record number in the lower 33).
+
+    Range bounds come from a sample drawn anew by every job, so the sorted
+    partitions are checkpointed once (to the session's checkpoint folder)
+    and both the counts and the positions are read from that copy.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or spark.sparkContext.defaultParallelism
     ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
+    ordered = ordered.checkpoint(eager=True)
     counts = {r["_pid"]: r["count"] for r in ordered.groupBy("_pid").count().collect()}
     offsets, running = {}, 0
     for pid in sorted(counts):

@@ -89,7 +89,7 @@ def upsert_district_table(spark: SparkSession, data_dir: str,
     touched = (decode.decode_meter_readings(
         msgs.filter(F.col("kafka_timestamp") >= split), ("kafka_partition",))
         .select("cycle_id").filter(F.col("cycle_id").isNotNull()).distinct())
-    affected = inp.complete.join(touched, "cycle_id", "left_semi")
+    affected = inp.complete.join(cycles.cycle_set(touched), "cycle_id", "left_semi")
     update = grid.district_consumption(affected, inp.cfg)
     for _ in range(2):
         tables.write_partitions(update, path, "cycle_id", touched)

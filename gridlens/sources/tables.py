@@ -63,7 +63,7 @@ def upsert_rows(current: DataFrame, updates: DataFrame, keys) -> DataFrame:
 def replace_partitions(current: DataFrame, updates: DataFrame, partition_col: str,
                        touched: DataFrame) -> DataFrame:
     """``updates`` plus the rows of ``current`` in partitions not touched."""
-    t = touched.select(F.col(partition_col).alias("_t")).distinct()
+    t = F.broadcast(touched.select(F.col(partition_col).alias("_t")).distinct())
     kept = current.join(t, current[partition_col].eqNullSafe(t["_t"]), "left_anti")
     return updates.unionByName(kept.select(*updates.columns))
 
@@ -105,7 +105,7 @@ def write_keyed_table(spark: SparkSession, path: str, updates: DataFrame, keys,
         write_partitions(updates, path, partition_col, touched)
         return
     current = read_table(spark, path, schema or updates.schema)
-    current = current.join(touched, on=partition_col, how="left_semi")
+    current = current.join(F.broadcast(touched), on=partition_col, how="left_semi")
     merged = upsert_rows(current, updates, keys)
     staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(staging)

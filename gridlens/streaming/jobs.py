@@ -255,7 +255,7 @@ def _purge(spark: SparkSession, store: str, ledger_path: str) -> None:
         records.unpersist()
         return
     # Each stored (cycle, batch) partition of a purged cycle keeps one marker row only.
-    parts = stored.join(records.select("cycle_id"), "cycle_id", "left_semi") \
+    parts = stored.join(cycles.cycle_set(records), "cycle_id", "left_semi") \
         .select("cycle_id", "batch_id").distinct()
     columns = [c for c in stored.columns if c not in ("cycle_id", "batch_id", tables.TOMBSTONE)]
     types = {f.name: f.dataType for f in stored.schema.fields}
