@@ -272,3 +272,125 @@ REFERENCE_SQL = {
     "model_leaderboard": MODEL_LEADERBOARD_SQL,
     "latest_news_metrics": LATEST_NEWS_METRICS_SQL,
 }
+
+
+DISTRIBUTOR_CTE = f"""{READINGS_CTE},
+distributors AS (
+  SELECT cycle_id, city, distributor_id, concentrator_id, district, zone_type, latitude, longitude,
+         {_round_half_up('sum(energy_consumption)', 4)} AS total_energy_consumption,
+         {_round_half_up('avg(voltage)', 2)} AS avg_voltage,
+         {_round_half_up('avg(current)', 2)} AS avg_current,
+         CAST(count(*) AS BIGINT) AS total_meters,
+         CAST(count(*) FILTER (WHERE status = 'overload') AS BIGINT) AS overload_count,
+         CAST(count(*) FILTER (WHERE status = 'voltage_drop') AS BIGINT) AS voltage_drop_count
+  FROM complete
+  GROUP BY cycle_id, city, distributor_id, concentrator_id, district, zone_type, latitude, longitude
+)"""
+
+CONCENTRATOR_ROLLUP_SQL = f"""WITH {DISTRIBUTOR_CTE},
+sums AS (
+  SELECT cycle_id, city, concentrator_id, district, zone_type, latitude, longitude,
+         sum(total_energy_consumption) AS s,
+         sum(avg_voltage * total_meters) / sum(total_meters) AS wv,
+         sum(avg_current * total_meters) / sum(total_meters) AS wc,
+         CAST(sum(total_meters) AS BIGINT) AS total_meters,
+         CAST(count(*) AS BIGINT) AS total_distributors,
+         CAST(sum(overload_count) AS BIGINT) AS overload_count,
+         CAST(sum(voltage_drop_count) AS BIGINT) AS voltage_drop_count
+  FROM distributors
+  GROUP BY cycle_id, city, concentrator_id, district, zone_type, latitude, longitude
+),
+limits AS (
+  SELECT s.*, s.total_meters
+              * CASE WHEN s.zone_type = 'Residential' THEN 0.55
+                     WHEN s.zone_type = 'Commercial' THEN 0.95 ELSE 0.75 END
+              * coalesce(g.district_factor, 1.0) AS saturation_threshold
+  FROM sums s LEFT JOIN grid_districts g ON g.district = s.district
+)
+SELECT 'concentrator' AS level, cycle_id, city, concentrator_id, district, zone_type, latitude,
+       longitude, {_round_half_up('s', 4)} AS total_energy_consumption,
+       {_round_half_up('wv', 2)} AS avg_voltage, {_round_half_up('wc', 2)} AS avg_current,
+       total_meters, total_distributors, overload_count, voltage_drop_count, saturation_threshold,
+       CASE WHEN s > saturation_threshold THEN 'saturation_risk'
+            WHEN overload_count > 0.02 * total_meters THEN 'overload_risk'
+            WHEN voltage_drop_count > 0.02 * total_meters THEN 'voltage_risk'
+            ELSE 'normal' END AS district_status
+FROM limits"""
+
+ROLLUP_RECONCILIATION_SQL = f"""WITH {DISTRIBUTOR_CTE},
+reported_json AS (
+  SELECT kafka_partition, kafka_offset, kafka_timestamp,
+         CASE WHEN json_valid(value) THEN value END AS j
+  FROM rollup_messages WHERE topic = 'grid.distributors'
+),
+reported_rows AS (
+  SELECT kafka_partition, kafka_offset, kafka_timestamp, {_int('cycle_id')} AS cycle_id,
+         {_text('distributor_id')} AS distributor_id,
+         {_double('total_energy_consumption')} AS reported_energy,
+         {_bigint('total_meters')} AS reported_meters
+  FROM reported_json WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+),
+reported AS (
+  SELECT * FROM reported_rows WHERE cycle_id IS NOT NULL AND distributor_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cycle_id, distributor_id
+                             ORDER BY kafka_timestamp DESC, kafka_partition DESC, kafka_offset DESC) = 1
+),
+derived AS (
+  SELECT cycle_id, distributor_id, sum(total_energy_consumption) AS derived_energy,
+         CAST(sum(total_meters) AS BIGINT) AS derived_meters
+  FROM distributors GROUP BY cycle_id, distributor_id
+)
+SELECT coalesce(r.cycle_id, d.cycle_id) AS cycle_id,
+       coalesce(r.distributor_id, d.distributor_id) AS distributor_id,
+       r.reported_energy, r.reported_meters, d.derived_energy, d.derived_meters,
+       CASE WHEN r.cycle_id IS NOT NULL AND d.cycle_id IS NOT NULL
+            THEN d.derived_energy - r.reported_energy END AS energy_difference,
+       CASE WHEN r.cycle_id IS NULL THEN 'missing_report'
+            WHEN d.cycle_id IS NULL THEN 'missing_readings'
+            WHEN r.reported_meters = d.derived_meters
+                 AND abs(d.derived_energy - r.reported_energy) <= 0.001 THEN 'match'
+            ELSE 'mismatch' END AS state
+FROM reported r FULL OUTER JOIN derived d
+  ON r.cycle_id = d.cycle_id AND r.distributor_id = d.distributor_id"""
+
+WEATHER_CONDITIONS_SQL = f"""
+WITH weather_json AS (
+  SELECT kafka_partition, kafka_offset, CASE WHEN json_valid(value) THEN value END AS j
+  FROM weather_messages
+),
+decoded AS (
+  SELECT kafka_partition, kafka_offset,
+         CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT' THEN {_text('source')} END AS source,
+         CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT' THEN {_text('city')} END AS city,
+         CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT' THEN {_text('timestamp')} END AS timestamp,
+         CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT' THEN {_double('temperature')} END AS t,
+         CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT' THEN {_double('humidity')} END AS h,
+         CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT' THEN {_double('cloudiness')} END AS c,
+         CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT' THEN {_double('wind_speed')} END AS w,
+         CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT' THEN {_text('weather_condition')} END AS station_condition
+  FROM weather_json
+),
+coerced AS (
+  SELECT *, CASE WHEN t IS NULL OR isnan(t) THEN 0.0 ELSE t END AS temperature,
+         CASE WHEN h IS NULL OR isnan(h) THEN 0.0 ELSE h END AS humidity,
+         CASE WHEN c IS NULL OR isnan(c) THEN 0.0 ELSE c END AS cloudiness,
+         CASE WHEN w IS NULL OR isnan(w) THEN 0.0 ELSE w END AS wind_speed
+  FROM decoded
+)
+SELECT kafka_partition, kafka_offset, source, city, timestamp, temperature, humidity, cloudiness,
+       wind_speed, station_condition,
+       CASE WHEN cloudiness > 75 AND humidity > 70 THEN 'cloudy'
+            WHEN wind_speed > 35 THEN 'windy'
+            WHEN temperature > 32 THEN 'hot'
+            WHEN temperature < 10 THEN 'cold'
+            WHEN cloudiness < 25 THEN 'clear'
+            ELSE 'partly_cloudy' END AS weather_condition,
+       temperature >= 30 AS cooling_risk, temperature <= 10 AS heating_risk,
+       cloudiness >= 70 AS solar_variability_risk, wind_speed >= 35 AS wind_risk
+FROM coerced"""
+
+REFERENCE_SQL.update({
+    "concentrator_rollup": CONCENTRATOR_ROLLUP_SQL,
+    "rollup_reconciliation": ROLLUP_RECONCILIATION_SQL,
+    "weather_conditions": WEATHER_CONDITIONS_SQL,
+})

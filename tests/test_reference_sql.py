@@ -8,8 +8,26 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from gridlens.plans import dashboard, forecasting, reports
-from gridlens.plans.reports_sql import REFERENCE_SQL
+from gridlens.plans import archive, dashboard, dashboard_sql, forecasting, forecasting_sql, reports
+from gridlens.plans.reports_sql import REFERENCE_SQL as REPORT_SQL
+
+REFERENCE_SQL = dict(REPORT_SQL)
+REFERENCE_SQL.update({
+    "cycle_slice": dashboard_sql.CYCLE_SLICE_SQL,
+    "district_map_points": dashboard_sql.DISTRICT_MAP_POINTS_SQL,
+    "cycle_kpis": dashboard_sql.CYCLE_KPIS_SQL,
+    "zone_summary": dashboard_sql.ZONE_SUMMARY_SQL,
+    "district_ranking": dashboard_sql.DISTRICT_RANKING_SQL,
+    "voltage_history": dashboard_sql.VOLTAGE_HISTORY_SQL,
+    "recent_district_rows": dashboard_sql.RECENT_DISTRICT_ROWS_SQL,
+    "consumption_heatmap": dashboard_sql.CONSUMPTION_HEATMAP_SQL,
+    "cycle_status_view": dashboard_sql.CYCLE_STATUS_VIEW_SQL,
+    "cycle_alert_feed": dashboard_sql.CYCLE_ALERT_FEED_SQL,
+    "forecast_error_summary": forecasting_sql.FORECAST_ERROR_SUMMARY_SQL,
+    "latest_predictions": forecasting_sql.LATEST_PREDICTIONS_SQL,
+    "latest_prediction_error": forecasting_sql.LATEST_PREDICTION_ERROR_SQL,
+    "prediction_history": forecasting_sql.PREDICTION_HISTORY_SQL,
+})
 
 JOBS = {
     "decode_meter_readings": reports.decode_meter_readings,
@@ -23,6 +41,23 @@ JOBS = {
     "cycle_list": dashboard.cycle_list,
     "model_leaderboard": dashboard.model_leaderboard,
     "latest_news_metrics": dashboard.latest_news_metrics,
+    "concentrator_rollup": reports.concentrator_rollup,
+    "rollup_reconciliation": reports.rollup_reconciliation,
+    "weather_conditions": archive.weather_conditions,
+    "cycle_slice": dashboard.cycle_slice,
+    "district_map_points": dashboard.district_map_points,
+    "cycle_kpis": dashboard.cycle_kpis,
+    "zone_summary": dashboard.zone_summary,
+    "district_ranking": dashboard.district_ranking,
+    "voltage_history": dashboard.voltage_history,
+    "recent_district_rows": dashboard.recent_district_rows,
+    "consumption_heatmap": dashboard.consumption_heatmap,
+    "cycle_status_view": dashboard.cycle_status_view,
+    "cycle_alert_feed": dashboard.cycle_alert_feed,
+    "forecast_error_summary": forecasting.forecast_error_summary,
+    "latest_predictions": forecasting.latest_predictions,
+    "latest_prediction_error": forecasting.latest_prediction_error,
+    "prediction_history": forecasting.prediction_history,
 }
 TABLES = ("meter_messages", "rollup_messages", "weather_messages", "news_messages",
           "grid_districts", "model_runs", "cycle_ledger")
