@@ -32,8 +32,6 @@ from gridlens.session import checkpoint_root
 TARGET = "total_energy_consumption"
 NUMERIC_FEATURES = ("cycle_id", "avg_voltage", "avg_current", "total_meters", "overload_count",
                     "voltage_drop_count", "hour", "dayofweek")
-TRAINING_COLUMNS = ("cycle_id", "district", "zone_type", TARGET, "avg_voltage", "avg_current",
-                    "total_meters", "overload_count", "voltage_drop_count", "hour", "dayofweek")
 
 
 def forecast_training_set(totals: DataFrame, time_col: str = "processed_at",

@@ -43,10 +43,6 @@ def _iso_time(col: str) -> str:
             f"ELSE {col} || '+00:00' END AS TIMESTAMPTZ)) END")
 
 
-METER_TEXT = ("level", "city", "meter_id", "distributor_id", "concentrator_id", "district",
-              "zone_type")
-METER_DOUBLE = ("latitude", "longitude", "energy_consumption", "voltage", "current")
-
 READINGS_CTE = f"""
 meter_json AS (
   SELECT kafka_partition, kafka_offset, kafka_timestamp,

@@ -66,6 +66,7 @@ def test_holdout_split_is_exact_and_disjoint(spark):
 
 
 def test_linear_signal_is_recovered_and_chosen(spark):
+    # Made-up district history whose load is an exact linear function.
     rows = []
     for c in range(1, 41):
         for d in ("A", "B"):

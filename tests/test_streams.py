@@ -3,7 +3,7 @@ restart from the checkpoint neither loses nor repeats a batch."""
 
 import math
 
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from gridlens.operators import grid, quality
 from gridlens.plans.inputs import GridInputs
@@ -13,12 +13,13 @@ from gridlens.sources.topics import read_topic_dump
 from gridlens.streaming import jobs
 
 
-def land(spark, src, folder, parts):
-    """Writes the dump into ``parts`` files in broker order, one per write."""
+def land(spark, src, folder, parts, only=None):
+    """Writes the dump into ``parts`` files in broker order, one per write
+    (``only`` limits it to some of the parts, numbered from 1)."""
     df = read_topic_dump(spark, src).withColumn(
-        "_slot", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy(
-            "kafka_timestamp", "kafka_partition", "kafka_offset")))
-    for i in range(1, parts + 1):
+        "_slot", F.ntile(parts).over(Window.orderBy("kafka_timestamp", "kafka_partition",
+                                                    "kafka_offset")))
+    for i in (only or range(1, parts + 1)):
         df.filter(F.col("_slot") == i).drop("_slot").coalesce(1).write.mode("append").parquet(folder)
 
 
@@ -46,14 +47,20 @@ def settings(scratch, name, landing):
 def test_district_stream_equals_batch_with_restart(spark, small_dir, scratch):
     inp = GridInputs(spark, small_dir)
     landing = f"{scratch}/landing"
-    land(spark, inp.path("meter_messages"), landing, 3)
+    land(spark, inp.path("meter_messages"), landing, 3, only=[1, 2])
     s = settings(scratch, "district", landing)
     q = jobs.start_district_stream(spark, s, inp.expected_districts)
     q.awaitTermination()
-    assert len([p for p in q.recentProgress if p.numInputRows > 0]) == 3
-    # Restart on the same checkpoint after nothing new: nothing changes.
+    assert len([p for p in q.recentProgress if p.numInputRows > 0]) == 2
+    # The last part arrives while the job is down; the restart picks up
+    # exactly that file from the checkpoint.
+    land(spark, inp.path("meter_messages"), landing, 3, only=[3])
+    q = jobs.start_district_stream(spark, s, inp.expected_districts)
+    q.awaitTermination()
+    assert len([p for p in q.recentProgress if p.numInputRows > 0]) == 1
     q = jobs.start_district_stream(spark, s, inp.expected_districts)
     q.awaitTermination()
+    assert sum(p.numInputRows for p in q.recentProgress) == 0
     got = rows_by(tables.read_table(spark, f"{s.store}/district_consumption"), DISTRICT_KEY)
     want = rows_by(inp.districts, DISTRICT_KEY)
     assert_same(got, want, grid.DISTRICT_MEASURES)

@@ -14,6 +14,7 @@ from gridlens.sources.archive import split_archives
 
 
 def test_upsert_replaces_by_null_safe_key(spark, scratch):
+    # Made-up keyed rows for the test.
     path = f"{scratch}/t"
     first = spark.createDataFrame([(1, "a", None, 1.0), (1, "b", "x", 2.0), (2, "a", None, 3.0)],
                                   "cycle_id int, k string, k2 string, v double")
