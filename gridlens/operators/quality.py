@@ -27,31 +27,57 @@ def _out_of_range(c: Column, lo: float, hi: float) -> Column:
     return c.isNull() | (c < lo) | (c > hi)
 
 
-def flag_readings(readings: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Adds the 0/1 quality flags and ``invalid_record`` to decoded readings.
-
-    Missing required fields, voltage, current and energy out of range, and
-    energy inconsistent with voltage x current over the cycle. The ``level``
-    column is dropped (every row is a meter reading).
-    """
-    v, i, e = F.col("voltage"), F.col("current"), F.col("energy_consumption")
+def flag_missing_required(readings: DataFrame) -> DataFrame:
+    """``missing_required_field`` = 1 when a required field is null (city,
+    coordinates and status are optional)."""
     missing = None
     for name in REQUIRED_FIELDS:
         c = F.col(name).isNull()
         missing = c if missing is None else missing | c
-    expected = v * i / F.lit(1000.0) * F.lit(cfg.hours_per_cycle)
-    error = F.abs(e - expected)
-    df = readings.drop("level").withColumns({
-        "missing_required_field": _flag(missing),
-        "invalid_voltage": _flag(_out_of_range(v, cfg.voltage_min, cfg.voltage_max)),
-        "invalid_current": _flag(_out_of_range(i, cfg.current_min, cfg.current_max)),
-        "invalid_energy": _flag(_out_of_range(e, cfg.energy_min, cfg.energy_max)),
+    return readings.withColumn("missing_required_field", _flag(missing))
+
+
+def flag_invalid_voltage(readings: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> DataFrame:
+    return readings.withColumn("invalid_voltage", _flag(
+        _out_of_range(F.col("voltage"), cfg.voltage_min, cfg.voltage_max)))
+
+
+def flag_invalid_current(readings: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> DataFrame:
+    return readings.withColumn("invalid_current", _flag(
+        _out_of_range(F.col("current"), cfg.current_min, cfg.current_max)))
+
+
+def flag_invalid_energy(readings: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> DataFrame:
+    return readings.withColumn("invalid_energy", _flag(
+        _out_of_range(F.col("energy_consumption"), cfg.energy_min, cfg.energy_max)))
+
+
+def flag_inconsistent_energy(readings: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Expected energy = V x I / 1000 x hours of a cycle; inconsistent when it
+    or the reading is missing, or they differ by more than the tolerance."""
+    expected = F.col("voltage") * F.col("current") / F.lit(1000.0) * F.lit(cfg.hours_per_cycle)
+    df = readings.withColumns({
         "expected_energy": expected,
-        "energy_consistency_error": error,
+        "energy_consistency_error": F.abs(F.col("energy_consumption") - expected),
     })
-    df = df.withColumn("inconsistent_energy", _flag(
+    return df.withColumn("inconsistent_energy", _flag(
         F.col("expected_energy").isNull() | F.col("energy_consistency_error").isNull()
         | (F.col("energy_consistency_error") > cfg.max_energy_error)))
+
+
+def flag_readings(readings: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Adds the 0/1 quality flags and ``invalid_record`` to decoded readings.
+
+    Missing required fields, voltage, current and energy out of range, and
+    energy inconsistent with voltage x current over the cycle. The ``level``
+    column is dropped (every row is a meter reading).
+    """
+    df = readings.drop("level")
+    df = flag_missing_required(df)
+    df = flag_invalid_voltage(df, cfg)
+    df = flag_invalid_current(df, cfg)
+    df = flag_invalid_energy(df, cfg)
+    df = flag_inconsistent_energy(df, cfg)
     return df.withColumn("invalid_record", F.greatest(*[F.col(c) for c in FLAG_COLUMNS]))
 
 

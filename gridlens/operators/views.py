@@ -212,3 +212,10 @@ def latest_news_metrics(model_runs: DataFrame) -> DataFrame:
     rows = model_runs.filter(F.col("task") == CLASSIFICATION_TASK)
     return (rows.orderBy(F.col("created_at").desc()).limit(1)
             .select("created_at", "model_name", "accuracy", "f1_score", "total_rows"))
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The sorted non-null values of a column (cycles to pick from, the
+    districts of a cycle, districts with comparisons)."""
+    return (df.select(column).filter(F.col(column).isNotNull()).distinct()
+            .orderBy(column))

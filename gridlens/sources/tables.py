@@ -60,14 +60,6 @@ def upsert_rows(current: DataFrame, updates: DataFrame, keys) -> DataFrame:
     return updates.unionByName(kept.select(*updates.columns))
 
 
-def replace_partitions(current: DataFrame, updates: DataFrame, partition_col: str,
-                       touched: DataFrame) -> DataFrame:
-    """``updates`` plus the rows of ``current`` in partitions not touched."""
-    t = F.broadcast(touched.select(F.col(partition_col).alias("_t")).distinct())
-    kept = current.join(t, current[partition_col].eqNullSafe(t["_t"]), "left_anti")
-    return updates.unionByName(kept.select(*updates.columns))
-
-
 def write_partitions(df: DataFrame, path: str, partition_col: str,
                      touched: DataFrame | None = None) -> None:
     """Overwrites the partitions of ``touched`` (default: those in ``df``).

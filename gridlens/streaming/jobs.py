@@ -365,28 +365,58 @@ def _input_rows(progress) -> int:
     return int(getattr(progress, "numInputRows", 0) or 0)
 
 
+@dataclass
+class MonitoringConfig:
+    """Settings of the six monitoring streams and their fixed parameters."""
+    district: StreamSettings
+    quality: StreamSettings
+    bias: StreamSettings
+    weather: StreamSettings
+    news: StreamSettings
+    archive: StreamSettings
+    ledger: DataFrame
+    expected_districts: int
+    expected_meters: int
+    expected_concentrators: int
+    purge: bool = True
+    cfg: GridConfig = DEFAULT_CONFIG
+
+
+def start_pipeline(spark: SparkSession, config: MonitoringConfig) -> dict:
+    """Starts the six monitoring streams, each with its own trigger and
+    checkpoint, and returns them by name. ``spark.streams.awaitAnyTermination()``
+    then waits until any one ends."""
+    c = config
+    return {
+        "district": start_district_stream(spark, c.district, c.expected_districts, c.cfg),
+        "quality": start_quality_stream(spark, c.quality, c.expected_meters,
+                                        c.expected_districts, c.cfg),
+        "bias": start_bias_stream(spark, c.bias, c.expected_meters, c.cfg),
+        "weather": start_weather_stream(spark, c.weather, c.cfg),
+        "news": start_news_stream(spark, c.news),
+        "archive": start_archive_stream(spark, c.archive, c.ledger, c.expected_concentrators,
+                                        c.purge),
+    }
+
+
 def monitoring_streams_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starts the six monitoring streams, each with its own trigger and
     checkpoint, waits until any ends and then for the rest, and reports
     each stream's batches and rows."""
     inp = GridInputs(spark, data_dir)
-    started = {
-        "district": start_district_stream(
-            spark, _settings(spark, inp, "district_stream", "meter_messages"),
-            inp.expected_districts, inp.cfg),
-        "quality": start_quality_stream(
-            spark, _settings(spark, inp, "quality_stream", "meter_messages"),
-            inp.expected_meters, inp.expected_districts, inp.cfg),
-        "bias": start_bias_stream(
-            spark, _settings(spark, inp, "bias_stream", "meter_messages"), inp.expected_meters,
-            inp.cfg),
-        "weather": start_weather_stream(
-            spark, _settings(spark, inp, "weather_stream", "weather_messages"), inp.cfg),
-        "news": start_news_stream(spark, _settings(spark, inp, "news_stream", "news_messages")),
-        "archive": start_archive_stream(
-            spark, _archive_settings(spark, inp), inp.cycle_ledger,
-            cycles.expected_concentrator_count(cycles.concentrator_rows(inp.routed))),
-    }
+    config = MonitoringConfig(
+        district=_settings(spark, inp, "district_stream", "meter_messages"),
+        quality=_settings(spark, inp, "quality_stream", "meter_messages"),
+        bias=_settings(spark, inp, "bias_stream", "meter_messages"),
+        weather=_settings(spark, inp, "weather_stream", "weather_messages"),
+        news=_settings(spark, inp, "news_stream", "news_messages"),
+        archive=_archive_settings(spark, inp),
+        ledger=inp.cycle_ledger, expected_districts=inp.expected_districts,
+        expected_meters=inp.expected_meters,
+        expected_concentrators=cycles.expected_concentrator_count(
+            cycles.concentrator_rows(inp.routed)),
+        cfg=inp.cfg)
+    started = start_pipeline(spark, config)
     spark.streams.awaitAnyTermination()
     for q in started.values():
         _run_once(q)

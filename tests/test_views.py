@@ -64,3 +64,24 @@ def test_status_view_for_unknown_cycle(spark):
     progress = spark.createDataFrame([(1, "completed", 18)], "cycle_id int, status string, district_count bigint")
     row = views.cycle_status_view(d, progress).first()
     assert (row.cycle_id, row.status, row.district_count) == (2, "unknown", 0)
+
+
+def test_coerce_defaults_stamp_and_distinct_values(spark):
+    from pyspark.sql import types as T
+    from gridlens.functions.coerce import coerce_defaults, stamp
+    # Made-up raw values: text numbers, junk, NaN and nulls.
+    raw = spark.createDataFrame([("1.5", "7", "true", "2026-03-02 00:00:00"),
+                                 ("x", None, "maybe", None), ("NaN", "3", None, "n/a")],
+                                "v string, n string, b string, t string")
+    schema = T.StructType([T.StructField("v", T.DoubleType()), T.StructField("n", T.LongType()),
+                           T.StructField("b", T.BooleanType()), T.StructField("t", T.TimestampType())])
+    now = F.lit(dt.datetime(2030, 1, 1))
+    rows = coerce_defaults(raw, schema, now).collect()
+    assert [r.v for r in rows] == [1.5, 0.0, 0.0]
+    assert [r.n for r in rows] == [7, 0, 3]
+    assert [r.b for r in rows] == [True, False, False]
+    assert [r.t for r in rows] == [dt.datetime(2026, 3, 2), dt.datetime(2030, 1, 1), dt.datetime(2030, 1, 1)]
+    stamped = stamp(raw, "analytics_job", now).first()
+    assert stamped.source == "analytics_job" and stamped.processed_at == dt.datetime(2030, 1, 1)
+    d = district_rows(spark)
+    assert [r.cycle_id for r in views.distinct_values(d, "cycle_id").collect()] == [1, 2]
