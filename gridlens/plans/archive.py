@@ -11,7 +11,8 @@ from gridlens.operators import cycles, grid, weather
 from gridlens.plans.inputs import GridInputs
 from gridlens.session import new_work_dir
 from gridlens.sources import decode, tables
-from gridlens.sources.archive import route_grid_topics as archive_routes, split_archives
+from gridlens.sources.archive import ARCHIVE_COLUMNS, route_grid_topics as archive_routes
+from gridlens.sources.store import ARCHIVES, GridStore
 
 DEFAULT_SPLIT_TIME = datetime(2026, 3, 2, 12, 0, 0, tzinfo=timezone.utc)
 
@@ -29,13 +30,24 @@ def weather_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.weather_conditions(decode.decode_weather(inp.weather_messages), inp.cfg)
 
 
-def route_grid_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GridInputs(spark, data_dir).routed
+def _archived(inp: GridInputs, name: str) -> GridStore:
+    """A fresh store holding the folder's grid topics in their archives and
+    the folder's ledger."""
+    store = GridStore(inp.spark, new_work_dir(inp.spark, name))
+    store.append_archives(inp.routed)
+    store.seed_ledger(inp.cycle_ledger)
+    return store
 
 
-def route_grid_topics_with_time(inp: GridInputs) -> DataFrame:
-    return archive_routes(inp.meter_messages.unionByName(inp.rollup_messages),
-                          extra=("kafka_timestamp",))
+def route_grid_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends the grid topics to the three archive tables; returns the
+    archived rows."""
+    store = _archived(GridInputs(spark, data_dir), "archive")
+    rows = None
+    for target in ARCHIVES:
+        a = store.archive(target).select(*ARCHIVE_COLUMNS)
+        rows = a if rows is None else rows.unionByName(a)
+    return rows
 
 
 def _concentrators(inp: GridInputs) -> tuple[DataFrame, int]:
@@ -53,15 +65,23 @@ def newly_completed_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives the topics, marks newly completed cycles in the ledger with
+    their archive counts, and returns those audit rows."""
     inp = GridInputs(spark, data_dir)
-    return cycles.cycle_audit(_newly(inp), inp.routed)
+    _, expected = _concentrators(inp)
+    return _archived(inp, "audit").complete_cycles(expected)
 
 
 def purge_completed_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives the topics, completes cycles, then purges the raw meter rows
+    of every completed cycle and records it in the ledger. A second purge
+    right after finds nothing to delete. Returns the deletions."""
     inp = GridInputs(spark, data_dir)
-    meter_archive = split_archives(inp.routed)["meter_archive"]
-    done = cycles.completed_cycles(inp.cycle_ledger, _newly(inp))
-    _, records = cycles.purge_completed_cycles(meter_archive, done)
+    _, expected = _concentrators(inp)
+    store = _archived(inp, "retention")
+    store.complete_cycles(expected)
+    records = store.purge_completed()
+    store.purge_completed()
     return records
 
 

@@ -22,7 +22,8 @@ from gridlens.plans.inputs import GridInputs
 from gridlens.schemas import CYCLE_LEDGER, NEWS_ITEM, WEATHER_OBSERVATION
 from gridlens.session import new_work_dir
 from gridlens.sources import decode, tables
-from gridlens.sources.archive import route_grid_topics, split_archives
+from gridlens.sources.archive import route_grid_topics
+from gridlens.sources.store import GridStore
 from gridlens.sources.encode import write_messages
 from gridlens.sources.topics import read_event_stream, spread
 
@@ -200,77 +201,23 @@ def start_archive_stream(spark: SparkSession, settings: StreamSettings, ledger:
                          expected_concentrators: int, purge: bool = True):
     """Archives the grid topics, completes cycles in the ledger with their
     audit counts and purges the raw meter rows of completed cycles."""
-    store = settings.store
-    ledger_path = f"{store}/cycle_metadata"
-    if not tables.table_exists(spark, ledger_path):
-        tables.write_keyed_table(spark, ledger_path, ledger.select(*CYCLE_LEDGER.names),
-                                 ["cycle_id"], "cycle_id")
+    store = GridStore(spark, settings.store)
+    store.seed_ledger(ledger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
         if batch.isEmpty():
             batch.unpersist()
             return
-        routed = route_grid_topics(batch).persist()
-        for target, rows in split_archives(routed).items():
-            (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-             .hint("rebalance", "cycle_id")
-             .withColumn(tables.TOMBSTONE, F.lit(False))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("cycle_id", "batch_id").parquet(f"{store}/{target}"))
-        routed.unpersist()
+        store.append_archives(route_grid_topics(batch), batch_id)
         batch.unpersist()
-        archive = {t: tables.read_table(spark, f"{store}/{t}") for t in
-                   ("meter_archive", "distributor_archive", "concentrator_archive")}
-        current = tables.read_table(spark, ledger_path, CYCLE_LEDGER)
-        newly = cycles.newly_completed_cycles(archive["concentrator_archive"], current,
-                                              expected_concentrators).persist()
-        if not newly.isEmpty():
-            everything = archive["meter_archive"].unionByName(archive["distributor_archive"]) \
-                .unionByName(archive["concentrator_archive"])
-            audit = cycles.cycle_audit(newly, everything)
-            marked = audit.select("cycle_id", "status", "completed_at", "raw_meter_deleted",
-                                  F.lit(None).cast("timestamp").alias("raw_meter_deleted_at"))
-            tables.write_keyed_table(spark, ledger_path, marked, ["cycle_id"], "cycle_id", CYCLE_LEDGER)
-        newly.unpersist()
+        store.complete_cycles(expected_concentrators)
         if purge:
-            _purge(spark, store, ledger_path)
+            store.purge_completed()
 
     return _start(read_event_stream(spark, settings.source), handle, settings)
 
 
-def _purge(spark: SparkSession, store: str, ledger_path: str) -> None:
-    """Empties the meter-archive partitions of completed cycles and records
-    the deletion in the ledger. Running it again deletes only new rows."""
-    meter_path = f"{store}/meter_archive"
-    if not tables.table_exists(spark, meter_path):
-        return
-    ledger = tables.read_table(spark, ledger_path, CYCLE_LEDGER)
-    done = ledger.filter(F.col("status") == "completed").select("cycle_id")
-    stored = spark.read.parquet(meter_path)
-    live = stored.filter(~F.col(tables.TOMBSTONE))
-    _, records = cycles.purge_completed_cycles(live, done)
-    records = records.persist()
-    if records.isEmpty():
-        records.unpersist()
-        return
-    # Each stored (cycle, batch) partition of a purged cycle keeps one marker row only.
-    parts = stored.join(cycles.cycle_set(records), "cycle_id", "left_semi") \
-        .select("cycle_id", "batch_id").distinct()
-    columns = [c for c in stored.columns if c not in ("cycle_id", "batch_id", tables.TOMBSTONE)]
-    types = {f.name: f.dataType for f in stored.schema.fields}
-    markers = parts.select(*[F.lit(None).cast(types[c]).alias(c) for c in columns],
-                           F.lit(True).alias(tables.TOMBSTONE), "cycle_id", "batch_id")
-    (markers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("cycle_id", "batch_id").parquet(meter_path))
-    previous = ledger.join(records.select("cycle_id"), "cycle_id", "left_semi")
-    updated = previous.drop("raw_meter_deleted", "raw_meter_deleted_at").join(
-        records.select("cycle_id", "raw_meter_deleted", "raw_meter_deleted_at"), "cycle_id")
-    tables.write_keyed_table(spark, ledger_path, updated.select(*CYCLE_LEDGER.names), ["cycle_id"],
-                             "cycle_id", CYCLE_LEDGER)
-    records.unpersist()
-
-
 # Jobs over a folder of dumped topics -------------------------------------------
 
 def _run_once(query) -> None:

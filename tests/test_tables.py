@@ -72,3 +72,34 @@ def test_archive_routes_known_topics_only(spark, small_dir):
     assert routed.filter(F.col("payload").isNull()).count() == 0
     assert {r.target for r in routed.select("target").distinct().collect()} <= {
         "meter_archive", "distributor_archive", "concentrator_archive"}
+
+
+def test_store_retention_records_and_repeats(spark, small_dir, scratch):
+    from gridlens.sources.store import GridStore
+    inp = GridInputs(spark, small_dir)
+    conc = cycles.concentrator_rows(inp.routed)
+    expected = cycles.expected_concentrator_count(conc)
+    store = GridStore(spark, f"{scratch}/store")
+    routed = inp.routed
+    late = routed.filter(F.col("target") == "meter_archive").limit(0)
+    store.append_archives(routed, batch_id=0)
+    store.seed_ledger(inp.cycle_ledger)
+    audit = {r.cycle_id: r for r in store.complete_cycles(expected).collect()}
+    first = {r.cycle_id: r.deleted_meter_documents for r in store.purge_completed().collect()}
+    ledger = {r.cycle_id: r for r in store.ledger().collect()}
+    for c, n in first.items():
+        assert ledger[c].raw_meter_deleted and ledger[c].deleted_meter_documents == n
+    for c, row in audit.items():
+        assert ledger[c].status == "completed"
+        assert ledger[c].meter_count_before_delete == row.meter_count_before_delete
+    assert store.purge_completed().count() == 0
+    # A late copy of one purged cycle's reading arrives in a later batch.
+    cycle = sorted(first)[0]
+    late = (routed.filter((F.col("target") == "meter_archive") & (F.col("cycle_id") == cycle))
+            .limit(1))
+    store.append_archives(late, batch_id=1)
+    again = store.purge_completed().collect()
+    assert [(r.cycle_id, r.deleted_meter_documents) for r in again] == [(cycle, 1)]
+    remaining = store.archive("meter_archive").join(
+        store.ledger().filter(F.col("status") == "completed"), "cycle_id", "left_semi")
+    assert remaining.count() == 0
