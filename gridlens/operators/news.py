@@ -169,10 +169,9 @@ class NewsClassifier:
     metrics: DataFrame
 
 
-def _metric_schema() -> str:
-    return ("model_name string, task string, accuracy double, f1_score double, total_rows bigint, "
-            "train_rows bigint, test_rows bigint, training_time_seconds double, "
-            "inference_time_seconds double")
+METRIC_SCHEMA = ("model_name string, task string, accuracy double, f1_score double, "
+                 "total_rows bigint, train_rows bigint, test_rows bigint, "
+                 "training_time_seconds double, inference_time_seconds double")
 
 
 def fit_tfidf_classifier(train: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> PipelineModel:
@@ -258,7 +257,7 @@ def train_news_classifier(items: DataFrame, cfg: GridConfig = DEFAULT_CONFIG
     split.unpersist()
     metrics = spark.createDataFrame(
         [(NEWS_MODEL, CLASSIFICATION_TASK, accuracy, f1, n, n - n_test, n_test, t1 - t0, t2 - t1)],
-        _metric_schema())
+        METRIC_SCHEMA)
     return NewsClassifier(model, metrics)
 
 

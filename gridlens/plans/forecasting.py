@@ -33,10 +33,28 @@ def training_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.training_readiness(rows, items, inp.cfg)
 
 
+def store_model_metrics(spark: SparkSession, store: str, metrics: DataFrame) -> None:
+    """Appends the run's metric rows to the history and replaces the current
+    best-model row (keyed by task)."""
+    now = F.current_timestamp()
+    (metrics.drop("is_best").withColumn("created_at", now)
+     .write.mode("append").parquet(f"{store}/ml_model_metrics"))
+    best = (metrics.filter(F.col("is_best"))
+            .select(F.lit(BEST_MODEL_TASK).alias("task"),
+                    F.col("model_name").alias("best_model_name"), "mae", "rmse", "r2_score",
+                    now.alias("updated_at")))
+    tables.write_keyed_table(spark, f"{store}/ml_best_model", best, ["task"], "task")
+
+
 def forecast_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains the three regressors, stores their metrics (history and the
+    current best) and returns this run's rows."""
     inp = GridInputs(spark, data_dir)
     rows = forecast.forecast_training_set(inp.district_totals, cfg=inp.cfg)
-    return forecast.train_forecast_models(rows, inp.cfg).metrics
+    metrics = forecast.train_forecast_models(rows, inp.cfg).metrics.persist()
+    if not metrics.isEmpty():
+        store_model_metrics(spark, new_work_dir(spark, "forecast_metrics"), metrics)
+    return metrics
 
 
 def _stand_in_comparisons(inp: GridInputs) -> DataFrame:
@@ -44,8 +62,28 @@ def _stand_in_comparisons(inp: GridInputs) -> DataFrame:
     return forecast.compare_predictions(forecast.last_value_forecasts(totals), totals)
 
 
+COMPARISON_COLUMNS = ("cycle_id", "district", "zone_type", "actual_consumption",
+                      "predicted_consumption", "absolute_error", "percentage_error")
+
+
+def store_comparisons(spark: SparkSession, store: str, comparisons: DataFrame,
+                      source: str) -> DataFrame:
+    """Upserts comparisons by (cycle, district) and returns the stored table."""
+    stamped = (comparisons.withColumn("compared_at", F.current_timestamp())
+               .withColumn("source", F.lit(source)))
+    path = f"{store}/ml_prediction_comparisons"
+    tables.write_keyed_table(spark, path, stamped, ["cycle_id", "district"], "cycle_id")
+    # No comparison yet (a first run) leaves no table: an empty frame then.
+    return tables.read_table(spark, path, stamped.schema)
+
+
 def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stand_in_comparisons(GridInputs(spark, data_dir))
+    """Scores the stand-in forecasts against actual load, upserts the
+    comparisons and returns them as stored."""
+    inp = GridInputs(spark, data_dir)
+    stored = store_comparisons(spark, new_work_dir(spark, "comparisons"),
+                               _stand_in_comparisons(inp), inp.cfg.analytics_source)
+    return stored.select(*COMPARISON_COLUMNS)
 
 
 def forecast_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,23 +123,13 @@ def run_forecast(inp: GridInputs, store: str) -> DataFrame:
             "predicted_consumption double, latest_real_consumption double, avg_voltage double, "
             "avg_current double, total_meters bigint, prediction_generated_at timestamp, "
             "source string"))
-    now = F.current_timestamp()
-    history = trained.metrics.withColumn("created_at", now)
-    history.drop("is_best").write.mode("append").parquet(f"{store}/ml_model_metrics")
-    best = (trained.metrics.filter(F.col("is_best"))
-            .select(F.lit(BEST_MODEL_TASK).alias("task"),
-                    F.col("model_name").alias("best_model_name"), "mae", "rmse", "r2_score",
-                    now.alias("updated_at")))
-    tables.write_keyed_table(spark, f"{store}/ml_best_model", best, ["task"], "task")
+    store_model_metrics(spark, store, trained.metrics)
     predictions = forecast.forecast_next_cycle(totals, trained.best_model, cfg=inp.cfg)
     tables.write_keyed_table(spark, f"{store}/ml_predictions", predictions,
                              ["predicted_cycle_id", "district"], "predicted_cycle_id")
     stored = tables.read_table(spark, f"{store}/ml_predictions")
-    comparisons = (forecast.compare_predictions(stored, totals)
-                   .withColumn("compared_at", now)
-                   .withColumn("source", F.lit(inp.cfg.analytics_source)))
-    tables.write_keyed_table(spark, f"{store}/ml_prediction_comparisons", comparisons,
-                             ["cycle_id", "district"], "cycle_id")
+    store_comparisons(spark, store, forecast.compare_predictions(stored, totals),
+                      inp.cfg.analytics_source)
     newest = tables.read_table(spark, f"{store}/ml_predictions").agg(
         F.max("predicted_cycle_id")).first()[0]
     totals.unpersist()

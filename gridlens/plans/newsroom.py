@@ -32,11 +32,20 @@ def news_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.news_tfidf(_items(inp), inp.cfg.vocabulary_size)
 
 
+def store_news_metrics(spark: SparkSession, store: str, metrics: DataFrame) -> None:
+    """Upserts the classifier's metrics row by task."""
+    tables.write_keyed_table(spark, f"{store}/nlp_model_metrics",
+                             metrics.withColumn("updated_at", F.current_timestamp()),
+                             ["task"], "task")
+
+
 def news_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains the classifier, upserts its metrics by task and returns them."""
     inp = GridInputs(spark, data_dir)
     trained = news.train_news_classifier(_items(inp), inp.cfg)
     if trained is None:
-        return spark.createDataFrame([], news._metric_schema())
+        return spark.createDataFrame([], news.METRIC_SCHEMA)
+    store_news_metrics(spark, new_work_dir(spark, "news_metrics"), trained.metrics)
     return trained.metrics
 
 
@@ -77,9 +86,7 @@ def run_news_analysis(inp: GridInputs, store: str) -> DataFrame:
             "risk_score double, latest_avg_voltage double, latest_voltage_drop_count bigint, "
             "latest_district_status string, correlated_with_physical_anomaly boolean, "
             "analyzed_at timestamp, source string"))
-    now = F.current_timestamp()
-    metrics = trained.metrics.withColumn("updated_at", now)
-    tables.write_keyed_table(spark, f"{store}/nlp_model_metrics", metrics, ["task"], "task")
+    store_news_metrics(spark, store, trained.metrics)
     reports = news.analyze_news(items, trained.model, _state(inp), inp.cfg.news_scoring_rows,
                                 cfg=inp.cfg)
     keys = ["title", "district"]

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import grid, quality, rollup
 from gridlens.plans.inputs import GridInputs
+from gridlens.session import new_work_dir
+from gridlens.sources.encode import write_messages
 
 
 def decode_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +78,17 @@ def concentrator_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return GridInputs(spark, data_dir).concentrators
 
 
-def publish_rollup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_rollup_events(spark: SparkSession, data_dir: str, sink: dict | None = None) -> DataFrame:
+    """Publishes the distributor and concentrator totals as JSON messages to
+    Kafka (``sink={"format": "kafka", ...}``) or to a file sink, by default a
+    fresh folder below the checkpoint root; returns the messages written."""
     inp = GridInputs(spark, data_dir)
-    return rollup.publish_rollup_events(inp.distributors, inp.concentrators)
+    messages = rollup.publish_rollup_events(inp.distributors, inp.concentrators)
+    target = sink or {"format": "parquet", "path": new_work_dir(spark, "published") + "/messages"}
+    write_messages(messages, target)
+    if target.get("format") == "kafka":
+        return messages
+    return spark.read.parquet(target["path"]).select("topic", "value")
 
 
 def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 TOMBSTONE = "_tombstone"
@@ -31,8 +32,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    reader = spark.read
-    df = reader.parquet(path)
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        # A table written from an empty frame has a folder but no data files.
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     if TOMBSTONE in df.columns:
         df = df.filter(~F.col(TOMBSTONE)).drop(TOMBSTONE)
     if "batch_id" in df.columns and (schema is None or "batch_id" not in schema.names):
