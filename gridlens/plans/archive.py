@@ -50,6 +50,12 @@ def route_grid_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def route_grid_topics_with_time(inp: GridInputs) -> DataFrame:
+    """The routed grid topics with each message's broker time."""
+    return archive_routes(inp.meter_messages.unionByName(inp.rollup_messages),
+                          extra=("kafka_timestamp",))
+
+
 def _concentrators(inp: GridInputs) -> tuple[DataFrame, int]:
     conc = cycles.concentrator_rows(inp.routed)
     return conc, cycles.expected_concentrator_count(conc)
@@ -87,7 +93,7 @@ def purge_completed_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_readings_after_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = GridInputs(spark, data_dir)
-    conc, expected = _concentrators(inp)
+    _, expected = _concentrators(inp)
     conc = cycles.concentrator_rows(route_grid_topics_with_time(inp))
     readings = decode.decode_meter_readings(
         inp.meter_messages, ("kafka_partition", "kafka_offset", "kafka_timestamp"))

@@ -103,3 +103,27 @@ def test_store_retention_records_and_repeats(spark, small_dir, scratch):
     remaining = store.archive("meter_archive").join(
         store.ledger().filter(F.col("status") == "completed"), "cycle_id", "left_semi")
     assert remaining.count() == 0
+
+
+def test_late_readings_follow_completion_time(spark, small_dir):
+    from gridlens.sources import decode
+    inp = GridInputs(spark, small_dir)
+    got = {r.cycle_id: r for r in archive.late_readings_after_completion(spark, small_dir).collect()}
+    routed = archive.route_grid_topics_with_time(inp)
+    conc = cycles.concentrator_rows(routed)
+    expected = cycles.expected_concentrator_count(conc)
+    # Completion time by a running distinct count in broker order, in plain Python.
+    arrivals = sorted((r.kafka_timestamp, r.kafka_partition, r.kafka_offset, r.cycle_id, r.concentrator_id)
+                      for r in conc.collect() if r.cycle_id is not None and r.concentrator_id is not None)
+    seen, done = {}, {}
+    for ts, _, _, cycle, cc in arrivals:
+        seen.setdefault(cycle, set()).add(cc)
+        if cycle not in done and len(seen[cycle]) == expected:
+            done[cycle] = ts
+    assert set(got) == set(done)
+    readings = decode.decode_meter_readings(
+        inp.meter_messages, ("kafka_partition", "kafka_offset", "kafka_timestamp")).collect()
+    for cycle, at in done.items():
+        late = [r.kafka_timestamp for r in readings if r.cycle_id == cycle and r.kafka_timestamp > at]
+        assert got[cycle].completed_at == at and got[cycle].late_rows == len(late)
+        assert got[cycle].first_late_at == (min(late) if late else None)
