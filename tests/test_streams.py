@@ -161,3 +161,33 @@ def test_rollup_publisher_last_messages_equal_batch(spark, small_dir, scratch):
         for c, v in obj.items():
             got = last[k][c]
             assert (got == v) or (isinstance(v, float) and (abs(got - v) < 1e-9 or (v != v and got != got))), (k, c)
+
+
+def test_bias_stream_equals_batch(spark, small_dir, scratch):
+    from gridlens.schemas import BIAS_KEY
+    inp = GridInputs(spark, small_dir)
+    landing = f"{scratch}/landing"
+    land(spark, inp.path("meter_messages"), landing, 3)
+    s = settings(scratch, "bias", landing)
+    jobs.start_bias_stream(spark, s, inp.expected_meters).awaitTermination()
+    got = rows_by(tables.read_table(spark, f"{s.store}/data_quality_bias_reports"), BIAS_KEY)
+    want = rows_by(grid.bias_report(inp.complete, inp.expected_meters),
+                   BIAS_KEY)
+    assert_same(got, want, ("meter_count", "avg_energy_per_meter", "overload_count",
+                            "voltage_drop_count", "meter_share_percent",
+                            "overload_rate_percent", "voltage_drop_rate_percent"))
+
+
+def test_news_stream_appends_each_message_once(spark, small_dir, scratch):
+    from gridlens.sources import decode
+    inp = GridInputs(spark, small_dir)
+    landing = f"{scratch}/landing"
+    land(spark, inp.path("news_messages"), landing, 2)
+    s = settings(scratch, "news", landing)
+    jobs.start_news_stream(spark, s).awaitTermination()
+    jobs.start_news_stream(spark, s).awaitTermination()
+    stored = tables.read_table(spark, f"{s.store}/rss_industrial_news")
+    cols = [c for c in decode.decode_news(inp.news_messages).columns if c != "processed_at"]
+    got = sorted(map(tuple, stored.select(*cols).collect()), key=repr)
+    want = sorted(map(tuple, decode.decode_news(inp.news_messages).select(*cols).collect()), key=repr)
+    assert got == want
