@@ -37,6 +37,20 @@ def _string_number_guard(value: Column, field: str, parsed: Column) -> Column:
     return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(parsed)
 
 
+def _text_token_guard(value: Column, field: str, parsed: Column) -> Column:
+    """Null a text field that the parser filled from a non-string token.
+
+    The parser hands a number, boolean, object or array over as its JSON
+    text. A value counts as text when its key is followed by a quote: the
+    two usual spellings are found by a plain byte search, and only other
+    spellings go on to a pattern test.
+    """
+    payload = _payload(value)
+    usual = payload.contains(f'"{field}": "') | payload.contains(f'"{field}":"')
+    quoted = usual | payload.rlike(r'"' + field + r'"\s*:\s*"')
+    return F.when(parsed.isNotNull() & ~quoted, F.lit(None).cast("string")).otherwise(parsed)
+
+
 def typed_fields(value: Column, schema: T.StructType, parsed: Column | None = None) -> list[Column]:
     """The payload's fields as columns, typed by ``schema``.
 
@@ -50,6 +64,8 @@ def typed_fields(value: Column, schema: T.StructType, parsed: Column | None = No
         c = parsed[f.name]
         if isinstance(f.dataType, T.DoubleType):
             c = _string_number_guard(value, f.name, c)
+        elif isinstance(f.dataType, T.StringType):
+            c = _text_token_guard(value, f.name, c)
         cols.append(c.alias(f.name))
     return cols
 
@@ -73,7 +89,8 @@ def _parsed(messages: DataFrame, schema: T.StructType, keep: list[str],
     """
     staged = messages.select(*keep, "value", parse_json(F.col("value"), schema).alias("_j"))
     fields = [*[F.col(k) for k in keep], *typed_fields(F.col("value"), schema, F.col("_j"))]
-    rows = F.array(F.struct(*fields))
+    staged = staged.select(F.struct(*fields).alias("_r"))
+    rows = F.array(F.col("_r"))
     if keep_row is not None:
         rows = F.filter(rows, keep_row)
     return staged.select(F.inline(rows))

@@ -73,6 +73,19 @@ def test_null_voltage_nan_and_optional_fields(spark):
     assert text_nums.cycle_id is None and text_nums.voltage is None
 
 
+def test_text_fields_take_only_string_tokens(spark):
+    # Made-up payloads: text keys given a number, a boolean, an object and an
+    # array, next to quoted values that only look like such tokens.
+    payloads = [reading(meter_id=17, district=True, zone_type={"a": 1}, status=[1], city=2.5e3),
+                reading(meter_id="17", district="true", zone_type="{a}", status="-4", city="[C]")]
+    unquoted, quoted = decode.decode_meter_readings(messages(spark, payloads)).orderBy("kafka_offset").collect()
+    assert (unquoted.meter_id, unquoted.district, unquoted.zone_type, unquoted.status,
+            unquoted.city) == (None,) * 5
+    assert unquoted.distributor_id == "DST-1" and unquoted.energy_consumption == 0.22
+    assert (quoted.meter_id, quoted.district, quoted.zone_type, quoted.status,
+            quoted.city) == ("17", "true", "{a}", "-4", "[C]")
+
+
 def test_event_time_formats(spark):
     texts = ["2026-03-02T01:00:00+01:00", "2026-03-02T00:00:00Z", "2026-03-02 00:00:00",
              "n/a", "", None, "2026-03-02"]
