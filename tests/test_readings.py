@@ -169,3 +169,14 @@ def test_plans_have_no_python_udfs(spark, small_dir):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_each_payload_is_parsed_once(spark, small_dir):
+    inp = GridInputs(spark, small_dir)
+    df = decode.decode_meter_readings(inp.meter_messages).filter(F.col("district") == "D1")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+    lines = [line.strip() for line in plan.splitlines()]
+    filter_at = next(i for i, line in enumerate(lines) if "Filter" in line and "district" in line)
+    generate_at = next(i for i, line in enumerate(lines) if "Generate" in line)
+    assert filter_at < generate_at
