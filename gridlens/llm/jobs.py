@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import os
 
-from gridlens.llm import exact_dedup, personal_data, url_filters
-from gridlens.llm.tables import read
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from gridlens.llm import exact_dedup, language, mixing, near_duplicates, personal_data, pieces, quality, url_filters
+from gridlens.llm.tables import read, stored
 
 # Which hosts and sections a crawl keeps: (host, path, verdict).
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+# How often the rarest source may be repeated for every use of the most common one.
+REPETITION = 2.0
+# From this score on, a text counts as good.
+GOOD = 0.7
+
+
+def _remainder(n: int) -> Column:
+    """A document's share for holding out: crc32 of its doc_id as text, modulo ``n``."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(n))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +44,42 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[of_kind(k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")],
         F.sha2(personal_data.span_text(base), 256).alias("base_sha256"),
         personal_data.span_text(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that are not held out."""
+    docs = read(spark, folder, "documents")
+    held_out = _remainder(5) == 0
+    model = language.fit_languages(docs.filter(~held_out))
+    return language.identify_language(docs.withColumn("held_out", held_out), model, ["doc_id", "held_out"]).select(
+        "doc_id", "held_out", "lang_pred", "score", "accepted")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the labelled ones that are not held out."""
+    measured = stored(quality.measure_texts(read(spark, folder, "documents")), "measures")
+    held_out = _remainder(4) == 2
+    model = quality.learn_quality(measured.filter(~held_out), read(spark, folder, "labels"))
+    return quality.score_quality(measured, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, and whether they decode to its exact text.
+
+    The vocabulary is ``piece_bpe_32k.model`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_texts(read(spark, folder, "documents"), model).select("doc_id", "n_tokens", "ids", "exact")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """A training order in which rarer sources are used up to twice as often as the commonest."""
+    return mixing.mix_sources(read(spark, folder, "documents"), repetition=REPETITION)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents share at least nine tenths of their three-word shingles with others."""
+    return near_duplicates.similar_documents(read(spark, folder, "documents"), shingle_words=3, percent=90).select(
+        "doc_id", "n_shingles", "component_id")
