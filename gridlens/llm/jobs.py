@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from gridlens.llm import exact_dedup, language, mixing, near_duplicates, personal_data, pieces, quality, url_filters
+from gridlens.llm import exact_dedup, language, mixing, near_duplicates, passages, personal_data, pieces, quality, url_filters
 from gridlens.llm.tables import read, stored
 
 # Which hosts and sections a crawl keeps: (host, path, verdict).
@@ -83,3 +83,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents share at least nine tenths of their three-word shingles with others."""
     return near_duplicates.similar_documents(read(spark, folder, "documents"), shingle_words=3, percent=90).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents have in common with earlier ones."""
+    return passages.repeated_passages(read(spark, folder, "documents"))

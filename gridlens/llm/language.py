@@ -3,8 +3,8 @@
 A text becomes a vector of weighted letter trigrams of length one. Each
 language has a few centroids, found by clustering its training vectors, since
 one language comes in several styles. A text belongs to the language of the
-centroid with the largest cosine, unless it lies farther from that centroid
-than the texts it was learned from ever do.
+centroid with the largest cosine. It is rejected if it lies much farther from
+that centroid than known texts of its length ever do.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 from gridlens.llm import words
 
 FEATURES = 4096
+LENGTHS = 32
 UNDETERMINED = "und"
 # Bytes of letters stay (A-Z lower-cased, all of UTF-8 beyond ASCII); the rest is a gap.
 _LETTERS = np.array([b if b >= 128 or 97 <= b < 123 else b + 32 if 65 <= b < 91 else 32 for b in range(256)], np.uint32)
@@ -28,7 +29,11 @@ _LETTERS = np.array([b if b >= 128 or 97 <= b < 123 else b + 32 if 65 <= b < 91
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Weights of the features, and centroids with their language and reach (lowest cosine accepted)."""
+    """Weights of the features, centroids with their languages, and the lowest cosine accepted.
+
+    ``reach`` has one entry for each doubling of a text's length, since a short
+    text shares few trigrams with any centroid.
+    """
 
     weights: np.ndarray
     languages: list[str]
@@ -54,12 +59,16 @@ def _vectors(column: pa.Array, weights: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def _small(batch: pa.RecordBatch, rows: int = 512) -> Iterator[pa.RecordBatch]:
-    for piece in words.pieces(batch):
+def _small(batch: pa.RecordBatch, text: str | int = "text", rows: int = 512) -> Iterator[pa.RecordBatch]:
+    for piece in words.pieces(batch, text):
         for first in range(0, piece.num_rows, rows):
             yield piece.slice(first, rows)
 
 
+def _length_class(column: pa.Array) -> np.ndarray:
+    return np.log2(np.maximum(np.diff(words.utf8(column)[1]), 1)).astype(int).clip(0, LENGTHS - 1)
+
+
 def _padded(docs: DataFrame) -> DataFrame:
     """Texts with a gap at either end, so that first and last letters count as such."""
     return docs.withColumn("text", F.concat(F.lit(" "), F.coalesce("text", F.lit("")), F.lit(" ")))
@@ -96,13 +105,14 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
 
 
 def fit_languages(docs: DataFrame, centroids: int = 4, sample_per_language: int = 1500,
-                  slack: float = 0.5) -> LanguageModel:
+                  slack: float = 0.25) -> LanguageModel:
     """Learns from the documents with a ``lang`` and a text with letters.
 
     Feature weights come from all of them. The clusters of each language are
     fitted to about ``sample_per_language`` documents, drawn by a hash of their
-    doc_id; languages are fitted in parallel. A text is accepted down to
-    ``slack`` times the lowest cosine between a training text and its centroid.
+    doc_id; languages are fitted in parallel. A text is accepted down to ``slack``
+    times the lowest cosine that a training text of its length or more has with
+    its centroid; texts shorter than any of those are always accepted.
     """
     docs = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
     counts = docs.groupBy("lang").count()
@@ -114,16 +124,20 @@ def fit_languages(docs: DataFrame, centroids: int = 4, sample_per_language: int
         texts = pa.RecordBatch.from_arrays([pa.array(group["text"], pa.string())], ["text"])
         vectors = np.concatenate([_vectors(p.column("text"), weights) for p in _small(texts)])
         found = _cluster(vectors, centroids)
-        cosines = vectors @ found.T
-        nearest = np.argmax(cosines, axis=1)
-        reach = [slack * float(cosines[nearest == c, c].min(initial=1.0)) for c in range(len(found))]
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "reach": reach, "vector": list(found)})
-
-    rows = sample.groupBy("lang").applyInPandas(fit, "lang string, reach double, vector array<float>") \
-        .orderBy("lang", "reach").collect()  # a few per language
+        lowest = np.full(LENGTHS, 2.0)
+        np.minimum.at(lowest, _length_class(texts.column("text")), (vectors @ found.T).max(axis=1))
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "lowest": [lowest] * len(found), "vector": list(found)})
+
+    rows = sample.groupBy("lang").applyInPandas(fit, "lang string, lowest array<double>, vector array<float>") \
+        .orderBy("lang", "vector").collect()  # a few per language
+    lowest = np.array([r["lowest"] for r in rows]).reshape(-1, LENGTHS).min(axis=0, initial=2.0)
+    known = np.flatnonzero(lowest < 2.0)
+    reach = slack * np.minimum.accumulate(lowest[::-1])[::-1]
+    if len(known):
+        reach[:known[0]] = 0.0
+        reach[known[-1]:] = slack * lowest[known[-1]]
     return LanguageModel(weights, [r["lang"] for r in rows],
-                         np.array([r["vector"] for r in rows], np.float32).reshape(-1, FEATURES),
-                         np.array([r["reach"] for r in rows]))
+                         np.array([r["vector"] for r in rows], np.float32).reshape(-1, FEATURES), reach)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -140,19 +154,19 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: Sequence[str]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in _small(batch):
-                cosines = _vectors(piece.column("text"), model.weights) @ model.centroids.T
-                letters = np.asarray(piece.column("_letters").to_numpy(zero_copy_only=False), bool)
+            for piece in _small(batch, len(keep) + 1):
+                cosines = _vectors(piece.column(len(keep) + 1), model.weights) @ model.centroids.T
+                letters = np.asarray(piece.column(len(keep)).to_numpy(zero_copy_only=False), bool)
                 if not len(model.languages):
                     cosines, letters = np.zeros((piece.num_rows, 1)), letters & False
                 best = np.where(letters, np.argmax(cosines, axis=1), len(model.languages))
                 score = np.where(letters, np.clip(cosines.max(axis=1), 0, 1), 0.0)
-                accepted = letters & (score >= np.append(model.reach, 2.0)[best])
+                accepted = letters & (score >= model.reach[_length_class(piece.column(len(keep) + 1))])
                 yield pa.RecordBatch.from_arrays(
                     [*piece.columns[:len(keep)], pa.array(names[best], pa.string()),
                      pa.array(score, pa.float64()), pa.array(accepted)], schema.names)
 
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters")
-    padded = F.concat(F.lit(" "), F.coalesce("text", F.lit("")), F.lit(" ")).alias("text")
-    # The text column keeps its name, so a kept column of that name is not supported.
+    # Positions, not names, tell these two from kept columns.
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    padded = F.concat(F.lit(" "), F.coalesce("text", F.lit("")), F.lit(" "))
     return docs.select(*keep, letters, padded).mapInArrow(predict, schema)

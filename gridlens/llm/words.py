@@ -31,7 +31,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def pieces(batch: pa.RecordBatch, text: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, text: str | int = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cuts a batch between rows into slices of about ``most_bytes`` of text, to bound memory."""
     _, at = utf8(batch.column(text))
     first = 0
