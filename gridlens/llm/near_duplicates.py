@@ -172,7 +172,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     parts = distinct.groupBy("home").agg(F.ceil(F.greatest(
         F.count("*") / GROUP_DOCS, F.sum("n_shingles") / GROUP_SHINGLES)).alias("parts"))
     grouped = stored(distinct.join(parts, "home").select(
-        "row", "doc_id", "digest", "copies",
+        "row", "doc_id", "digest", "copies", "n_shingles",
         F.xxhash64("home", F.pmod(F.xxhash64("row"), "parts")).alias("group")), "groups")
 
     # The matrix: tokens by group, without those that only one set has.
@@ -188,17 +188,23 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
                     .groupBy("row", "own", "group").agg(F.count("*").alias("found"), F.min("need").alias("need"))
                     .filter("found >= need").select("row", "own", "group"), "opened-groups")
 
-    # A unit of work: the members of a group, with visitors from one other group.
+    # A unit of work: the members of a group, alone or with a bounded number of visitors.
     members = tokens.select("row", "group").distinct()
-    visited = opened.filter("own != group").select("own", "group").distinct()
-    units = opened.withColumn("visitor", F.col("own") != F.col("group")).unionByName(
-        visited.join(members, "group").select("row", "own", "group", F.lit(False).alias("visitor")))
+    visits = opened.filter("own != group").join(grouped.select("row", "n_shingles"), "row")
+    parts = visits.groupBy("group").agg(F.ceil(F.greatest(
+        F.count("*") / GROUP_DOCS, F.sum("n_shingles") / GROUP_SHINGLES)).alias("parts"))
+    visits = visits.join(parts, "group").select(
+        "row", "group", F.pmod(F.xxhash64("row"), "parts").alias("part"), F.lit(True).alias("visitor"))
+    hosts = parts.select("group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(
+        members, "group").select("row", "group", "part", F.lit(False).alias("visitor"))
+    alone = opened.filter("own = group").select("row", "group", F.lit(-1).alias("part"), F.lit(False).alias("visitor"))
+    units = alone.unionByName(visits).unionByName(hosts)
     units = stored(units, "units")
     needed = grouped.join(units.select("row").distinct(), "row", "left_semi").select(
         "row", "copies", F.col("doc_id").alias("id"), F.col("digest").alias("text_digest"))
     texts = _texts(docs).join(needed, F.col("doc_id").eqNullSafe(F.col("id")) & (
         F.col("digest") == F.col("text_digest"))).select("row", "copies", "text")
-    compared = stored(units.join(texts, "row").groupBy("own", "group").applyInPandas(
+    compared = stored(units.join(texts, "row").groupBy("group", "part").applyInPandas(
         _opened(shingle_words, percent), "row long, root long, links long"), "links")
 
     # From sets back to documents.

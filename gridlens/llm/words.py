@@ -31,7 +31,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def pieces(batch: pa.RecordBatch, text: str | int = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, text: str | int = "text", most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cuts a batch between rows into slices of about ``most_bytes`` of text, to bound memory."""
     _, at = utf8(batch.column(text))
     first = 0
@@ -52,7 +52,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base, and of its inverse modulo 2^64, from 0 to n."""
     global _powers
     if len(_powers[0]) <= n:
-        size = max(n + 1, 5 << 20)
+        size = max(n + 1, 1 << 21)
         tables = []
         for base in (_BASE, pow(_BASE, -1, 2**64)):
             steps = np.full(size, base, np.uint64)
