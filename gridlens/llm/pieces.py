@@ -101,10 +101,10 @@ class PieceEncoder(dict):
         if len(self) > self.remembered:
             self.clear()
         new = set().union(*found).difference(self)
-        marked = [w for w in new if w[0] == SPACE]
+        marked = [w for w in new if w[0] == SPACE != w[-1]]
         for first in range(0, len(marked), 2000):
             self._learn(marked[first:first + 2000])
-        for word in new.difference(marked):  # begins without a space mark, so it cannot follow another word
+        for word in new.difference(marked):  # without a mark before or a letter after, words would run together
             self._learn([word])
         return [np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.int32) for words in found]
 
