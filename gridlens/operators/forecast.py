@@ -85,13 +85,12 @@ def regression_metrics(scored: DataFrame, label: str = TARGET,
     """MAE, RMSE and R² of a scored frame, in one aggregation."""
     err = F.col(label) - F.col(prediction)
     row = scored.agg(F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"),
-                     F.sum(err * err).alias("sse"), F.avg(label).alias("mean"),
-                     F.sum(F.col(label) * F.col(label)).alias("s2"),
+                     F.sum(err * err).alias("sse"), F.var_pop(label).alias("variance"),
                      F.count(F.lit(1)).alias("n")).first()
     n = row["n"] or 0
     if n == 0:
         return {"mae": None, "rmse": None, "r2_score": None}
-    sst = (row["s2"] or 0.0) - n * (row["mean"] or 0.0) ** 2
+    sst = n * (row["variance"] or 0.0)
     r2 = 1.0 - row["sse"] / sst if sst > 0 else float("nan")
     return {"mae": row["mae"], "rmse": (row["mse"] or 0.0) ** 0.5, "r2_score": r2}
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from gridlens.config import DEFAULT_CONFIG, GridConfig, QUALITY_ALERT_MESSAGES
+from gridlens.config import DEFAULT_CONFIG, GridConfig, QUALITY_ALERTS
 from gridlens.functions.coerce import safe_ratio
 
 REQUIRED_FIELDS = ("cycle_id", "meter_id", "distributor_id", "concentrator_id", "district",
@@ -142,6 +142,22 @@ def coverage_metrics(report: DataFrame, expected_meters: int, expected_districts
     return df.withColumn("quality_status", grade_quality(F.col("quality_score"), cfg))
 
 
+def _alert_text(kind: str, cfg: GridConfig) -> Column:
+    """What an alert tells the operator: how many, and which limit was crossed."""
+    text, figure = {
+        "missing_values": ("%d readings lack a required field", "missing_values_count"),
+        "invalid_voltage": (f"%d readings outside {cfg.voltage_min:g} to {cfg.voltage_max:g} V", "invalid_voltage_count"),
+        "invalid_current": (f"%d readings outside {cfg.current_min:g} to {cfg.current_max:g} A", "invalid_current_count"),
+        "invalid_energy": (f"%d readings outside {cfg.energy_min:g} to {cfg.energy_max:g} kWh", "invalid_energy_count"),
+        "inconsistent_energy": (f"%d readings off from voltage and current by over {cfg.max_energy_error:g} of the expected energy",
+                                "inconsistent_energy_count"),
+        "duplicates": ("%d readings were sent more than once", "duplicate_count"),
+        "district_coverage": ("no reading from %d districts", "missing_districts_count"),
+        "low_quality_score": (f"quality score %.2f is under {cfg.low_quality_score:g}", "quality_score"),
+    }[kind]
+    return F.format_string(text, F.col(figure))
+
+
 def quality_alerts(report: DataFrame, now: Column | None = None,
                    cfg: GridConfig = DEFAULT_CONFIG, carry=()) -> DataFrame:
     """One row per cycle and fired data-quality alert (at most eight per cycle).
@@ -159,9 +175,9 @@ def quality_alerts(report: DataFrame, now: Column | None = None,
         "low_quality_score": F.col("quality_score") < cfg.low_quality_score,
     }
     candidates = F.array(*[
-        F.struct(F.lit(kind).alias("alert_type"), F.lit(message).alias("message"),
+        F.struct(F.lit(kind).alias("alert_type"), _alert_text(kind, cfg).alias("message"),
                  F.coalesce(conditions[kind], F.lit(False)).alias("fired"))
-        for kind, message in QUALITY_ALERT_MESSAGES])
+        for kind in QUALITY_ALERTS])
     fired = F.filter(candidates, lambda a: a["fired"])
     return (report.select("cycle_id", "quality_score", *carry, F.explode(fired).alias("a"))
             .select("cycle_id", F.col("a.alert_type").alias("alert_type"),

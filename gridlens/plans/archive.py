@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from gridlens.config import CONCENTRATOR_TOPIC
 from gridlens.operators import cycles, grid, weather
 from gridlens.plans.inputs import GridInputs
 from gridlens.session import new_work_dir
@@ -50,14 +51,13 @@ def route_grid_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def route_grid_topics_with_time(inp: GridInputs) -> DataFrame:
-    """The routed grid topics with each message's broker time."""
-    return archive_routes(inp.meter_messages.unionByName(inp.rollup_messages),
-                          extra=("kafka_timestamp",))
+def _of_concentrators(inp: GridInputs) -> DataFrame:
+    """The concentrators' messages, told by their topic before any payload is parsed."""
+    return inp.meter_messages.unionByName(inp.rollup_messages).filter(F.col("topic") == CONCENTRATOR_TOPIC)
 
 
 def _concentrators(inp: GridInputs) -> tuple[DataFrame, int]:
-    conc = cycles.concentrator_rows(inp.routed)
+    conc = archive_routes(_of_concentrators(inp))
     return conc, cycles.expected_concentrator_count(conc)
 
 
@@ -78,23 +78,21 @@ def cycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archived(inp, "audit").complete_cycles(expected)
 
 
-def purge_completed_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_completed_cycles(spark: SparkSession, data_dir: str, enabled: bool = True) -> DataFrame:
     """Archives the topics, completes cycles, then purges the raw meter rows
-    of every completed cycle and records it in the ledger. A second purge
-    right after finds nothing to delete. Returns the deletions."""
+    of every completed cycle and records it in the ledger, unless retention is
+    not ``enabled``. Returns the deletions."""
     inp = GridInputs(spark, data_dir)
     _, expected = _concentrators(inp)
     store = _archived(inp, "retention")
     store.complete_cycles(expected)
-    records = store.purge_completed()
-    store.purge_completed()
-    return records
+    return store.purge_completed(enabled=enabled)
 
 
 def late_readings_after_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = GridInputs(spark, data_dir)
     _, expected = _concentrators(inp)
-    conc = cycles.concentrator_rows(route_grid_topics_with_time(inp))
+    conc = archive_routes(_of_concentrators(inp), extra=("kafka_timestamp",))
     readings = decode.decode_meter_readings(
         inp.meter_messages, ("kafka_partition", "kafka_offset", "kafka_timestamp"))
     return cycles.late_readings_after_completion(cycles.completion_times(conc, expected), readings)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,24 +40,20 @@ def prepare_session(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    Uses ``spark.checkpoint.dir`` of the session (on a cluster this names a
-    shared file system). Only when it is unset, as in local runs, a fresh
-    local folder is created and registered.
+    Uses ``spark.checkpoint.dir`` of the session. Where it is unset, a local
+    session gets a fresh folder of its own; on a cluster, machines would not
+    see each other's files, so that is an error.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="gridlens-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="gridlens-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the checkpoint root for one job run."""
-    path = f"{checkpoint_root(spark)}/gridlens/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new path below the checkpoint root for one job run; its first write creates it."""
+    return f"{checkpoint_root(spark)}/gridlens/{name}-{uuid.uuid4().hex[:12]}"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from gridlens.config import ARCHIVE_ROUTES
 from gridlens.functions.time import parse_event_time
 from gridlens.schemas import ARCHIVE_KEYS
-from gridlens.sources.decode import is_json_object, parse_json
+from gridlens.sources.decode import is_json_object, parse_json, text_field
 
 ARCHIVE_COLUMNS = ["target", "topic", "kafka_partition", "kafka_offset", "cycle_id",
                    "level", "district", "concentrator_id", "event_time", "payload"]
@@ -45,9 +45,8 @@ def route_grid_topics(messages: DataFrame, now: Column | None = None,
     row = F.struct(
         F.col("target"), F.col("topic"), F.col("kafka_partition"), F.col("kafka_offset"),
         F.col("_k.cycle_id").alias("cycle_id"),
-        F.col("_k.level").alias("level"),
-        F.col("_k.district").alias("district"),
-        F.col("_k.concentrator_id").alias("concentrator_id"),
+        *[text_field(F.col("value"), k, F.col(f"_k.{k}")).alias(k)
+          for k in ("level", "district", "concentrator_id")],
         parse_event_time(F.col("_k.timestamp"), clock).alias("event_time"),
         F.col("value").cast("string").alias("payload"),
         *[F.col(c) for c in extra])

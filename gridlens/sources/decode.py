@@ -37,7 +37,7 @@ def _string_number_guard(value: Column, field: str, parsed: Column) -> Column:
     return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(parsed)
 
 
-def _text_token_guard(value: Column, field: str, parsed: Column) -> Column:
+def text_field(value: Column, field: str, parsed: Column) -> Column:
     """Null a text field that the parser filled from a non-string token.
 
     The parser hands a number, boolean, object or array over as its JSON
@@ -65,7 +65,7 @@ def typed_fields(value: Column, schema: T.StructType, parsed: Column | None = No
         if isinstance(f.dataType, T.DoubleType):
             c = _string_number_guard(value, f.name, c)
         elif isinstance(f.dataType, T.StringType):
-            c = _text_token_guard(value, f.name, c)
+            c = text_field(value, f.name, c)
         cols.append(c.alias(f.name))
     return cols
 

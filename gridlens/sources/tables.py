@@ -26,6 +26,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that this run has made."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Scans a stored table; a missing table gives an empty frame of ``schema``."""
     if not table_exists(spark, path):
@@ -109,6 +115,7 @@ def write_keyed_table(spark: SparkSession, path: str, updates: DataFrame, keys,
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     write_partitions(staged, path, partition_col, staged.select(partition_col))
+    remove_folder(spark, staging)
 
 
 def read_partitions(spark: SparkSession, path: str, column: str, values) -> DataFrame:
@@ -127,8 +134,19 @@ def key_bucket(keys, buckets: int = 64) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def batch_key(spark: SparkSession, batch_id: int) -> str:
+    """Names a batch across runs.
+
+    Batch numbers begin anew with each checkpoint. Inside a stream's batch the
+    key therefore starts with the query id, which Spark keeps with the
+    checkpoint, so that a new run never replaces an earlier run's rows.
+    """
+    run = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{run}-{int(batch_id)}" if run else str(int(batch_id))
+
+
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Appends a log batch; writing the same batch again replaces it."""
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+    (df.withColumn("batch_id", F.lit(batch_key(df.sparkSession, batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))

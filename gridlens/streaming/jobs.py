@@ -12,9 +12,12 @@ written again), so a restart from the checkpoint resumes exactly.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from gridlens.config import DEFAULT_CONFIG, GridConfig
 from gridlens.operators import cycles, grid, quality, rollup, weather
@@ -53,7 +56,7 @@ def _archive_flagged(batch: DataFrame, batch_id: int, path: str, cfg: GridConfig
     readings table and returns the flagged rows, cached (the caller
     unpersists them)."""
     flagged = quality.flag_readings(decode.decode_meter_readings(batch), cfg).persist()
-    (flagged.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+    (flagged.withColumn("batch_id", F.lit(tables.batch_key(batch.sparkSession, batch_id)))
      .hint("rebalance", "cycle_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("cycle_id", "batch_id").parquet(path))
@@ -73,8 +76,9 @@ def _start(df: DataFrame, handler, settings: StreamSettings):
     return writer.start()
 
 
-def _meter_stream(spark: SparkSession, settings: StreamSettings, recompute, cfg: GridConfig):
-    archive = f"{settings.store}/flagged_readings"
+def _meter_stream(spark: SparkSession, settings: StreamSettings, recompute, cfg: GridConfig, kind: str):
+    # One table per kind of stream: several may share a store, and each reads all of its table.
+    archive = f"{settings.store}/flagged_readings/{kind}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
@@ -109,7 +113,7 @@ def start_district_stream(spark: SparkSession, settings: StreamSettings, expecte
                                 f"{store}/cycle_progress", "cycle_id", touched)
         districts.unpersist()
 
-    return _meter_stream(spark, settings, recompute, cfg)
+    return _meter_stream(spark, settings, recompute, cfg, "district")
 
 
 def start_quality_stream(spark: SparkSession, settings: StreamSettings, expected_meters: int,
@@ -128,7 +132,7 @@ def start_quality_stream(spark: SparkSession, settings: StreamSettings, expected
                                 f"{store}/data_quality_alerts", "cycle_id", touched)
         report.unpersist()
 
-    return _meter_stream(spark, settings, recompute, cfg)
+    return _meter_stream(spark, settings, recompute, cfg, "quality")
 
 
 def start_bias_stream(spark: SparkSession, settings: StreamSettings, expected_meters: int,
@@ -142,7 +146,7 @@ def start_bias_stream(spark: SparkSession, settings: StreamSettings, expected_me
         tables.write_partitions(report.withColumn("source", F.lit(cfg.stream_source)),
                                 f"{store}/data_quality_bias_reports", "cycle_id", touched)
 
-    return _meter_stream(spark, settings, recompute, cfg)
+    return _meter_stream(spark, settings, recompute, cfg, "bias")
 
 
 def start_rollup_publish_stream(spark: SparkSession, settings: StreamSettings,
@@ -165,7 +169,7 @@ def start_rollup_publish_stream(spark: SparkSession, settings: StreamSettings,
                                 out["path"], batch_id)
         distributors.unpersist()
 
-    return _meter_stream(spark, settings, recompute, cfg)
+    return _meter_stream(spark, settings, recompute, cfg, "rollup")
 
 
 def start_weather_stream(spark: SparkSession, settings: StreamSettings,
@@ -228,8 +232,7 @@ def _run_once(query) -> None:
 
 def _settings(spark: SparkSession, inp: GridInputs, name: str, topic: str) -> StreamSettings:
     work = new_work_dir(spark, name)
-    return StreamSettings(source={"format": "parquet", "path": inp.path(topic),
-                                  "max_files_per_trigger": 1},
+    return StreamSettings(source={"format": "parquet", "path": inp.path(topic)},
                           store=f"{work}/store", checkpoint=f"{work}/checkpoint",
                           trigger={"availableNow": True}, name=f"{name}_{work[-12:]}")
 
@@ -278,8 +281,7 @@ def news_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _archive_settings(spark: SparkSession, inp: GridInputs) -> StreamSettings:
     work = new_work_dir(spark, "archive_stream")
     return StreamSettings(source={"format": "parquet",
-                                  "path": [inp.path("meter_messages"), inp.path("rollup_messages")],
-                                  "max_files_per_trigger": 1},
+                                  "path": [inp.path("meter_messages"), inp.path("rollup_messages")]},
                           store=f"{work}/store", checkpoint=f"{work}/checkpoint",
                           trigger={"availableNow": True}, name=f"archive_{work[-12:]}")
 
@@ -306,10 +308,26 @@ def rollup_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy("published_batch").select("topic", "value"))
 
 
-def _input_rows(progress) -> int:
-    if isinstance(progress, dict):
-        return int(progress.get("numInputRows", 0) or 0)
-    return int(getattr(progress, "numInputRows", 0) or 0)
+class StreamCounts(StreamingQueryListener):
+    """Adds up the batches and rows of every stream, however long it runs."""
+
+    def __init__(self):
+        self.batches, self.rows, self.ended = Counter(), Counter(), defaultdict(Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        rows = event.progress.numInputRows
+        if rows:
+            self.batches[str(event.progress.id)] += 1
+            self.rows[str(event.progress.id)] += rows
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.id)].set()
 
 
 @dataclass
@@ -347,9 +365,9 @@ def start_pipeline(spark: SparkSession, config: MonitoringConfig) -> dict:
 
 
 def monitoring_streams_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Starts the six monitoring streams, each with its own trigger and
-    checkpoint, waits until any ends and then for the rest, and reports
-    each stream's batches and rows."""
+    """Runs the six monitoring streams over the folder's topics, each with its
+    own trigger and checkpoint, and reports each one's batches and rows. If
+    one fails, the others are stopped."""
     inp = GridInputs(spark, data_dir)
     config = MonitoringConfig(
         district=_settings(spark, inp, "district_stream", "meter_messages"),
@@ -363,13 +381,18 @@ def monitoring_streams_start(spark: SparkSession, data_dir: str) -> DataFrame:
         expected_concentrators=cycles.expected_concentrator_count(
             cycles.concentrator_rows(inp.routed)),
         cfg=inp.cfg)
-    started = start_pipeline(spark, config)
-    spark.streams.awaitAnyTermination()
-    for q in started.values():
-        _run_once(q)
-    rows = []
-    for name, q in started.items():
-        progress = q.recentProgress
-        counts = [_input_rows(p) for p in progress]
-        rows.append((name, sum(1 for c in counts if c > 0), int(sum(counts))))
+    counts = StreamCounts()
+    spark.streams.addListener(counts)
+    started = {}
+    try:
+        started = start_pipeline(spark, config)
+        for query in started.values():
+            _run_once(query)
+        for query in started.values():  # events arrive in order, after the query itself has ended
+            counts.ended[str(query.id)].wait(60)
+    finally:
+        for query in started.values():
+            query.stop()
+        spark.streams.removeListener(counts)
+    rows = [(name, counts.batches[str(q.id)], counts.rows[str(q.id)]) for name, q in started.items()]
     return spark.createDataFrame(rows, "stream string, batches bigint, input_rows bigint")

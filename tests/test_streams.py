@@ -8,7 +8,8 @@ from pyspark.sql import Window, functions as F
 from gridlens.operators import grid, quality
 from gridlens.plans.inputs import GridInputs
 from gridlens.schemas import DISTRICT_KEY
-from gridlens.sources import tables
+from gridlens.sources import decode, tables
+from gridlens.sources.store import ARCHIVES, GridStore
 from gridlens.sources.topics import read_topic_dump
 from gridlens.streaming import jobs
 
@@ -191,3 +192,33 @@ def test_news_stream_appends_each_message_once(spark, small_dir, scratch):
     got = sorted(map(tuple, stored.select(*cols).collect()), key=repr)
     want = sorted(map(tuple, decode.decode_news(inp.news_messages).select(*cols).collect()), key=repr)
     assert got == want
+
+
+def test_new_checkpoint_adds_rows_and_streams_share_a_store(spark, small_dir, scratch):
+    inp = GridInputs(spark, small_dir)
+    settings = lambda run, topic: jobs.StreamSettings(
+        source={"format": "parquet", "path": inp.path(topic)}, store=f"{scratch}/store",
+        checkpoint=f"{scratch}/{run}", trigger={"availableNow": True}, name=run)
+    for run in ("first", "second"):
+        jobs._run_once(jobs.start_weather_stream(spark, settings(run, "weather_messages")))
+    stored = tables.read_table(spark, f"{scratch}/store/weather_data").count()
+    assert stored == 2 * decode.decode_weather(inp.weather_messages).count()
+
+    jobs._run_once(jobs.start_district_stream(spark, settings("a", "meter_messages"), inp.expected_districts))
+    jobs._run_once(jobs.start_quality_stream(spark, settings("b", "meter_messages"), inp.expected_meters, inp.expected_districts))
+    report = tables.read_table(spark, f"{scratch}/store/data_quality_reports")
+    assert report.agg(F.sum("total_records")).first()[0] == inp.flagged.filter("cycle_id is not null").count()
+
+
+def test_archive_stream_starts_without_concentrators(spark, small_dir, scratch):
+    inp = GridInputs(spark, small_dir)
+    messages = inp.meter_messages.unionByName(inp.rollup_messages)
+    run = lambda: jobs._run_once(jobs.start_archive_stream(spark, jobs.StreamSettings(
+        source={"format": "parquet", "path": f"{scratch}/topic"}, store=f"{scratch}/store", checkpoint=f"{scratch}/c",
+        trigger={"availableNow": True}, name="live"), inp.cycle_ledger, 18, purge=False))
+    for topic in ("grid.meters", "grid.distributors", "grid.concentrators"):
+        messages.filter(F.col("topic") == topic).write.mode("append").parquet(f"{scratch}/topic")
+        run()
+    store = GridStore(spark, f"{scratch}/store")
+    assert sum(store.archive(a).count() for a in ARCHIVES) == inp.routed.count()
+    assert store.ledger().filter("status = 'completed'").count() > inp.cycle_ledger.filter("status = 'completed'").count()

@@ -9,6 +9,7 @@ from gridlens.operators import cycles
 from gridlens.plans import archive
 from gridlens.plans.inputs import GridInputs
 from gridlens.schemas import CYCLE_LEDGER, DISTRICT_KEY
+from gridlens.sources.archive import route_grid_topics
 from gridlens.sources import tables
 from gridlens.sources.archive import split_archives
 
@@ -109,7 +110,7 @@ def test_late_readings_follow_completion_time(spark, small_dir):
     from gridlens.sources import decode
     inp = GridInputs(spark, small_dir)
     got = {r.cycle_id: r for r in archive.late_readings_after_completion(spark, small_dir).collect()}
-    routed = archive.route_grid_topics_with_time(inp)
+    routed = route_grid_topics(inp.meter_messages.unionByName(inp.rollup_messages), extra=("kafka_timestamp",))
     conc = cycles.concentrator_rows(routed)
     expected = cycles.expected_concentrator_count(conc)
     # Completion time by a running distinct count in broker order, in plain Python.
