@@ -56,29 +56,34 @@ class _Slicing:
             self.bounds.append(max(self.bounds[-1] + 1, self.bounds[-1] * max(150, 10_000 // percent + 1) // 100))
         self.differences = [(100 - percent) * 2 * (b - 1) // (100 + percent) for b in self.bounds[1:]]
 
-    def tokens(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A set's matrix tokens, and with each how many of its kind a similar set must share."""
+    def tokens(self, found: np.ndarray) -> tuple[np.ndarray, int]:
+        """A set's matrix tokens, and how many of them any similar set must share."""
         size = len(found)
         if not size:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int32)
+            return np.zeros(0, np.uint64), 1
         own = int(np.searchsorted(self.bounds, size, "right")) - 1
+        largest = size * 100 // self.percent
         # A similar but larger set may lie in the next class; then both have that class's tokens.
-        classes = [own, own + 1] if size * 100 // self.percent >= self.bounds[own + 1] else [own]
+        classes = [own, own + 1] if largest >= self.bounds[own + 1] else [own]
         mixed, tokens, needs = words.mix(found + np.uint64(1)), [], []
         for c in classes:
-            d = self.differences[c]
-            m = d + 2 + d // 8
+            spare = 2 + self.differences[c] // 8
+            m = self.differences[c] + spare
             place = ((found >> np.uint64(32)) * np.uint64(m)) >> np.uint64(32)
             starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-            slices = words.mix(np.add.reduceat(mixed, starts) + np.uint64(c))
+            # At most d slices differ, so among the first d + spare of both sets, that many spare ones are equal.
+            d = (100 - self.percent) * (size + min(largest, self.bounds[c + 1] - 1)) // (100 + self.percent)
+            end = starts[d + spare] if len(starts) > d + spare else size
+            starts = starts[:d + spare]
+            slices = words.mix(np.add.reduceat(mixed[:end], starts) + np.uint64(c))
             if len(starts) <= d:
                 # All shingles lie in few slices, and each of those might differ. Sets for
                 # which that is so share one of their first shingles.
                 first = size - -(-size * self.percent // 100) + 1
                 slices = np.append(slices, words.mix(found[:first] ^ np.uint64(c + 1)))
             tokens.append(slices)
-            needs.append(np.full(len(slices), max(1, len(starts) - d), np.int32))
-        return np.concatenate(tokens), np.concatenate(needs)
+            needs.append(max(1, len(starts) - d))
+        return np.concatenate(tokens), min(needs)
 
 
 def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -96,14 +101,14 @@ def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*piece.columns[:3], pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, whole.T.copy()),
                      pa.ListArray.from_arrays(at, pa.array(np.concatenate(tokens).view(np.int64))),
-                     pa.ListArray.from_arrays(at, pa.array(np.concatenate(needs)))],
-                    ["doc_id", "digest", "row", "n_shingles", "set_a", "set_b", "home", "tokens", "needs"])
+                     pa.array(needs, pa.int32())],
+                    ["doc_id", "digest", "row", "n_shingles", "set_a", "set_b", "home", "tokens", "need"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return _texts(docs).withColumn("row", F.monotonically_increasing_id()).select(
         "doc_id", "digest", "row", "text").mapInArrow(
         describe, f"doc_id {key}, digest long, row long, n_shingles long, set_a long, set_b long, home long, "
-                  "tokens array<long>, needs array<int>")
+                  "tokens array<long>, need int")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -172,14 +177,14 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     parts = distinct.groupBy("home").agg(F.ceil(F.greatest(
         F.count("*") / GROUP_DOCS, F.sum("n_shingles") / GROUP_SHINGLES)).alias("parts"))
     grouped = stored(distinct.join(parts, "home").select(
-        "row", "doc_id", "digest", "copies", "n_shingles",
+        "row", "doc_id", "digest", "copies", "n_shingles", "need",
         F.xxhash64("home", F.pmod(F.xxhash64("row"), "parts")).alias("group")), "groups")
 
-    # The matrix: tokens by group, without those that only one set has.
-    tokens = distinct.select("row", F.explode(F.arrays_zip("tokens", "needs")).alias("t")).select(
-        "row", F.col("t.tokens").alias("token"), F.col("t.needs").alias("need"))
+    # The matrix: tokens by group, without those that occur once. Equal sets are told apart
+    # from their first one only after that, since few tokens are left then.
+    tokens = described.select("row", F.explode("tokens").alias("token"))
     common = tokens.groupBy("token").count().filter("count > 1").select("token")
-    tokens = stored(tokens.join(common, "token").join(grouped.select("row", "group"), "row"), "tokens")
+    tokens = stored(tokens.join(common, "token").join(grouped.select("row", "group", "need"), "row"), "tokens")
     matrix = tokens.groupBy("token", "group").agg(F.count("*").alias("members"))
 
     # Each pair of groups is looked at from one side, and a group's own tokens count if another member has them.
