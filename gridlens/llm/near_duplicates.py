@@ -1,7 +1,7 @@
 """Near duplicates by the Jaccard similarity of word shingles, without missing any.
 
-Documents are partitioned into groups of similar ones (by their smallest
-shingle hash). A token-group matrix stores which tokens occur in each group,
+Documents are partitioned into groups of similar ones (by their most frequent
+token). A token-group matrix stores which tokens occur in each group,
 and the number of a document's tokens found in a group bounds how similar any
 member can be; only groups whose bound suffices are opened and compared
 exactly.
@@ -87,7 +87,7 @@ class _Slicing:
 
 
 def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: set size, two hashes of the set, the smallest shingle, and matrix tokens."""
+    """Per document: set size, two hashes of the set, and matrix tokens with how many must be shared."""
     slicing = _Slicing(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,18 +96,18 @@ def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 sets = _sets(piece.column("text"), n)
                 tokens, needs = zip(*map(slicing.tokens, sets))
                 at = pa.array(np.cumsum([0, *map(len, tokens)]).astype(np.int32))
-                whole = np.array([[s.sum(dtype=np.uint64), words.mix(s ^ np.uint64(99)).sum(dtype=np.uint64),
-                                   s[0] if len(s) else 0] for s in sets], np.uint64).view(np.int64)
+                whole = np.array([[s.sum(dtype=np.uint64), words.mix(s ^ np.uint64(99)).sum(dtype=np.uint64)]
+                                  for s in sets], np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [*piece.columns[:3], pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, whole.T.copy()),
                      pa.ListArray.from_arrays(at, pa.array(np.concatenate(tokens).view(np.int64))),
                      pa.array(needs, pa.int32())],
-                    ["doc_id", "digest", "row", "n_shingles", "set_a", "set_b", "home", "tokens", "need"])
+                    ["doc_id", "digest", "row", "n_shingles", "set_a", "set_b", "tokens", "need"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return _texts(docs).withColumn("row", F.monotonically_increasing_id()).select(
         "doc_id", "digest", "row", "text").mapInArrow(
-        describe, f"doc_id {key}, digest long, row long, n_shingles long, set_a long, set_b long, home long, "
+        describe, f"doc_id {key}, digest long, row long, n_shingles long, set_a long, set_b long, "
                   "tokens array<long>, need int")
 
 
@@ -172,19 +172,24 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     sets = stored(described.filter("n_shingles > 0").groupBy(*same).agg(
         F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "distinct-sets")
 
-    # Groups: sets with the same smallest shingle, in as many parts as their bounds ask for.
-    distinct = described.join(sets.select("row", "copies"), "row")
+    # Tokens that occur once lead nowhere. Equal sets are told apart from their first one
+    # only after that, since few tokens are left then.
+    tokens = described.select("row", F.explode("tokens").alias("token"))
+    common = tokens.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1")
+    tokens = stored(tokens.join(common, "token").join(sets.select("row"), "row"), "common-tokens")
+
+    # Groups: sets whose most frequent token is the same, in as many parts as their bounds ask for.
+    # Similar sets mostly agree on it, so even thousands of near copies fill few groups.
+    homes = tokens.groupBy("row").agg(F.max(F.struct("n", "token")).alias("home"))
+    distinct = described.drop("tokens").join(sets.select("row", "copies"), "row").join(homes, "row")
     parts = distinct.groupBy("home").agg(F.ceil(F.greatest(
         F.count("*") / GROUP_DOCS, F.sum("n_shingles") / GROUP_SHINGLES)).alias("parts"))
     grouped = stored(distinct.join(parts, "home").select(
         "row", "doc_id", "digest", "copies", "n_shingles", "need",
         F.xxhash64("home", F.pmod(F.xxhash64("row"), "parts")).alias("group")), "groups")
 
-    # The matrix: tokens by group, without those that occur once. Equal sets are told apart
-    # from their first one only after that, since few tokens are left then.
-    tokens = described.select("row", F.explode("tokens").alias("token"))
-    common = tokens.groupBy("token").count().filter("count > 1").select("token")
-    tokens = stored(tokens.join(common, "token").join(grouped.select("row", "group", "need"), "row"), "tokens")
+    # The matrix: which tokens occur in each group.
+    tokens = stored(tokens.select("row", "token").join(grouped.select("row", "group", "need"), "row"), "tokens")
     matrix = tokens.groupBy("token", "group").agg(F.count("*").alias("members"))
 
     # Each pair of groups is looked at from one side, and a group's own tokens count if another member has them.
