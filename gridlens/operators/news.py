@@ -177,16 +177,18 @@ METRIC_SCHEMA = ("model_name string, task string, accuracy double, f1_score doub
 def fit_tfidf_classifier(train: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> PipelineModel:
     """TF-IDF over a training-side vocabulary plus multinomial logistic
     regression with L2 penalty C = 1 (regParam = 1 / training rows)."""
-    docs = with_terms(train)
+    # Replayed copies of an item count once in the vocabulary and the document frequencies.
+    once = train.dropDuplicates(list(DOC_KEY))
+    docs = with_terms(once)
     counts = docs.select(*DOC_KEY, F.explode("terms").alias("term")).groupBy(*DOC_KEY, "term").count()
     counts = counts.withColumnRenamed("count", "tf")
     vocab_rows = vocabulary(counts, cfg.vocabulary_size).select("term").collect()
     vocab = [r["term"] for r in vocab_rows]
-    n = train.count()
+    n, n_docs = train.count(), once.count()
     dfs = dict(counts.join(F.broadcast(vocabulary(counts, cfg.vocabulary_size).select("term")),
                            "term", "left_semi")
                .groupBy("term").count().collect())
-    idf = [math.log((1.0 + n) / (1.0 + dfs.get(t, 0))) + 1.0 for t in vocab]
+    idf = [math.log((1.0 + n_docs) / (1.0 + dfs.get(t, 0))) + 1.0 for t in vocab]
     cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="terms", outputCol="_tf")
     scale = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="_tfidf")
     norm = Normalizer(p=2.0, inputCol="_tfidf", outputCol="features")
