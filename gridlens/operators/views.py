@@ -1,8 +1,8 @@
 """Queries behind the operations dashboard.
 
 They read the district table, its alerts and progress, and the model run
-history. Positions (1, 2, ...) are only numbered over bounded sets: a top-n
-selection, one cycle's rows, the list of cycles, or the run history.
+history. Only top-n selections are numbered (1, 2, ...) in one task; lists
+that grow with the data are numbered partition by partition.
 """
 
 from __future__ import annotations
@@ -165,10 +165,10 @@ def cycle_list(districts: DataFrame) -> DataFrame:
 
 def district_ranking(slice_: DataFrame) -> DataFrame:
     """A cycle's district rows by load, largest first (NaN counts as largest)."""
-    ranked = number_rows(slice_, [F.col("total_energy_consumption").desc(),
-                                  F.col("district").asc_nulls_first(),
-                                  F.col("city").asc_nulls_first(),
-                                  F.col("concentrator_id").asc_nulls_first()])
+    ranked = number_rows_distributed(slice_, [F.col("total_energy_consumption").desc(),
+                                              F.col("district").asc_nulls_first(),
+                                              F.col("city").asc_nulls_first(),
+                                              F.col("concentrator_id").asc_nulls_first()])
     return ranked.select("position", "district", "city", "concentrator_id", "zone_type",
                          "total_energy_consumption", "avg_voltage", "avg_current",
                          "total_meters", "overload_count", "voltage_drop_count",

@@ -13,7 +13,6 @@ from gridlens.functions.time import parse_event_time, parse_iso_time
 from gridlens.schemas import (CONCENTRATOR_TOTAL, DISTRIBUTOR_TOTAL, METER_READING,
                               NEWS_ITEM, WEATHER_OBSERVATION)
 
-CORRUPT = "_corrupt_record"
 _PARSE_OPTIONS = {"mode": "PERMISSIVE"}
 
 
@@ -37,18 +36,27 @@ def _string_number_guard(value: Column, field: str, parsed: Column) -> Column:
     return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(parsed)
 
 
+def _is_flat(payload: Column) -> Column:
+    """True when one pair of braces encloses the payload and no other brace occurs."""
+    return (payload.startswith("{") & (F.locate("{", payload, 2) == 0)
+            & (F.locate("}", payload) == F.length(payload)))
+
+
 def text_field(value: Column, field: str, parsed: Column) -> Column:
     """Null a text field that the parser filled from a non-string token.
 
     The parser hands a number, boolean, object or array over as its JSON
-    text. A value counts as text when its key is followed by a quote: the
-    two usual spellings are found by a plain byte search, and only other
-    spellings go on to a pattern test.
+    text. In a payload without nested objects, a value is text when its key
+    is followed by a quote: the two usual spellings are found by a plain byte
+    search, and only other spellings go on to a pattern test. In any other
+    payload the type of the top-level token decides.
     """
     payload = _payload(value)
     usual = payload.contains(f'"{field}": "') | payload.contains(f'"{field}":"')
     quoted = usual | payload.rlike(r'"' + field + r'"\s*:\s*"')
-    return F.when(parsed.isNotNull() & ~quoted, F.lit(None).cast("string")).otherwise(parsed)
+    token = F.schema_of_variant(F.from_json(payload, f"{field} variant", _PARSE_OPTIONS)[field])
+    is_text = F.when(_is_flat(payload), quoted).otherwise(F.coalesce(token == "STRING", F.lit(False)))
+    return F.when(parsed.isNotNull() & ~is_text, F.lit(None).cast("string")).otherwise(parsed)
 
 
 def typed_fields(value: Column, schema: T.StructType, parsed: Column | None = None) -> list[Column]:
@@ -71,23 +79,31 @@ def typed_fields(value: Column, schema: T.StructType, parsed: Column | None = No
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the payload parses as one JSON object."""
-    probe = F.from_json(_payload(value),
-                        T.StructType([T.StructField(CORRUPT, T.StringType())]),
-                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return F.coalesce(probe.isNotNull() & probe[CORRUPT].isNull(), F.lit(False))
+    """True when the whole payload is one JSON object.
+
+    The parser stops at the end of the first value. Read as the only element
+    of an array, text after the object is an error or a second element.
+    """
+    payload = _payload(value)
+    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<struct<_:string>>", _PARSE_OPTIONS)
+    return F.coalesce((F.size(elements) == 1) & F.get(elements, F.lit(0)).isNotNull()
+                      & payload.rlike(r"\}\s*$"), F.lit(False))
 
 
 def _parsed(messages: DataFrame, schema: T.StructType, keep: list[str],
             keep_row=None) -> DataFrame:
     """Parses each payload once, then spreads the typed fields into columns.
 
+    Only payloads with nested objects or trailing text are read again, to
+    find out what their top level holds.
+
     The typed row is emitted through ``inline`` (zero or one row per
     message, ``keep_row`` deciding). Filters on decoded columns therefore
     stay above the parse and are never pushed below a repartition into the
     scan, which would parse every payload a second time.
     """
-    staged = messages.select(*keep, "value", parse_json(F.col("value"), schema).alias("_j"))
+    whole = F.when(_is_flat(_payload(F.col("value"))), F.lit(True)).otherwise(is_json_object(F.col("value")))
+    staged = messages.select(*keep, "value", F.when(whole, parse_json(F.col("value"), schema)).alias("_j"))
     fields = [*[F.col(k) for k in keep], *typed_fields(F.col("value"), schema, F.col("_j"))]
     staged = staged.select(F.struct(*fields).alias("_r"))
     rows = F.array(F.col("_r"))

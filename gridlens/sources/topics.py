@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from gridlens.schemas import TOPIC_MESSAGE
 
 BROKER_COLUMNS = [f.name for f in TOPIC_MESSAGE.fields]
+PARSE_PARTITIONS = "spark.gridlens.parsePartitions"
 
 
 def _from_kafka(df: DataFrame) -> DataFrame:
@@ -33,18 +34,15 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spreads messages over the cluster before payloads are parsed.
+    """Deals messages over more tasks before payloads are parsed, if the session asks for it.
 
-    JSON parsing is the costly step of every job. A large dump written as a
-    few big row groups scans in fewer tasks than there are cores; such a
-    scan is dealt round-robin to the default parallelism. Scans that already
-    have enough splits (the normal case on large data) are left alone, so no
-    shuffle is added there.
+    JSON parsing is the costly step of every job, and a dump written as a few
+    big row groups scans in few tasks. Setting ``spark.gridlens.parsePartitions``
+    deals the messages round-robin to that many partitions, at the price of a
+    shuffle. It is unset by default: each scan task parses what it reads.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = int(df.sparkSession.conf.get(PARSE_PARTITIONS, "0"))
+    return df.repartition(partitions) if partitions > 0 else df
 
 
 def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:

@@ -3,12 +3,13 @@
 import math
 from collections import Counter
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_CONFIG
 from gridlens.operators import forecast, news
-from gridlens.operators.splits import holdout_split
+from gridlens.operators.splits import holdout_split, seeded_hash
 from gridlens.plans.inputs import GridInputs
 from gridlens.sources import decode
 
@@ -62,7 +63,25 @@ def test_holdout_split_is_exact_and_disjoint(spark):
     for c in "012":
         n = by[(c, True)] + by[(c, False)]
         assert by[(c, True)] == round(0.25 * n)
-    assert holdout_split(df, ["id"], 0.25, 42).collect() == split
+    assert sorted(holdout_split(df, ["id"], 0.25, 42).collect()) == sorted(split)
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 1 << 16])
+def test_holdout_split_takes_the_smallest_hashes_at_any_bucket_size(spark, buckets):
+    # 90 keys, every third of them delivered twice, and strata of 1, 2 and many rows, one without a name.
+    keys = [(i, None if i > 60 else "big" if i > 3 else "two" if i > 1 else "one") for i in range(1, 91)]
+    rows = keys + [k for k in keys if k[0] % 3 == 0 and k[0] > 3]
+    df = spark.createDataFrame(rows, "id long, c string")
+    hashes = {r.id: r.h for r in df.select("id", seeded_hash(["id"], 7).alias("h")).collect()}
+    for stratum in (None, "c"):
+        split = holdout_split(df, ["id"], 0.3, 7, stratum, buckets=buckets).collect()
+        assert sorted((r.id, str(r.c)) for r in split) == sorted((i, str(c)) for i, c in rows)
+        for name in {c for _, c in rows} if stratum else {0}:
+            part = [r for r in split if not stratum or r.c == name]
+            n = len(part)
+            k = 0 if n < 2 else min(max(1, round(0.3 * n) if stratum else math.ceil(0.3 * n)), n - 1)
+            ordered = sorted(hashes[r.id] for r in part)
+            assert all(r.is_test == (k > 0 and hashes[r.id] <= ordered[k - 1]) for r in part)
 
 
 def test_linear_signal_is_recovered_and_chosen(spark):

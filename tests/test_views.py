@@ -1,10 +1,13 @@
 """Dashboard queries on small made-up district rows."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from gridlens.operators import views
+from gridlens.plans import dashboard
+from gridlens.plans.inputs import GridInputs
 
 
 def test_distributed_numbering_is_a_total_order(spark):
@@ -85,3 +88,17 @@ def test_coerce_defaults_stamp_and_distinct_values(spark):
     assert stamped.source == "analytics_job" and stamped.processed_at == dt.datetime(2030, 1, 1)
     d = district_rows(spark)
     assert [r.cycle_id for r in views.distinct_values(d, "cycle_id").collect()] == [1, 2]
+
+
+def test_views_of_a_stored_district_table_read_one_cycle(spark, small_dir, scratch):
+    rolled = GridInputs(spark, small_dir).districts
+    table = f"{scratch}/district_consumption"
+    rolled.write.partitionBy("cycle_id").parquet(table)
+    cycle, name = rolled.filter("district is not null").select("cycle_id", "district").orderBy("cycle_id").first()
+    stored = dashboard.cycle_slice(spark, small_dir, cycle, [name], table)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"PartitionFilters: \[[^\]]*cycle_id#\d+ = {cycle}\)", plan)
+    expected = rolled.filter((F.col("cycle_id") == cycle) & (F.col("district") == name)).count()
+    assert stored.count() == expected > 0
+    ranked = dashboard.district_ranking(spark, small_dir, cycle, table=table).collect()
+    assert sorted(r.position for r in ranked) == list(range(1, rolled.filter(F.col("cycle_id") == cycle).count() + 1))
