@@ -80,10 +80,14 @@ def words(data: np.ndarray, at: np.ndarray, fold: bool = True) -> tuple[np.ndarr
     return mix((sums[ends] - sums[starts]) * inverse[starts]), starts, ends, np.searchsorted(starts, at)
 
 
-def shingles(word_hashes: np.ndarray, n: int) -> np.ndarray:
-    """Hashes of each ``n`` successive words, by the position of the first."""
+def shingles(word_hashes: np.ndarray, n: int, step: int = 1) -> np.ndarray:
+    """Hashes of each ``n`` successive words, by the position of the first.
+
+    With a ``step``, only every so many of the ``n`` are used: enough where the
+    hashes given are themselves of ``step`` words.
+    """
     count = max(0, len(word_hashes) - n + 1)
     total = np.zeros(count, np.uint64)
-    for k in range(n):
+    for k in range(0, n, step):
         total = total * np.uint64(0xC2B2AE3D27D4EB4F) + word_hashes[k:k + count]
     return mix(total)
