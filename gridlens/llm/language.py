@@ -105,7 +105,7 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
 
 
 def fit_languages(docs: DataFrame, centroids: int = 4, sample_per_language: int = 1500,
-                  slack: float = 0.25, most_languages: int = 1000) -> LanguageModel:
+                  slack: float = 0.25) -> LanguageModel:
     """Learns from the documents with a ``lang`` and a text with letters.
 
     Feature weights come from all of them. The clusters of each language are
@@ -113,11 +113,12 @@ def fit_languages(docs: DataFrame, centroids: int = 4, sample_per_language: int
     doc_id; languages are fitted in parallel. A text is accepted down to ``slack``
     times the lowest cosine that a training text of its length or more has with
     its centroid; texts shorter than any of those are always accepted.
-    Of more than ``most_languages``, the most frequent ones are learned.
+    Every ``lang`` is learned, however rare.
     """
     docs = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
-    # Bounded, so that drawing the sample needs no shuffle of texts by language.
-    counts = F.broadcast(docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages))
+    # Broadcast, so that drawing the sample needs no shuffle of texts by language. Counts
+    # are far smaller than the centroids, which every task gets as well.
+    counts = F.broadcast(docs.groupBy("lang").count())
     draw = (F.xxhash64("doc_id", F.xxhash64("text")) / 2.0**64 + 0.5) * F.col("count") < sample_per_language
     sample = _padded(docs.join(counts, "lang").filter(draw).select("lang", "text"))
     weights = _weights(_padded(docs))

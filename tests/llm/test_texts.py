@@ -30,6 +30,11 @@ def test_languages_are_told_apart_and_others_rejected(spark, data_root):
     assert language.identify_language(docs(spark, ["text"]), nothing).first().lang_pred == "und"
 
 
+def test_every_language_is_learned(spark):
+    rows = spark.range(1001).selectExpr("id as doc_id", "concat('l', id) as lang", "'some letters' as text")
+    assert len(set(language.fit_languages(rows).languages)) == 1001
+
+
 def test_quality_model_learns_an_interaction():
     rng = np.random.default_rng(0)
     measures = rng.random((4000, len(quality.MEASURES)))
