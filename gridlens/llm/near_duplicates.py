@@ -162,15 +162,16 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
     Returns one row per input row: ``doc_id``, ``digest`` (a hash of the
     text), ``n_shingles``, ``component_id`` (smallest doc_id reachable by
-    links) and ``n_links`` (directly linked documents). Repeated rows are
-    documents of their own. Equal sets are compared with others once, and a
+    links), ``n_links`` (directly linked documents) and ``kept``, which exactly
+    one row of a group has. Repeated rows are documents of their own. Equal sets are compared with others once, and a
     group is compared in parts of bounded size. An empty table gives no rows;
     other columns are ignored.
     """
     described = stored(_described(docs, shingle_words, percent), "shingle-sets")
     same = ["set_a", "set_b", "n_shingles"]
     sets = stored(described.filter("n_shingles > 0").groupBy(*same).agg(
-        F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "distinct-sets")
+        F.min("row").alias("row"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"),
+        F.count("*").alias("copies")), "distinct-sets")
 
     # Tokens that occur once lead nowhere. Equal sets are told apart from their first one
     # only after that, since few tokens are left then.
@@ -221,24 +222,31 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     linked = connected_components(compared.select("row", "root"))
     links = compared.groupBy(F.col("row").alias("node")).agg(F.sum("links").alias("links"))
     labelled = sets.join(linked, F.col("row") == F.col("node"), "left").select(
-        *same, "row", "first_id", "copies", F.coalesce("component", "row").alias("component"))
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+        *same, "row", "first", "copies", F.coalesce("component", "row").alias("component"))
+    smallest = labelled.groupBy("component").agg(F.min("first").alias("keep"))
     labelled = labelled.join(smallest, "component").join(links, F.col("row") == F.col("node"), "left").select(
-        *same, "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return described.select("doc_id", "digest", *same).join(labelled, same, "left").select(
-        "doc_id", "digest", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        *same, "keep", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return described.select("doc_id", "digest", "row", *same).join(labelled, same, "left").select(
+        "doc_id", "digest", "n_shingles", F.coalesce("keep.doc_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce(F.col("row") == F.col("keep.row"), F.lit(True)).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents with one of each group of similar ones, with all their columns.
 
-    The one with the smallest doc_id stays. Documents without a doc_id stay if
-    they are linked with none that has one.
+    The one with the smallest doc_id stays; of several rows with that doc_id,
+    one. Documents without a doc_id stay only if their whole group has none, and
+    then one of them does.
     """
     found = similar_documents(docs, shingle_words, percent)
-    dropped = found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("id"), F.col("digest").alias("text_digest")).distinct()
+    dropped = stored(found.groupBy(F.col("doc_id").alias("id"), F.col("digest").alias("text_digest")).agg(
+        F.max("kept").alias("one_stays"), F.min("kept").alias("all_stay")).filter("not all_stay"), "near-copies")
     packed = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("own"))
-    return packed.join(dropped, F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("own") == F.col("text_digest")),
-                       "left_anti").select("doc.*")
+    same = F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("own") == F.col("text_digest"))
+    kept = packed.join(dropped, same, "left_anti")
+    repeated = dropped.filter("one_stays")
+    if not repeated.isEmpty():
+        several = packed.join(repeated, same, "left_semi").withColumn("id", F.col("doc.doc_id"))
+        kept = kept.unionByName(several.dropDuplicates(["id", "own"]).drop("id"))
+    return kept.select("doc.*")
