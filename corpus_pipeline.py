@@ -42,12 +42,13 @@ def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, folder: str)
 
 def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats documents of rarer sources and puts all in training order."""
-    return mixed_documents(docs, repetition=REPETITION)
+    return mixed_documents(docs, repetition=REPETITION, with_place=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Turns texts into token ids, in the same order."""
-    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Turns texts into token ids; sorted by ``place``, they are in training order."""
+    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"),
+                        ["doc_id", "place"])
 
 
 STAGES = [

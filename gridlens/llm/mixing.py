@@ -119,11 +119,16 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, repetition: float
 
 
 def mixed_documents(docs: DataFrame, entropy: float | None = None, repetition: float | None = None,
-                    budget: int | None = None, seed: int = 0) -> DataFrame:
+                    budget: int | None = None, seed: int = 0, with_place: bool = False) -> DataFrame:
     """The documents in training order, with all their columns, one row per use.
 
     Takes what ``mix_sources`` takes. Rows are dealt to partitions by ranges of
-    their place, so files written from the result are in order.
+    their place, so files written from the result are in order. Spark may read
+    files in another one; ``with_place`` adds the column ``place`` (instead of
+    any that the documents have), by which the order can be restored.
     """
+    if with_place:
+        docs = docs.drop("place")
     planned = _planned(docs, entropy, repetition, budget, seed)
-    return planned.repartitionByRange("place").sortWithinPartitions("place").select("doc.*")
+    return planned.repartitionByRange("place").sortWithinPartitions("place").select(
+        "doc.*", *["place"] * with_place)

@@ -10,7 +10,7 @@ paths of its words, and each task computes a word once.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import ahocorasick
@@ -113,10 +113,10 @@ class PieceEncoder(dict):
         return text[1:] if self.prefix and text[:1] == " " else text
 
 
-def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Token ids of every whole text.
 
-    Returns ``doc_id, n_tokens, ids, exact``. ``exact`` says whether the ids
+    Returns the columns ``keep`` and ``n_tokens, ids, exact``. ``exact`` says whether the ids
     decode to the very text: they do unless it holds the space mark U+2581
     itself (it returns as a space), or characters unknown to a vocabulary
     without byte pieces. A null text counts as empty and has no tokens. Other
@@ -134,18 +134,18 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                texts = part.column("text").to_pylist()
+                texts = part.column(len(keep)).to_pylist()
                 ids = encoder.encode(texts)
                 at = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(at).astype(np.int64)),
+                    [*part.columns[:len(keep)], pa.array(np.diff(at).astype(np.int64)),
                      pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(ids))),
                      pa.array([encoder.decode(i) == t for i, t in zip(ids, texts)], pa.bool_())],
-                    ["doc_id", "n_tokens", "ids", "exact"])
+                    [*keep, "n_tokens", "ids", "exact"])
 
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        encode, f"doc_id {key}, n_tokens long, ids array<int>, exact boolean")
+    kept = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    return docs.select(*keep, F.coalesce("text", F.lit(""))).mapInArrow(
+        encode, f"{kept}n_tokens long, ids array<int>, exact boolean")
 
 
 def decode_tokens(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+import corpus_pipeline
 from gridlens.llm import fingerprints, language, mixing, personal_data, pieces, quality, url_filters
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -89,6 +90,14 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mix_sources(table.limit(0), repetition=2.0).count() == 0
 
 
+def test_training_order_survives_encoding(spark):
+    table = spark.range(400).selectExpr("id as doc_id", "repeat('w ', 5 + id % 7) as text", "concat('s', id % 3) as source")
+    encoded = corpus_pipeline.encode(spark, corpus_pipeline.balance_sources(spark, table, ""), "")
+    expected = mixing.mix_sources(table, repetition=corpus_pipeline.REPETITION)
+    order = lambda used: [tuple(r) for r in used.select("place", "doc_id").orderBy("place", "doc_id").collect()]
+    assert order(encoded) == order(expected)
+
+
 def test_fingerprints_estimate_likeness_and_containment(spark):
     rng = random.Random(2)
     page = " ".join(f"w{rng.randrange(9999)}" for _ in range(3000))
