@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from gridlens.llm import exact_dedup, language, mixing, near_duplicates, passages, personal_data, pieces, quality, url_filters
+from gridlens.llm import (decontamination, exact_dedup, fill_middle, language, mixing, near_duplicates, passages,
+                          personal_data, phrases, pieces, quality, url_filters)
 from gridlens.llm.tables import read, stored
 
 # Which hosts and sections a crawl keeps: (host, path, verdict).
@@ -88,3 +89,24 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents have in common with earlier ones."""
     return passages.repeated_passages(read(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two to five words that stand out most in each language."""
+    return phrases.collocations(read(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents contain passages of ten words or more from benchmark items."""
+    found = decontamination.benchmark_matches(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document was rearranged for learning to fill in its middle, with digests of the result and of the text restored from it."""
+    made = fill_middle.fill_in_middle(read(spark, folder, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

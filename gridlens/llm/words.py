@@ -62,12 +62,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def words(data: np.ndarray, at: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, at: np.ndarray, fold: bool = True,
+          outside: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words, their first and end bytes, and each text's first word.
 
-    Words are runs of anything but white space; ``fold`` lower-cases A-Z.
+    Words are runs of bytes for which ``outside`` is not set, by default of
+    anything but white space; ``fold`` lower-cases A-Z.
     """
-    inside = ~_SPACE[data]
+    inside = ~outside[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
