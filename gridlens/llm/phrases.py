@@ -5,8 +5,8 @@ longest phrase wanted. They are partitioned vertically: prefixes are counted
 first and packed into groups that fit into memory, and each group builds its
 own suffix subtree, whose leaf totals give the count of every phrase in it.
 
-Two words that occur together less often than wanted begin no phrase, so
-suffixes end before them. The sets of frequent words and word pairs reach the
+A prefix that occurs less often than wanted begins no phrase, so it is not
+extended, and suffixes end before it. The sets of frequent prefixes reach the
 tasks as bit tables of a fixed size: false hits there cost traffic, never
 correctness.
 """
@@ -27,8 +27,8 @@ from gridlens.llm.tables import stored
 GROUP_SUFFIXES = 1 << 20
 # Texts are read in portions of about this many bytes.
 PORTION_BYTES = 1 << 23
-# Bits of a table of frequent words or pairs: 16 MB.
-_TABLE_BITS = 27
+# Bits of a table of frequent prefixes: 8 MB.
+_TABLE_BITS = 26
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -60,9 +60,22 @@ def _words(portion: pa.RecordBatch) -> _Words:
     return _Words(data, keys, starts, ends, text, followed)
 
 
-def _pair(keys: np.ndarray) -> np.ndarray:
-    """A hash of each word and the next; the last has none and gives some value."""
-    return words.mix(keys * np.uint64(0xC2B2AE3D27D4EB4F) + np.roll(keys, -1))
+def _joined(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hash of a prefix with one more word."""
+    return words.mix(prefix * np.uint64(0xC2B2AE3D27D4EB4F) + word)
+
+
+def _prefixes(found: _Words, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the prefixes that are one word longer than those in the last of the ``tables``, and where one begins.
+
+    It does where all its parts of one word, of two words and so on are in their table.
+    """
+    prefix, begins = found.keys, np.ones(len(found.keys), bool)
+    for n, table in enumerate(tables, 1):
+        begins[begins] = _in_table(table, prefix[begins])
+        begins &= np.roll(begins, -1) & found.followed
+        prefix = _joined(prefix, np.roll(found.keys, -n))
+    return prefix, begins
 
 
 def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,14 +91,21 @@ def _in_table(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
 
 
-def _bit_table(values: DataFrame, column: str) -> np.ndarray:
-    """The set of hashes in a column as a bit table of fixed size."""
-    bit = F.shiftrightunsigned(column, 64 - _TABLE_BITS) + 1
-    rows = (values.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow())
+def _bit_table(prefixes: DataFrame) -> np.ndarray:
+    """A set of prefixes, given by the keys of their words, as a bit table of fixed size."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, *others = (c.to_numpy(zero_copy_only=False).view(np.uint64) for c in batch.columns)
+            for word in others:
+                first = _joined(first, word)
+            yield pa.RecordBatch.from_arrays([pa.array((first >> np.uint64(64 - _TABLE_BITS)).astype(np.int64) + 1)], ["bit"])
+
+    bits = prefixes.mapInArrow(join, "bit long")
+    rows = (bits.groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toArrow())
     table = np.zeros(1 << (_TABLE_BITS - 3), np.uint8)
-    for bucket, bits in zip(rows["bucket"].to_pylist(), rows["bits"].to_pylist()):
-        table[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    for bucket, found in zip(rows["bucket"].to_pylist(), rows["bits"].to_pylist()):
+        table[(bucket - 1) * len(found):bucket * len(found)] = np.frombuffer(found, np.uint8)
     return table
 
 
@@ -106,55 +126,61 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
 
 
-def _count_pairs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """How often frequent words follow each other: ``pair, n``."""
+def _count_prefixes(texts: DataFrame, tables: list[np.ndarray]) -> DataFrame:
+    """How often the prefixes occur that are one word longer than those in the last table: ``w1, w2, ..., n``."""
+    columns = [f"w{k + 1}" for k in range(len(tables) + 1)]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in words.pieces(batch, most_bytes=PORTION_BYTES):
                 found = _words(portion)
-                known = _in_table(frequent, found.keys)
-                pairs, _, n = _counted(_pair(found.keys)[found.followed & known & np.roll(known, -1)])
-                yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
+                prefix, begins = _prefixes(found, tables)
+                at = np.flatnonzero(begins)
+                _, own, n = _counted(prefix[at])
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(found.keys[at[own] + k].view(np.int64)) for k in range(len(columns))), pa.array(n)],
+                    [*columns, "n"])
 
-    return texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return (texts.mapInArrow(count, "".join(f"{c} long, " for c in columns) + "n long")
+            .groupBy(*columns).agg(F.sum("n").alias("n")))
 
 
-def _suffixes(texts: DataFrame, frequent: np.ndarray, heavy: np.ndarray, groups: int, most_words: int) -> DataFrame:
-    """Distinct suffixes of frequent pairs with their counts: ``part, w1, w2, ..., n``.
+def _suffixes(texts: DataFrame, tables: list[np.ndarray], heavy: np.ndarray, groups: int, most_words: int) -> DataFrame:
+    """Distinct suffixes with their counts: ``part, w1, w2, ..., n``. Missing words at the end are zero.
 
-    A prefix of two words falls into one of ``groups``. A prefix too ``heavy``
-    for a group is extended to the whole suffix, and spread over all of them;
-    its part is negative.
+    Each begins with a prefix in the last table and ends before the first one
+    that is not. All suffixes of a prefix fall into one of ``groups``. A prefix
+    too ``heavy`` for a group is extended to the whole suffix, and so spread
+    over all of them; its part is negative.
     """
-    columns = [f"w{k + 1}" for k in range(most_words)]
+    columns, known = [f"w{k + 1}" for k in range(most_words)], len(tables)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in words.pieces(batch, most_bytes=PORTION_BYTES):
                 found = _words(portion)
-                pair = _pair(found.keys)
-                goes_on = found.followed.copy()
-                goes_on[goes_on] = _in_table(frequent, pair[goes_on])
-                at = np.flatnonzero(goes_on)
-                follow, whole, open_ = [found.keys[at]], found.keys[at], np.ones(len(at), bool)
-                for d in range(1, most_words):
-                    open_ &= goes_on[np.minimum(at + d - 1, len(goes_on) - 1)]
-                    follow.append(np.where(open_, found.keys[np.minimum(at + d, len(goes_on) - 1)], np.uint64(0)))
-                    whole = words.mix(whole * np.uint64(0xC2B2AE3D27D4EB4F) + follow[-1])
+                prefix, begins = _prefixes(found, tables[:-1])
+                begins[begins] = _in_table(tables[-1], prefix[begins])
+                at = np.flatnonzero(begins)
+                follow, whole, goes_on = [found.keys[at + k] for k in range(known)], prefix[at], np.ones(len(at), bool)
+                for k in range(known, most_words):
+                    goes_on[goes_on] = begins[at[goes_on] + k - known + 1]
+                    follow.append(np.zeros(len(at), np.uint64))
+                    follow[-1][goes_on] = found.keys[at[goes_on] + k]
+                    whole = _joined(whole, follow[-1])
                 _, own, n = _counted(whole)
-                spread = _in_table(heavy, pair[at[own]])
-                part = np.where(spread, whole[own], pair[at[own]]) % np.uint64(groups)
-                part = np.where(spread, -1 - part.astype(np.int64), part.astype(np.int64))
+                spread = _in_table(heavy, prefix[at[own]])
+                part = (np.where(spread, whole[own], prefix[at[own]]) % np.uint64(groups)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part), *(pa.array(w[own].view(np.int64)) for w in follow), pa.array(n)],
+                    [pa.array(np.where(spread, -1 - part, part)), *(pa.array(w[own].view(np.int64)) for w in follow), pa.array(n)],
                     ["part", *columns, "n"])
 
     schema = "part long, " + "".join(f"{c} long, " for c in columns) + "n long"
     return texts.mapInArrow(cut, schema).groupBy("part", *columns).agg(F.sum("n").alias("n"))
 
 
-def _subtree_counts(suffixes: DataFrame, least: int) -> DataFrame:
-    """Counts of all phrases from one suffix subtree per part: ``phrase`` (word keys) and ``n``."""
+def _subtree_counts(suffixes: DataFrame, least: int, known: int) -> DataFrame:
+    """Counts of phrases of ``known`` words or more from one suffix subtree per part: ``phrase`` (word keys) and ``n``."""
     columns = [c for c in suffixes.columns if c.startswith("w")]
 
     def count(part: pa.Table) -> pa.Table:
@@ -171,7 +197,7 @@ def _subtree_counts(suffixes: DataFrame, least: int) -> DataFrame:
             new[1:] |= word[1:] != word[:-1]
             node = np.flatnonzero(new)
             total = np.add.reduceat(n, node)
-            if depth > 1:
+            if depth >= known:
                 keep = (word[node] != 0) & (partial | (total >= least))
                 keys = table[node[keep], :depth].ravel()
                 phrases.append(pa.ListArray.from_arrays(pa.array(np.arange(0, len(keys) + 1, depth, np.int32)), pa.array(keys)))
@@ -227,7 +253,7 @@ def collocations(docs: DataFrame, least: int = 100, most_words: int = 5, most: i
                  group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """The strongest phrases of each language.
 
-    Phrases are 2 to ``most_words`` words that follow each other at least
+    Phrases are 2 to ``most_words`` (3 or more) words that follow each other at least
     ``least`` times with nothing but blanks between them; letters A-Z count as
     lower case. With ``a`` occurrences of a phrase, ``l`` and ``r`` of its two
     parts and ``n`` words in the language, its score is 1000 * a * n / (l * r),
@@ -246,13 +272,20 @@ def collocations(docs: DataFrame, least: int = 100, most_words: int = 5, most: i
     vocabulary = stored(_count_words(texts), "words")
     totals = vocabulary.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = stored(vocabulary.filter(F.col("n") >= least).join(totals, "lang"), "frequent-words")
-    pairs = stored(_count_pairs(texts, _bit_table(frequent, "key")).filter(F.col("n") >= least), "frequent-pairs")
+
+    # Prefixes are extended word by word; only what is frequent enough is worth a subtree.
+    tables = [_bit_table(frequent.select("key"))]
+    for name in ("frequent-pairs", "frequent-triples"):
+        prefixes = stored(_count_prefixes(texts, tables).filter(F.col("n") >= least), name)
+        tables.append(_bit_table(prefixes.drop("n")))
+        if name == "frequent-pairs":
+            pairs = prefixes.select(F.array("w1", "w2").alias("phrase"), "n")
 
     # A group takes whole prefixes, so each must be small against it.
-    heavy = pairs.filter(F.col("n") > group_suffixes // 8)
-    groups = max(1, -(-(pairs.agg(F.sum("n")).first()[0] or 0) // group_suffixes))
-    suffixes = _suffixes(texts, _bit_table(pairs, "pair"), _bit_table(heavy, "pair"), groups, most_words)
-    phrases = stored(_subtree_counts(suffixes, least), "phrases")
+    heavy = _bit_table(prefixes.filter(F.col("n") > group_suffixes // 8).drop("n"))
+    groups = max(1, -(-(prefixes.agg(F.sum("n")).first()[0] or 0) // group_suffixes))
+    longer = _subtree_counts(_suffixes(texts, tables, heavy, groups, most_words), least, len(tables))
+    phrases = stored(pairs.unionByName(longer), "phrases")
 
     found = _scored(phrases.join(_within_longer(phrases), "phrase", "left_anti"), phrases, frequent)
     spelled = (found.select("phrase", F.posexplode("phrase").alias("at", "key"))
