@@ -26,7 +26,7 @@ from gridlens.llm.tables import stored
 # The suffixes that one group holds, at about 100 bytes each while it is built.
 GROUP_SUFFIXES = 1 << 20
 # Texts are read in portions of about this many bytes.
-PORTION_BYTES = 1 << 23
+PORTION_BYTES = 1 << 22
 # Bits of a table of frequent prefixes: 8 MB.
 _TABLE_BITS = 26
 
