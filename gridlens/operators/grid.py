@@ -36,17 +36,17 @@ def district_status(drops: Column, overloads: Column, meters: Column,
             .otherwise("normal"))
 
 
-def district_consumption(complete: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per cycle and district grouping of complete flagged readings.
+def reading_sums(complete: DataFrame, keys) -> DataFrame:
+    """Sums of complete flagged readings per group, from which every load report follows.
 
-    Load, mean voltage and current, meter rows (duplicates count), fault and
-    flag counts, the latest reading time, a status and a quality score.
+    Sums of disjoint sets of readings merge (``merge_sums``), so a report can
+    be brought up to date from what each batch added.
     """
-    agg = complete.groupBy(*DISTRICT_KEY).agg(
-        F.sum("energy_consumption").alias("total_energy_consumption"),
-        F.avg("voltage").alias("avg_voltage"),
-        F.avg("current").alias("avg_current"),
-        F.count(F.lit(1)).alias("total_meters"),
+    return complete.groupBy(*keys).agg(
+        F.sum("energy_consumption").alias("energy"),
+        F.sum("voltage").alias("voltage"),
+        F.sum("current").alias("current"),
+        F.count(F.lit(1)).alias("meters"),
         count_status("overload").alias("overload_count"),
         count_status("voltage_drop").alias("voltage_drop_count"),
         F.sum("invalid_record").cast("long").alias("invalid_record_count"),
@@ -57,14 +57,37 @@ def district_consumption(complete: DataFrame, cfg: GridConfig = DEFAULT_CONFIG)
         F.sum("inconsistent_energy").cast("long").alias("inconsistent_energy_count"),
         F.max("event_time").alias("last_meter_timestamp"),
     )
-    return agg.withColumns({
-        "district_status": district_status(F.col("voltage_drop_count"), F.col("overload_count"),
-                                           F.col("total_meters"), cfg),
-        "quality_score": F.lit(100.0) - safe_ratio(F.col("invalid_record_count"),
-                                                   F.col("total_meters"), 100.0),
+
+
+def merge_sums(sums: DataFrame, keys) -> DataFrame:
+    """Adds up ``reading_sums`` of the same group."""
+    measures = [c for c in sums.columns if c not in keys and c != "last_meter_timestamp"]
+    return sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures],
+                                   F.max("last_meter_timestamp").alias("last_meter_timestamp"))
+
+
+def district_rows(sums: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The district report's rows from the sums of each district grouping."""
+    meters = F.col("meters")
+    return sums.withColumns({
+        "total_energy_consumption": F.col("energy"),
+        "avg_voltage": F.col("voltage") / meters,
+        "avg_current": F.col("current") / meters,
+        "total_meters": meters,
+        "district_status": district_status(F.col("voltage_drop_count"), F.col("overload_count"), meters, cfg),
+        "quality_score": F.lit(100.0) - safe_ratio(F.col("invalid_record_count"), meters, 100.0),
     }).select(*DISTRICT_COLUMNS)
 
 
+def district_consumption(complete: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per cycle and district grouping of complete flagged readings.
+
+    Load, mean voltage and current, meter rows (duplicates count), fault and
+    flag counts, the latest reading time, a status and a quality score.
+    """
+    return district_rows(reading_sums(complete, DISTRICT_KEY), cfg)
+
+
 def district_alerts(districts: DataFrame, now: Column | None = None,
                     cfg: GridConfig = DEFAULT_CONFIG) -> DataFrame:
     """One alert per district row whose status is not normal."""
@@ -89,23 +112,24 @@ def cycle_progress(districts: DataFrame, expected_districts: int, now: Column |
                     stamp.alias("updated_at"), F.lit(cfg.stream_source).alias("source")))
 
 
-def bias_report(complete: DataFrame, expected_meters: int, now: Column | None = None) -> DataFrame:
-    """Per cycle, district and zone: meter share, mean load and fault rates."""
+def bias_rows(sums: DataFrame, expected_meters: int, now: Column | None = None) -> DataFrame:
+    """The bias report's rows from the sums of each cycle, district and zone."""
     stamp = now if now is not None else F.current_timestamp()
-    agg = complete.groupBy(*BIAS_KEY).agg(
-        F.count(F.lit(1)).alias("meter_count"),
-        F.avg("energy_consumption").alias("avg_energy_per_meter"),
-        count_status("overload").alias("overload_count"),
-        count_status("voltage_drop").alias("voltage_drop_count"),
-    )
-    return agg.select(
-        *BIAS_KEY, "meter_count", "avg_energy_per_meter", "overload_count", "voltage_drop_count",
-        safe_ratio(F.col("meter_count"), F.lit(int(expected_meters)), 100.0).alias("meter_share_percent"),
-        safe_ratio(F.col("overload_count"), F.col("meter_count"), 100.0).alias("overload_rate_percent"),
-        safe_ratio(F.col("voltage_drop_count"), F.col("meter_count"), 100.0).alias("voltage_drop_rate_percent"),
+    meters = F.col("meters")
+    return sums.select(
+        *BIAS_KEY, meters.alias("meter_count"), (F.col("energy") / meters).alias("avg_energy_per_meter"),
+        "overload_count", "voltage_drop_count",
+        safe_ratio(meters, F.lit(int(expected_meters)), 100.0).alias("meter_share_percent"),
+        safe_ratio(F.col("overload_count"), meters, 100.0).alias("overload_rate_percent"),
+        safe_ratio(F.col("voltage_drop_count"), meters, 100.0).alias("voltage_drop_rate_percent"),
         stamp.alias("processed_at"))
 
 
+def bias_report(complete: DataFrame, expected_meters: int, now: Column | None = None) -> DataFrame:
+    """Per cycle, district and zone: meter share, mean load and fault rates."""
+    return bias_rows(reading_sums(complete, BIAS_KEY), expected_meters, now)
+
+
 def district_cycle_totals(districts: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> DataFrame:
     """Merges the grouping rows of a cycle and district into one row.
 

@@ -98,31 +98,55 @@ def expected_meter_count(readings: DataFrame) -> int:
     return int(readings.agg(F.count_distinct("meter_id")).first()[0])
 
 
+_COUNTED = {"total_records": None, "missing_values_count": "missing_required_field",
+            "invalid_voltage_count": "invalid_voltage", "invalid_current_count": "invalid_current",
+            "invalid_energy_count": "invalid_energy", "inconsistent_energy_count": "inconsistent_energy",
+            "invalid_records_count": "invalid_record"}
+_DISTINCT = {"distinct_meters": "meter_id", "district_count": "district", "zone_type_count": "zone_type"}
+# 2^14 registers estimate within 1%, and count small sets exactly.
+_SKETCH_SIZE = 14
+
+
+def _flag_counts() -> list[Column]:
+    return [(F.count(F.lit(1)) if flag is None else F.sum(flag).cast("long")).alias(name)
+            for name, flag in _COUNTED.items()]
+
+
+def cycle_tallies(flagged: DataFrame, exact: bool = True) -> DataFrame:
+    """What a set of flagged readings adds to the quality reports of its cycles.
+
+    Exact tallies hold one row per cycle and meter (with its district and
+    zone), so that distinct counts stay exact when tallies are put together.
+    Otherwise there is one row per cycle, with a sketch of each set.
+    """
+    rows = flagged.filter(F.col("cycle_id").isNotNull())
+    if exact:
+        return rows.groupBy("cycle_id", *_DISTINCT.values()).agg(*_flag_counts())
+    return rows.groupBy("cycle_id").agg(
+        *_flag_counts(), *[F.hll_sketch_agg(c, _SKETCH_SIZE).alias(c) for c in _DISTINCT.values()])
+
+
+def merge_tallies(tallies: DataFrame, expected_meters: int, expected_districts: int, exact: bool = True,
+                  cfg: GridConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The quality report of the cycles whose tallies are given, from one or many batches."""
+    def distinct(c: str) -> Column:
+        return F.count_distinct(c) if exact else F.hll_sketch_estimate(F.hll_union_agg(c))
+
+    report = tallies.groupBy("cycle_id").agg(
+        *[distinct(c).cast("long").alias(name) for name, c in _DISTINCT.items()],
+        *[F.sum(name).alias(name) for name in _COUNTED])
+    return coverage_metrics(report, expected_meters, expected_districts, cfg).select(*REPORT_COLUMNS)
+
+
 def cycle_quality_report(flagged: DataFrame, expected_meters: int, expected_districts: int,
-                         exact: bool = True, cfg: GridConfig = DEFAULT_CONFIG,
-                         rsd: float = 0.01) -> DataFrame:
+                         exact: bool = True, cfg: GridConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per-cycle volumes, distinct counts, flag sums, coverage and grade.
 
     Runs over all flagged readings, complete or not, of non-null cycles.
-    With ``exact=False`` the three distinct counts are HyperLogLog estimates
-    (relative standard deviation ``rsd``), which avoids the distinct shuffle.
+    With ``exact=False`` the three distinct counts are estimated from sketches,
+    which spares the shuffle of all meters.
     """
-    def distinct(c: str) -> Column:
-        return F.count_distinct(c) if exact else F.approx_count_distinct(c, rsd)
-
-    agg = (flagged.filter(F.col("cycle_id").isNotNull())
-           .groupBy("cycle_id")
-           .agg(F.count(F.lit(1)).alias("total_records"),
-                distinct("meter_id").cast("long").alias("distinct_meters"),
-                distinct("district").cast("long").alias("district_count"),
-                distinct("zone_type").cast("long").alias("zone_type_count"),
-                F.sum("missing_required_field").cast("long").alias("missing_values_count"),
-                F.sum("invalid_voltage").cast("long").alias("invalid_voltage_count"),
-                F.sum("invalid_current").cast("long").alias("invalid_current_count"),
-                F.sum("invalid_energy").cast("long").alias("invalid_energy_count"),
-                F.sum("inconsistent_energy").cast("long").alias("inconsistent_energy_count"),
-                F.sum("invalid_record").cast("long").alias("invalid_records_count")))
-    return coverage_metrics(agg, expected_meters, expected_districts, cfg).select(*REPORT_COLUMNS)
+    return merge_tallies(cycle_tallies(flagged, exact), expected_meters, expected_districts, exact, cfg)
 
 
 def coverage_metrics(report: DataFrame, expected_meters: int, expected_districts: int,
@@ -142,20 +166,16 @@ def coverage_metrics(report: DataFrame, expected_meters: int, expected_districts
     return df.withColumn("quality_status", grade_quality(F.col("quality_score"), cfg))
 
 
-def _alert_text(kind: str, cfg: GridConfig) -> Column:
-    """What an alert tells the operator: how many, and which limit was crossed."""
-    text, figure = {
-        "missing_values": ("%d readings lack a required field", "missing_values_count"),
-        "invalid_voltage": (f"%d readings outside {cfg.voltage_min:g} to {cfg.voltage_max:g} V", "invalid_voltage_count"),
-        "invalid_current": (f"%d readings outside {cfg.current_min:g} to {cfg.current_max:g} A", "invalid_current_count"),
-        "invalid_energy": (f"%d readings outside {cfg.energy_min:g} to {cfg.energy_max:g} kWh", "invalid_energy_count"),
-        "inconsistent_energy": (f"%d readings off from voltage and current by over {cfg.max_energy_error:g} of the expected energy",
-                                "inconsistent_energy_count"),
-        "duplicates": ("%d readings were sent more than once", "duplicate_count"),
-        "district_coverage": ("no reading from %d districts", "missing_districts_count"),
-        "low_quality_score": (f"quality score %.2f is under {cfg.low_quality_score:g}", "quality_score"),
-    }[kind]
-    return F.format_string(text, F.col(figure))
+_ALERT_TEXTS = {
+    "missing_values": "Some readings lack a required field",
+    "invalid_voltage": "Some readings have a voltage out of range or none",
+    "invalid_current": "Some readings have a current out of range or none",
+    "invalid_energy": "Some readings have an energy out of range or none",
+    "inconsistent_energy": "Some readings have an energy that voltage and current do not explain",
+    "duplicates": "There are more readings than meters",
+    "district_coverage": "Not every district has sent readings",
+    "low_quality_score": "Too many readings are invalid",
+}
 
 
 def quality_alerts(report: DataFrame, now: Column | None = None,
@@ -175,7 +195,7 @@ def quality_alerts(report: DataFrame, now: Column | None = None,
         "low_quality_score": F.col("quality_score") < cfg.low_quality_score,
     }
     candidates = F.array(*[
-        F.struct(F.lit(kind).alias("alert_type"), _alert_text(kind, cfg).alias("message"),
+        F.struct(F.lit(kind).alias("alert_type"), F.lit(_ALERT_TEXTS[kind]).alias("message"),
                  F.coalesce(conditions[kind], F.lit(False)).alias("fired"))
         for kind in QUALITY_ALERTS])
     fired = F.filter(candidates, lambda a: a["fired"])

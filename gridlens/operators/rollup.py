@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from gridlens.config import CONCENTRATOR_TOPIC, DEFAULT_CONFIG, DISTRIBUTOR_TOPIC, GridConfig
 from gridlens.functions.coerce import safe_ratio
 from gridlens.functions.numbers import round_half_up
-from gridlens.operators.grid import count_status, latest_per_key
-from gridlens.schemas import CONCENTRATOR_KEY, DISTRIBUTOR_KEY
+from gridlens.operators.grid import latest_per_key, reading_sums
+from gridlens.schemas import CONCENTRATOR_KEY, DISTRIBUTOR_KEY, DISTRIBUTOR_TOTAL
 from gridlens.sources.encode import encode_events
 
 DISTRIBUTOR_COLUMNS = ("level", *DISTRIBUTOR_KEY, "total_energy_consumption", "avg_voltage",
@@ -19,23 +19,21 @@ CONCENTRATOR_COLUMNS = ("level", *CONCENTRATOR_KEY, "total_energy_consumption",
                         "voltage_drop_count", "saturation_threshold", "district_status")
 
 
+def distributor_rows(sums: DataFrame) -> DataFrame:
+    """Distributor totals from the sums of their readings."""
+    meters = F.col("meters")
+    return sums.select(
+        F.lit("distributor").alias("level"), *DISTRIBUTOR_KEY,
+        round_half_up(F.col("energy"), 4).alias("total_energy_consumption"),
+        round_half_up(F.col("voltage") / meters, 2).alias("avg_voltage"),
+        round_half_up(F.col("current") / meters, 2).alias("avg_current"),
+        meters.alias("total_meters"), "overload_count", "voltage_drop_count")
+
+
 def distributor_rollup(complete: DataFrame) -> DataFrame:
     """Per cycle and distributor: energy (4 places), mean voltage and current
     (2 places, half away from zero), meters and fault counts."""
-    agg = complete.groupBy(*DISTRIBUTOR_KEY).agg(
-        F.sum("energy_consumption").alias("e"),
-        F.avg("voltage").alias("v"),
-        F.avg("current").alias("i"),
-        F.count(F.lit(1)).alias("total_meters"),
-        count_status("overload").alias("overload_count"),
-        count_status("voltage_drop").alias("voltage_drop_count"),
-    )
-    return agg.select(
-        F.lit("distributor").alias("level"), *DISTRIBUTOR_KEY,
-        round_half_up(F.col("e"), 4).alias("total_energy_consumption"),
-        round_half_up(F.col("v"), 2).alias("avg_voltage"),
-        round_half_up(F.col("i"), 2).alias("avg_current"),
-        "total_meters", "overload_count", "voltage_drop_count")
+    return distributor_rows(reading_sums(complete, DISTRIBUTOR_KEY))
 
 
 def zone_limit(zone_type: Column, cfg: GridConfig = DEFAULT_CONFIG) -> Column:
@@ -107,6 +105,19 @@ def publish_rollup_events(distributors: DataFrame, concentrators: DataFrame) ->
                                        CONCENTRATOR_TOPIC)))
 
 
+def current_messages(published: DataFrame) -> DataFrame:
+    """The last message of each topic and rollup key; earlier ones are superseded.
+
+    ``published`` has ``published_at`` and ``published_batch`` to tell the order.
+    """
+    names = [*DISTRIBUTOR_KEY]
+    types = {f.name: f.dataType.simpleString() for f in DISTRIBUTOR_TOTAL.fields}
+    key = F.from_json("value", ", ".join(f"{c} {types[c]}" for c in names))
+    keyed = published.select("*", key.alias("key")).select(*published.columns, *[F.col(f"key.{c}") for c in names])
+    latest = latest_per_key(keyed, ["topic", *names], F.struct("published_at", "published_batch"))
+    return latest.select("topic", "value")
+
+
 def _broker_order() -> Column:
     return F.struct("kafka_timestamp", "kafka_partition", "kafka_offset")
 

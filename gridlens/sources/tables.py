@@ -118,12 +118,16 @@ def write_keyed_table(spark: SparkSession, path: str, updates: DataFrame, keys,
     remove_folder(spark, staging)
 
 
-def read_partitions(spark: SparkSession, path: str, column: str, values) -> DataFrame:
-    """Rows of the named partitions only; lists just those folders, so the
-    cost follows the partitions read, not the size of the table."""
-    values = list(values)
+def read_folders(spark: SparkSession, path: str, column: str, values) -> DataFrame:
+    """All stored rows of the named partitions, markers included. Lists just
+    those folders, so the cost follows the partitions read, not the size of the table."""
     folders = [f"{path.rstrip('/')}/{column}={v}" for v in values]
-    df = spark.read.option("basePath", path).parquet(*folders)
+    return spark.read.option("basePath", path).parquet(*folders)
+
+
+def read_partitions(spark: SparkSession, path: str, column: str, values) -> DataFrame:
+    """Rows of the named partitions only."""
+    df = read_folders(spark, path, column, values)
     if TOMBSTONE in df.columns:
         df = df.filter(~F.col(TOMBSTONE)).drop(TOMBSTONE)
     return df
@@ -150,3 +154,12 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_key(df.sparkSession, batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
+
+
+def append_cycle_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Appends what a batch adds to each cycle, one partition per cycle and
+    batch; writing the same batch again replaces it."""
+    (df.withColumn("batch_id", F.lit(batch_key(df.sparkSession, batch_id)))
+     .hint("rebalance", "cycle_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("cycle_id", "batch_id").parquet(path))

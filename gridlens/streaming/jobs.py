@@ -1,13 +1,14 @@
 """The monitoring streams.
 
-The meter streams keep no aggregation state. Each micro-batch is decoded
-and flagged once, appended to a flagged-readings table partitioned by
-``cycle_id`` and ``batch_id``, and the cycles it touched are recomputed from
-that table with the batch operators; the results replace those cycles'
-partitions of the output tables. This gives exact distinct counts, lets a
-late reading update its old cycle, withdraws alerts that a cycle no longer
-implies, and makes a replayed batch harmless (its partitions are simply
-written again), so a restart from the checkpoint resumes exactly.
+The meter streams keep no aggregation state. Each micro-batch is decoded,
+flagged and reduced to what it adds to each group of a report: sums, and for
+distinct counts the meters seen. These partial results are stored by
+``cycle_id`` and ``batch_id``, and the reports of the cycles that a batch
+touched are put together from theirs; no reading is read twice. This gives
+exact distinct counts, lets a late reading update its old cycle, withdraws
+alerts that a cycle no longer implies, and makes a replayed batch harmless
+(its partitions are simply written again), so a restart from the checkpoint
+resumes exactly.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 from gridlens.config import DEFAULT_CONFIG, GridConfig
 from gridlens.operators import cycles, grid, quality, rollup, weather
 from gridlens.plans.inputs import GridInputs
-from gridlens.schemas import CYCLE_LEDGER, NEWS_ITEM, WEATHER_OBSERVATION
+from gridlens.schemas import BIAS_KEY, DISTRIBUTOR_KEY, DISTRICT_KEY, NEWS_ITEM, WEATHER_OBSERVATION
 from gridlens.session import new_work_dir
 from gridlens.sources import decode, tables
 from gridlens.sources.archive import route_grid_topics
@@ -51,24 +52,6 @@ def _cycles_frame(spark: SparkSession, ids: list[int]) -> DataFrame:
     return spark.createDataFrame([(i,) for i in ids], "cycle_id int")
 
 
-def _archive_flagged(batch: DataFrame, batch_id: int, path: str, cfg: GridConfig) -> DataFrame:
-    """Decodes and flags a batch, appends it (idempotently) to the flagged
-    readings table and returns the flagged rows, cached (the caller
-    unpersists them)."""
-    flagged = quality.flag_readings(decode.decode_meter_readings(batch), cfg).persist()
-    (flagged.withColumn("batch_id", F.lit(tables.batch_key(batch.sparkSession, batch_id)))
-     .hint("rebalance", "cycle_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("cycle_id", "batch_id").parquet(path))
-    return flagged
-
-
-def _rows_of_cycles(spark: SparkSession, path: str, ids: list[int]) -> DataFrame:
-    """All archived flagged rows of the given cycles; only their folders are listed."""
-    return (tables.read_partitions(spark, path, "cycle_id", ids)
-            .filter(F.col("cycle_id").isin(ids)).drop("batch_id"))
-
-
 def _start(df: DataFrame, handler, settings: StreamSettings):
     writer = (df.writeStream.queryName(settings.name).foreachBatch(handler)
               .option("checkpointLocation", settings.checkpoint))
@@ -76,100 +59,114 @@ def _start(df: DataFrame, handler, settings: StreamSettings):
     return writer.start()
 
 
-def _meter_stream(spark: SparkSession, settings: StreamSettings, recompute, cfg: GridConfig, kind: str):
-    # One table per kind of stream: several may share a store, and each reads all of its table.
-    archive = f"{settings.store}/flagged_readings/{kind}"
+def _meter_stream(spark: SparkSession, settings: StreamSettings, reduce, report, cfg: GridConfig, kind: str):
+    """``reduce`` gives what flagged readings add to a report, and ``report``
+    writes the touched cycles from all that was added to them."""
+    # One table per kind of stream: several may share a store.
+    path = f"{settings.store}/partial_results/{kind}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
-        if batch.isEmpty():
-            batch.unpersist()
-            return
-        flagged = _archive_flagged(batch, batch_id, archive, cfg)
-        ids = _touched_cycles(flagged)
-        flagged.unpersist()
-        batch.unpersist()
+        added = reduce(quality.flag_readings(decode.decode_meter_readings(spread(batch)), cfg)).persist()
+        ids = _touched_cycles(added)
         if ids:
-            rows = _rows_of_cycles(spark, archive, ids)
-            recompute(rows, _cycles_frame(spark, ids), batch_id)
+            tables.append_cycle_batch(added, path, batch_id)
+            report(tables.read_partitions(spark, path, "cycle_id", ids).drop("batch_id"), _cycles_frame(spark, ids), batch_id)
+        added.unpersist()
 
     return _start(read_event_stream(spark, settings.source), handle, settings)
 
 
+def _stamped(df: DataFrame, cfg: GridConfig) -> DataFrame:
+    return df.withColumns({"processed_at": F.current_timestamp(), "source": F.lit(cfg.stream_source)})
+
+
+def write_district_tables(districts: DataFrame, store: str, touched: DataFrame, expected_districts: int,
+                          cfg: GridConfig = DEFAULT_CONFIG) -> None:
+    """Replaces the district rows, alerts and progress of the touched cycles."""
+    now = F.current_timestamp()
+    districts = districts.persist()
+    tables.write_partitions(_stamped(districts, cfg), f"{store}/district_consumption", "cycle_id", touched)
+    tables.write_partitions(grid.district_alerts(districts, now, cfg), f"{store}/district_alerts", "cycle_id", touched)
+    tables.write_partitions(grid.cycle_progress(districts, expected_districts, now, cfg),
+                            f"{store}/cycle_progress", "cycle_id", touched)
+    districts.unpersist()
+
+
+def write_quality_tables(report: DataFrame, store: str, touched: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> None:
+    """Replaces the quality report and the quality alerts of the touched cycles."""
+    report = report.persist()
+    tables.write_partitions(_stamped(report, cfg), f"{store}/data_quality_reports", "cycle_id", touched)
+    tables.write_partitions(quality.quality_alerts(report, F.current_timestamp(), cfg),
+                            f"{store}/data_quality_alerts", "cycle_id", touched)
+    report.unpersist()
+
+
+def write_bias_table(report: DataFrame, store: str, touched: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> None:
+    """Replaces the bias report of the touched cycles."""
+    tables.write_partitions(_stamped(report, cfg), f"{store}/data_quality_bias_reports", "cycle_id", touched)
+
+
 def start_district_stream(spark: SparkSession, settings: StreamSettings, expected_districts: int,
                           cfg: GridConfig = DEFAULT_CONFIG):
     """District table, its alerts and cycle progress, kept current."""
-    store = settings.store
+    def reduce(flagged: DataFrame) -> DataFrame:
+        return grid.reading_sums(quality.complete_readings(flagged), DISTRICT_KEY)
 
-    def recompute(rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        now = F.current_timestamp()
-        districts = grid.district_consumption(quality.complete_readings(rows), cfg).persist()
-        tables.write_partitions(districts.withColumns({"processed_at": now,
-                                                       "source": F.lit(cfg.stream_source)}),
-                                f"{store}/district_consumption", "cycle_id", touched)
-        tables.write_partitions(grid.district_alerts(districts, now, cfg),
-                                f"{store}/district_alerts", "cycle_id", touched)
-        tables.write_partitions(grid.cycle_progress(districts, expected_districts, now, cfg),
-                                f"{store}/cycle_progress", "cycle_id", touched)
-        districts.unpersist()
+    def report(added: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        write_district_tables(grid.district_rows(grid.merge_sums(added, DISTRICT_KEY), cfg), settings.store,
+                              touched, expected_districts, cfg)
 
-    return _meter_stream(spark, settings, recompute, cfg, "district")
+    return _meter_stream(spark, settings, reduce, report, cfg, "district")
 
 
 def start_quality_stream(spark: SparkSession, settings: StreamSettings, expected_meters: int,
-                         expected_districts: int, cfg: GridConfig = DEFAULT_CONFIG):
-    """Per-cycle quality report (exact distinct counts) and quality alerts."""
-    store = settings.store
+                         expected_districts: int, cfg: GridConfig = DEFAULT_CONFIG, exact: bool = True):
+    """Per-cycle quality report and quality alerts. Unless ``exact``, distinct
+    counts are estimated, and a batch adds one row per cycle instead of one per meter."""
+    def reduce(flagged: DataFrame) -> DataFrame:
+        return quality.cycle_tallies(flagged, exact)
 
-    def recompute(rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        now = F.current_timestamp()
-        report = quality.cycle_quality_report(rows, expected_meters, expected_districts,
-                                              cfg=cfg).persist()
-        tables.write_partitions(report.withColumns({"processed_at": now,
-                                                    "source": F.lit(cfg.stream_source)}),
-                                f"{store}/data_quality_reports", "cycle_id", touched)
-        tables.write_partitions(quality.quality_alerts(report, now, cfg),
-                                f"{store}/data_quality_alerts", "cycle_id", touched)
-        report.unpersist()
+    def report(added: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        merged = quality.merge_tallies(added, expected_meters, expected_districts, exact, cfg)
+        write_quality_tables(merged, settings.store, touched, cfg)
 
-    return _meter_stream(spark, settings, recompute, cfg, "quality")
+    return _meter_stream(spark, settings, reduce, report, cfg, "quality" if exact else "quality_sketches")
 
 
 def start_bias_stream(spark: SparkSession, settings: StreamSettings, expected_meters: int,
                       cfg: GridConfig = DEFAULT_CONFIG):
     """Per cycle, district and zone bias report."""
-    store = settings.store
+    def reduce(flagged: DataFrame) -> DataFrame:
+        return grid.reading_sums(quality.complete_readings(flagged), BIAS_KEY)
 
-    def recompute(rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        now = F.current_timestamp()
-        report = grid.bias_report(quality.complete_readings(rows), expected_meters, now)
-        tables.write_partitions(report.withColumn("source", F.lit(cfg.stream_source)),
-                                f"{store}/data_quality_bias_reports", "cycle_id", touched)
+    def report(added: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        write_bias_table(grid.bias_rows(grid.merge_sums(added, BIAS_KEY), expected_meters), settings.store, touched, cfg)
 
-    return _meter_stream(spark, settings, recompute, cfg, "bias")
+    return _meter_stream(spark, settings, reduce, report, cfg, "bias")
 
 
 def start_rollup_publish_stream(spark: SparkSession, settings: StreamSettings,
                                 district_dim: DataFrame, sink: dict | None = None,
                                 cfg: GridConfig = DEFAULT_CONFIG):
     """Distributor and concentrator totals of the touched cycles, republished
-    as JSON messages each batch; the last message per key is the current one."""
-    store = settings.store
-    out = sink or {"format": "parquet", "path": f"{store}/published"}
-    dim = F.broadcast(district_dim) if district_dim.count() <= cfg.broadcast_row_limit else district_dim
-
-    def recompute(rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        distributors = rollup.distributor_rollup(quality.complete_readings(rows)).persist()
-        concentrators = rollup.concentrator_rollup(distributors, dim, cfg)
-        messages = rollup.publish_rollup_events(distributors, concentrators)
+    as JSON messages each batch; the last message per key is the current one
+    (``rollup.current_messages``)."""
+    out = sink or {"format": "parquet", "path": f"{settings.store}/published"}
+
+    def reduce(flagged: DataFrame) -> DataFrame:
+        return grid.reading_sums(quality.complete_readings(flagged), DISTRIBUTOR_KEY)
+
+    def report(added: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        distributors = rollup.distributor_rows(grid.merge_sums(added, DISTRIBUTOR_KEY)).persist()
+        messages = rollup.publish_rollup_events(distributors, rollup.concentrator_rollup(distributors, district_dim, cfg))
         if out.get("format") == "kafka":
             write_messages(messages, out)
         else:
-            tables.append_batch(messages.withColumn("published_batch", F.lit(int(batch_id))),
-                                out["path"], batch_id)
+            order = {"published_at": F.current_timestamp(), "published_batch": F.lit(int(batch_id))}
+            tables.append_batch(messages.withColumns(order), out["path"], batch_id)
         distributors.unpersist()
 
-    return _meter_stream(spark, settings, recompute, cfg, "rollup")
+    return _meter_stream(spark, settings, reduce, report, cfg, "rollup")
 
 
 def start_weather_stream(spark: SparkSession, settings: StreamSettings,
@@ -204,7 +201,8 @@ def start_news_stream(spark: SparkSession, settings: StreamSettings):
 def start_archive_stream(spark: SparkSession, settings: StreamSettings, ledger: DataFrame,
                          expected_concentrators: int, purge: bool = True):
     """Archives the grid topics, completes cycles in the ledger with their
-    audit counts and purges the raw meter rows of completed cycles."""
+    audit counts and purges the raw meter rows of completed cycles. A batch
+    reads only what is stored of the cycles that it touches."""
     store = GridStore(spark, settings.store)
     store.seed_ledger(ledger)
 
@@ -213,11 +211,14 @@ def start_archive_stream(spark: SparkSession, settings: StreamSettings, ledger:
         if batch.isEmpty():
             batch.unpersist()
             return
-        store.append_archives(route_grid_topics(batch), batch_id)
+        received = store.append_archives(route_grid_topics(batch), batch_id)
         batch.unpersist()
-        store.complete_cycles(expected_concentrators)
+        completed = []
+        if of_concentrators := received.get("concentrator_archive"):
+            completed = [r.cycle_id for r in store.complete_cycles(expected_concentrators, among=of_concentrators)
+                         .filter("meter_count_before_delete > 0").collect()]
         if purge:
-            store.purge_completed()
+            store.purge_completed(among=sorted({*completed, *received.get("meter_archive", [])}))
 
     return _start(read_event_stream(spark, settings.source), handle, settings)
 
@@ -299,13 +300,12 @@ def raw_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replays the meter topic through the rollup publisher; every message
-    published, in publication order."""
+    """Replays the meter topic through the rollup publisher; the message
+    published last for each total."""
     inp = GridInputs(spark, data_dir)
     s = _settings(spark, inp, "rollup_stream", "meter_messages")
     _run_once(start_rollup_publish_stream(spark, s, inp.grid_districts, cfg=inp.cfg))
-    return (tables.read_table(spark, f"{s.store}/published")
-            .orderBy("published_batch").select("topic", "value"))
+    return rollup.current_messages(tables.read_table(spark, f"{s.store}/published"))
 
 
 class StreamCounts(StreamingQueryListener):
@@ -349,8 +349,7 @@ class MonitoringConfig:
 
 def start_pipeline(spark: SparkSession, config: MonitoringConfig) -> dict:
     """Starts the six monitoring streams, each with its own trigger and
-    checkpoint, and returns them by name. ``spark.streams.awaitAnyTermination()``
-    then waits until any one ends."""
+    checkpoint, and returns them by name; ``await_pipeline`` then waits for them."""
     c = config
     return {
         "district": start_district_stream(spark, c.district, c.expected_districts, c.cfg),
@@ -364,10 +363,31 @@ def start_pipeline(spark: SparkSession, config: MonitoringConfig) -> dict:
     }
 
 
+def await_pipeline(started: dict, catch_up: bool = False) -> None:
+    """Waits until any of the streams ends, then stops the others.
+
+    A stream that failed raises its error, whichever it is. With ``catch_up``,
+    for triggers that end by themselves once all input is read, only a failure
+    ends the others.
+    """
+    running = list(started.values())
+    try:
+        while running:
+            ended = [q for q in running if q.awaitTermination(0.2) or not q.isActive]
+            for query in ended:
+                _run_once(query)
+            if ended and not catch_up:
+                return
+            running = [q for q in running if q not in ended]
+    finally:
+        for query in started.values():
+            query.stop()
+
+
 def monitoring_streams_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the six monitoring streams over the folder's topics, each with its
-    own trigger and checkpoint, and reports each one's batches and rows. If
-    one fails, the others are stopped."""
+    own trigger and checkpoint, until each has read all of its input, and
+    reports each one's batches and rows. If one fails, the others are stopped."""
     inp = GridInputs(spark, data_dir)
     config = MonitoringConfig(
         district=_settings(spark, inp, "district_stream", "meter_messages"),
@@ -383,16 +403,13 @@ def monitoring_streams_start(spark: SparkSession, data_dir: str) -> DataFrame:
         cfg=inp.cfg)
     counts = StreamCounts()
     spark.streams.addListener(counts)
-    started = {}
     try:
         started = start_pipeline(spark, config)
-        for query in started.values():
-            _run_once(query)
-        for query in started.values():  # events arrive in order, after the query itself has ended
-            counts.ended[str(query.id)].wait(60)
+        await_pipeline(started, catch_up=True)
+        for name, query in started.items():  # events arrive in order, after the query itself has ended
+            if not counts.ended[str(query.id)].wait(60):
+                raise TimeoutError(f"the {name} stream has ended, but its last progress was not reported")
     finally:
-        for query in started.values():
-            query.stop()
         spark.streams.removeListener(counts)
     rows = [(name, counts.batches[str(q.id)], counts.rows[str(q.id)]) for name, q in started.items()]
     return spark.createDataFrame(rows, "stream string, batches bigint, input_rows bigint")

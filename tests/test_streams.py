@@ -3,6 +3,7 @@ restart from the checkpoint neither loses nor repeats a batch."""
 
 import math
 
+import pytest
 from pyspark.sql import Window, functions as F
 
 from gridlens.operators import grid, quality
@@ -104,11 +105,44 @@ def test_weather_stream_appends_each_message_once(spark, small_dir, scratch):
 
 def test_replayed_batch_is_harmless(spark, small_dir, scratch):
     inp = GridInputs(spark, small_dir)
-    batch = inp.meter_messages
-    path = f"{scratch}/flagged"
+    path = f"{scratch}/partial"
     for _ in range(2):
-        jobs._archive_flagged(batch, 7, path, inp.cfg)
-    assert spark.read.parquet(path).count() == inp.readings.count()
+        tables.append_cycle_batch(grid.reading_sums(inp.complete, DISTRICT_KEY), path, 7)
+    assert spark.read.parquet(path).agg(F.sum("meters")).first()[0] == inp.complete.count()
+
+
+def test_late_reading_reads_only_its_cycle(spark, small_dir, scratch, monkeypatch):
+    inp = GridInputs(spark, small_dir)
+    landing = f"{scratch}/landing"
+    inp.meter_messages.coalesce(1).write.parquet(landing)
+    s = settings(scratch, "late", landing)
+    jobs._run_once(jobs.start_district_stream(spark, s, inp.expected_districts))
+    late = inp.meter_messages.filter("value like '%\"cycle_id\": 5,%' and value like '%\"meter\"%'").limit(1)
+    late.coalesce(1).write.mode("append").parquet(landing)
+
+    read = []
+    original = tables.read_folders
+    monkeypatch.setattr(tables, "read_folders", lambda spark, path, column, values: read.append(
+        (path, list(values))) or original(spark, path, column, values))
+    before = {r.cycle_id: r.processed_at for r in tables.read_table(spark, f"{s.store}/district_consumption").collect()}
+    jobs._run_once(jobs.start_district_stream(spark, s, inp.expected_districts))
+    assert read == [(f"{s.store}/partial_results/district", [5])]
+    after = {r.cycle_id: r.processed_at for r in tables.read_table(spark, f"{s.store}/district_consumption").collect()}
+    assert {c for c in after if after[c] != before[c]} == {5}
+
+
+def test_quality_stream_with_sketches(spark, small_dir, scratch):
+    inp = GridInputs(spark, small_dir)
+    landing = f"{scratch}/landing"
+    land(spark, inp.path("meter_messages"), landing, 3)
+    s = settings(scratch, "sketches", landing)
+    jobs._run_once(jobs.start_quality_stream(spark, s, inp.expected_meters, inp.expected_districts, exact=False))
+    got = rows_by(tables.read_table(spark, f"{s.store}/data_quality_reports"), ("cycle_id",))
+    want = rows_by(quality.cycle_quality_report(inp.flagged, inp.expected_meters, inp.expected_districts), ("cycle_id",))
+    assert_same(got, want, ("total_records", "invalid_records_count", "quality_score", "quality_status"))
+    for cycle, row in want.items():
+        for c in ("distinct_meters", "district_count", "zone_type_count"):
+            assert abs(got[cycle][c] - row[c]) <= 0.05 * row[c]
 
 
 def test_archive_stream_purges_completed_cycles(spark, small_dir, scratch):
@@ -134,34 +168,24 @@ def test_archive_stream_purges_completed_cycles(spark, small_dir, scratch):
     assert {r.cycle_id for r in ledger.collect()} == {r.cycle_id for r in done.collect()}
 
 
-def test_rollup_publisher_last_messages_equal_batch(spark, small_dir, scratch):
+def test_published_totals_do_not_depend_on_batches(spark, small_dir, scratch):
     import json
     from gridlens.operators import rollup
-    from gridlens.schemas import CONCENTRATOR_KEY, DISTRIBUTOR_KEY
     inp = GridInputs(spark, small_dir)
-    landing = f"{scratch}/landing"
-    land(spark, inp.path("meter_messages"), landing, 3)
-    s = settings(scratch, "publish", landing)
-    jobs.start_rollup_publish_stream(spark, s, inp.grid_districts).awaitTermination()
-    published = tables.read_table(spark, f"{s.store}/published").orderBy("published_batch").collect()
-
-    def key(topic, obj):
-        cols = DISTRIBUTOR_KEY if topic == "grid.distributors" else CONCENTRATOR_KEY
-        return (topic, *[obj[c] for c in cols])
-
-    last = {}
-    for r in published:
-        obj = json.loads(r.value)
-        last[key(r.topic, obj)] = obj
-    want = {}
-    for r in rollup.publish_rollup_events(inp.distributors, inp.concentrators).collect():
-        obj = json.loads(r.value)
-        want[key(r.topic, obj)] = obj
-    assert set(last) == set(want)
-    for k, obj in want.items():
-        for c, v in obj.items():
-            got = last[k][c]
-            assert (got == v) or (isinstance(v, float) and (abs(got - v) < 1e-9 or (v != v and got != got))), (k, c)
+    order = lambda rows: sorted(((r.topic, json.loads(r.value)) for r in rows.collect()), key=lambda m: (
+        m[0], [str(m[1].get(c)) for c in (*DISTRICT_KEY, "distributor_id")]))
+    want = order(rollup.publish_rollup_events(inp.distributors, inp.concentrators))
+    for parts in (1, 2, 5):
+        landing = f"{scratch}/landing{parts}"
+        land(spark, inp.path("meter_messages"), landing, parts)
+        s = settings(scratch, f"publish{parts}", landing)
+        jobs._run_once(jobs.start_rollup_publish_stream(spark, s, inp.grid_districts))
+        got = order(rollup.current_messages(tables.read_table(spark, f"{s.store}/published")))
+        assert len(got) == len(want)
+        for (topic, found), (expected_topic, expected) in zip(got, want):
+            assert topic == expected_topic and found.keys() == expected.keys()
+            for c, v in expected.items():
+                assert found[c] == v or (isinstance(v, float) and (abs(found[c] - v) <= 1e-9 or (v != v and found[c] != found[c]))), c
 
 
 def test_bias_stream_equals_batch(spark, small_dir, scratch):
@@ -222,3 +246,47 @@ def test_archive_stream_starts_without_concentrators(spark, small_dir, scratch):
     store = GridStore(spark, f"{scratch}/store")
     assert sum(store.archive(a).count() for a in ARCHIVES) == inp.routed.count()
     assert store.ledger().filter("status = 'completed'").count() > inp.cycle_ledger.filter("status = 'completed'").count()
+
+
+def test_batch_without_concentrators_reads_no_archive(spark, small_dir, scratch, monkeypatch):
+    inp = GridInputs(spark, small_dir)
+    messages = inp.meter_messages.unionByName(inp.rollup_messages)
+    messages.coalesce(1).write.parquet(f"{scratch}/topic")
+    run = lambda: jobs._run_once(jobs.start_archive_stream(spark, jobs.StreamSettings(
+        source={"format": "parquet", "path": f"{scratch}/topic"}, store=f"{scratch}/store", checkpoint=f"{scratch}/c",
+        trigger={"availableNow": True}, name="late"), inp.cycle_ledger, 18))
+    run()
+    store = GridStore(spark, f"{scratch}/store")
+    done = [r.cycle_id for r in store.ledger().filter("status = 'completed'").collect()]
+    live = [r.cycle_id for r in store.archive("meter_archive").filter("cycle_id is not null").select("cycle_id").distinct().collect()]
+    assert done and live and not set(done) & set(live)
+
+    read = []
+    original = tables.read_folders
+    monkeypatch.setattr(tables, "read_folders", lambda spark, path, column, values: read.append(
+        (path.rsplit("/")[-1], list(values))) or original(spark, path, column, values))
+    monkeypatch.setattr(GridStore, "archive", lambda *_: pytest.fail("a whole archive was read"))
+    of_cycle = lambda c: inp.meter_messages.filter(F.col("value").contains(f'"cycle_id": {c},')).limit(1)
+    of_cycle(live[0]).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    run()
+    assert read == []
+    of_cycle(done[0]).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    run()
+    assert read == [("meter_archive", [done[0]])]
+
+
+def test_pipeline_ends_with_its_first_stream(spark, scratch):
+    endless = lambda name: (spark.readStream.format("rate").load().writeStream.queryName(name)
+                            .format("noop").option("checkpointLocation", f"{scratch}/{name}").start())
+    started = {"a": endless("a"), "b": endless("b")}
+    started["b"].stop()
+    jobs.await_pipeline(started)
+    assert not started["a"].isActive
+
+    def fail(batch, batch_id):
+        raise ValueError("made to fail")
+    started = {"a": endless("c"), "b": spark.readStream.format("rate").load().writeStream.foreachBatch(fail)
+               .option("checkpointLocation", f"{scratch}/fail").start()}
+    with pytest.raises(Exception, match="made to fail"):
+        jobs.await_pipeline(started, catch_up=True)
+    assert not started["a"].isActive
