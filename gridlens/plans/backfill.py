@@ -2,7 +2,7 @@
 
 ``report_backfill`` rebuilds the stream's tables (districts, alerts,
 progress, quality report and alerts, bias) from every archived message,
-for use after a rule fix or a lost checkpoint.
+for use after a rule fix or a lost checkpoint. Streams can go on from them.
 
 ``sticky_alert_history`` reconstructs every alert that was ever raised
 while cycles were still filling, as a monitor that never withdraws alerts
@@ -22,36 +22,29 @@ from gridlens.plans.inputs import GridInputs
 from gridlens.schemas import DISTRICT_KEY
 from gridlens.session import new_work_dir
 from gridlens.sources import decode, tables
+from gridlens.streaming import reports
+
+
+REPORT_TABLES = ("district_consumption", "district_alerts", "cycle_progress", "data_quality_reports",
+                 "data_quality_alerts", "data_quality_bias_reports")
 
 
 def rebuild_reports(inp: GridInputs, store: str) -> DataFrame:
-    """Writes the five report tables below ``store``; returns per-table
-    row and cycle counts read back from what was written."""
-    spark = inp.spark
+    """Writes the report tables below ``store``, a new folder, with the partial
+    results that the monitoring streams go on from. Returns per-table row and
+    cycle counts read back from what was written."""
     flagged = inp.flagged.persist()
-    complete = quality.complete_readings(flagged)
-    districts = grid.district_consumption(complete, inp.cfg).persist()
-    report = quality.cycle_quality_report(flagged, inp.expected_meters, inp.expected_districts,
-                                          cfg=inp.cfg).persist()
-    outputs = {
-        "district_consumption": districts,
-        "district_alerts": grid.district_alerts(districts, cfg=inp.cfg),
-        "cycle_progress": grid.cycle_progress(districts, inp.expected_districts, cfg=inp.cfg),
-        "data_quality_reports": report,
-        "data_quality_alerts": quality.quality_alerts(report, cfg=inp.cfg),
-        "data_quality_bias_reports": grid.bias_report(complete, inp.expected_meters),
-    }
-    cycles = flagged.select("cycle_id").filter(F.col("cycle_id").isNotNull()).distinct()
-    for name, df in outputs.items():
-        tables.write_partitions(df, f"{store}/{name}", "cycle_id", cycles)
+    for report in (reports.district_report(inp.expected_districts, inp.cfg),
+                   reports.quality_report(inp.expected_meters, inp.expected_districts, inp.cfg),
+                   reports.bias_report(inp.expected_meters, inp.cfg)):
+        report.add(flagged, store, 0)
+    flagged.unpersist()
     summary = None
-    for name in outputs:
-        counts = tables.read_table(spark, f"{store}/{name}").agg(
+    for name in REPORT_TABLES:
+        counts = tables.read_table(inp.spark, f"{store}/{name}").agg(
             F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows"),
             F.count_distinct("cycle_id").alias("cycles"))
         summary = counts if summary is None else summary.unionByName(counts)
-    for df in (flagged, districts, report):
-        df.unpersist()
     return summary
 
 
@@ -151,7 +144,7 @@ def sticky_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = GridInputs(spark, data_dir)
     readings = decode.decode_meter_readings(
         inp.meter_messages, ("kafka_partition", "kafka_offset", "kafka_timestamp"))
-    flagged = quality.flag_readings(readings, inp.cfg).persist()
+    flagged = quality.flag_readings(readings, inp.cfg)
     districts = district_alert_history(flagged, cfg=inp.cfg)
     cycles = quality_alert_history(flagged, inp.expected_meters, inp.expected_districts,
                                    cfg=inp.cfg)

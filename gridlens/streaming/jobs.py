@@ -1,14 +1,10 @@
 """The monitoring streams.
 
-The meter streams keep no aggregation state. Each micro-batch is decoded,
-flagged and reduced to what it adds to each group of a report: sums, and for
-distinct counts the meters seen. These partial results are stored by
-``cycle_id`` and ``batch_id``, and the reports of the cycles that a batch
-touched are put together from theirs; no reading is read twice. This gives
-exact distinct counts, lets a late reading update its old cycle, withdraws
-alerts that a cycle no longer implies, and makes a replayed batch harmless
-(its partitions are simply written again), so a restart from the checkpoint
-resumes exactly.
+The meter streams keep no aggregation state: each micro-batch is decoded,
+flagged and handed to a report (``streaming.reports``), which stores what the
+batch adds and rewrites the rows of the cycles it touched. A replayed batch
+rewrites the same partitions, so a restart from the checkpoint resumes
+exactly.
 """
 
 from __future__ import annotations
@@ -23,13 +19,14 @@ from pyspark.sql.streaming import StreamingQueryListener
 from gridlens.config import DEFAULT_CONFIG, GridConfig
 from gridlens.operators import cycles, grid, quality, rollup, weather
 from gridlens.plans.inputs import GridInputs
-from gridlens.schemas import BIAS_KEY, DISTRIBUTOR_KEY, DISTRICT_KEY, NEWS_ITEM, WEATHER_OBSERVATION
+from gridlens.schemas import NEWS_ITEM, WEATHER_OBSERVATION
 from gridlens.session import new_work_dir
 from gridlens.sources import decode, tables
 from gridlens.sources.archive import route_grid_topics
 from gridlens.sources.store import GridStore
-from gridlens.sources.encode import write_messages
 from gridlens.sources.topics import read_event_stream, spread
+from gridlens.streaming import reports
+from gridlens.streaming.reports import MeterReport
 
 
 @dataclass
@@ -42,16 +39,6 @@ class StreamSettings:
     name: str = "stream"
 
 
-def _touched_cycles(df: DataFrame) -> list[int]:
-    """Cycle ids present in a micro-batch (a handful per batch)."""
-    rows = df.select("cycle_id").filter(F.col("cycle_id").isNotNull()).distinct().collect()
-    return sorted(int(r[0]) for r in rows)
-
-
-def _cycles_frame(spark: SparkSession, ids: list[int]) -> DataFrame:
-    return spark.createDataFrame([(i,) for i in ids], "cycle_id int")
-
-
 def _start(df: DataFrame, handler, settings: StreamSettings):
     writer = (df.writeStream.queryName(settings.name).foreachBatch(handler)
               .option("checkpointLocation", settings.checkpoint))
@@ -59,90 +46,30 @@ def _start(df: DataFrame, handler, settings: StreamSettings):
     return writer.start()
 
 
-def _meter_stream(spark: SparkSession, settings: StreamSettings, reduce, report, cfg: GridConfig, kind: str):
-    """``reduce`` gives what flagged readings add to a report, and ``report``
-    writes the touched cycles from all that was added to them."""
-    # One table per kind of stream: several may share a store.
-    path = f"{settings.store}/partial_results/{kind}"
-
+def _meter_stream(spark: SparkSession, settings: StreamSettings, report: MeterReport, cfg: GridConfig):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        added = reduce(quality.flag_readings(decode.decode_meter_readings(spread(batch)), cfg)).persist()
-        ids = _touched_cycles(added)
-        if ids:
-            tables.append_cycle_batch(added, path, batch_id)
-            report(tables.read_partitions(spark, path, "cycle_id", ids).drop("batch_id"), _cycles_frame(spark, ids), batch_id)
-        added.unpersist()
+        report.add(quality.flag_readings(decode.decode_meter_readings(spread(batch)), cfg), settings.store, batch_id)
 
     return _start(read_event_stream(spark, settings.source), handle, settings)
 
 
-def _stamped(df: DataFrame, cfg: GridConfig) -> DataFrame:
-    return df.withColumns({"processed_at": F.current_timestamp(), "source": F.lit(cfg.stream_source)})
-
-
-def write_district_tables(districts: DataFrame, store: str, touched: DataFrame, expected_districts: int,
-                          cfg: GridConfig = DEFAULT_CONFIG) -> None:
-    """Replaces the district rows, alerts and progress of the touched cycles."""
-    now = F.current_timestamp()
-    districts = districts.persist()
-    tables.write_partitions(_stamped(districts, cfg), f"{store}/district_consumption", "cycle_id", touched)
-    tables.write_partitions(grid.district_alerts(districts, now, cfg), f"{store}/district_alerts", "cycle_id", touched)
-    tables.write_partitions(grid.cycle_progress(districts, expected_districts, now, cfg),
-                            f"{store}/cycle_progress", "cycle_id", touched)
-    districts.unpersist()
-
-
-def write_quality_tables(report: DataFrame, store: str, touched: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> None:
-    """Replaces the quality report and the quality alerts of the touched cycles."""
-    report = report.persist()
-    tables.write_partitions(_stamped(report, cfg), f"{store}/data_quality_reports", "cycle_id", touched)
-    tables.write_partitions(quality.quality_alerts(report, F.current_timestamp(), cfg),
-                            f"{store}/data_quality_alerts", "cycle_id", touched)
-    report.unpersist()
-
-
-def write_bias_table(report: DataFrame, store: str, touched: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> None:
-    """Replaces the bias report of the touched cycles."""
-    tables.write_partitions(_stamped(report, cfg), f"{store}/data_quality_bias_reports", "cycle_id", touched)
-
-
 def start_district_stream(spark: SparkSession, settings: StreamSettings, expected_districts: int,
                           cfg: GridConfig = DEFAULT_CONFIG):
     """District table, its alerts and cycle progress, kept current."""
-    def reduce(flagged: DataFrame) -> DataFrame:
-        return grid.reading_sums(quality.complete_readings(flagged), DISTRICT_KEY)
-
-    def report(added: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        write_district_tables(grid.district_rows(grid.merge_sums(added, DISTRICT_KEY), cfg), settings.store,
-                              touched, expected_districts, cfg)
-
-    return _meter_stream(spark, settings, reduce, report, cfg, "district")
+    return _meter_stream(spark, settings, reports.district_report(expected_districts, cfg), cfg)
 
 
 def start_quality_stream(spark: SparkSession, settings: StreamSettings, expected_meters: int,
                          expected_districts: int, cfg: GridConfig = DEFAULT_CONFIG, exact: bool = True):
     """Per-cycle quality report and quality alerts. Unless ``exact``, distinct
     counts are estimated, and a batch adds one row per cycle instead of one per meter."""
-    def reduce(flagged: DataFrame) -> DataFrame:
-        return quality.cycle_tallies(flagged, exact)
-
-    def report(added: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        merged = quality.merge_tallies(added, expected_meters, expected_districts, exact, cfg)
-        write_quality_tables(merged, settings.store, touched, cfg)
-
-    return _meter_stream(spark, settings, reduce, report, cfg, "quality" if exact else "quality_sketches")
+    return _meter_stream(spark, settings, reports.quality_report(expected_meters, expected_districts, cfg, exact), cfg)
 
 
 def start_bias_stream(spark: SparkSession, settings: StreamSettings, expected_meters: int,
                       cfg: GridConfig = DEFAULT_CONFIG):
     """Per cycle, district and zone bias report."""
-    def reduce(flagged: DataFrame) -> DataFrame:
-        return grid.reading_sums(quality.complete_readings(flagged), BIAS_KEY)
-
-    def report(added: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        write_bias_table(grid.bias_rows(grid.merge_sums(added, BIAS_KEY), expected_meters), settings.store, touched, cfg)
-
-    return _meter_stream(spark, settings, reduce, report, cfg, "bias")
+    return _meter_stream(spark, settings, reports.bias_report(expected_meters, cfg), cfg)
 
 
 def start_rollup_publish_stream(spark: SparkSession, settings: StreamSettings,
@@ -151,22 +78,7 @@ def start_rollup_publish_stream(spark: SparkSession, settings: StreamSettings,
     """Distributor and concentrator totals of the touched cycles, republished
     as JSON messages each batch; the last message per key is the current one
     (``rollup.current_messages``)."""
-    out = sink or {"format": "parquet", "path": f"{settings.store}/published"}
-
-    def reduce(flagged: DataFrame) -> DataFrame:
-        return grid.reading_sums(quality.complete_readings(flagged), DISTRIBUTOR_KEY)
-
-    def report(added: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        distributors = rollup.distributor_rows(grid.merge_sums(added, DISTRIBUTOR_KEY)).persist()
-        messages = rollup.publish_rollup_events(distributors, rollup.concentrator_rollup(distributors, district_dim, cfg))
-        if out.get("format") == "kafka":
-            write_messages(messages, out)
-        else:
-            order = {"published_at": F.current_timestamp(), "published_batch": F.lit(int(batch_id))}
-            tables.append_batch(messages.withColumns(order), out["path"], batch_id)
-        distributors.unpersist()
-
-    return _meter_stream(spark, settings, reduce, report, cfg, "rollup")
+    return _meter_stream(spark, settings, reports.published_totals(district_dim, sink, cfg), cfg)
 
 
 def start_weather_stream(spark: SparkSession, settings: StreamSettings,

@@ -290,3 +290,19 @@ def test_pipeline_ends_with_its_first_stream(spark, scratch):
     with pytest.raises(Exception, match="made to fail"):
         jobs.await_pipeline(started, catch_up=True)
     assert not started["a"].isActive
+
+
+def test_stream_goes_on_from_a_backfill(spark, small_dir, scratch):
+    from gridlens.plans import backfill
+    inp = GridInputs(spark, small_dir)
+    late = F.col("kafka_timestamp") >= inp.meter_messages.agg(F.percentile_approx(F.unix_micros("kafka_timestamp"), 0.7)
+                                                             .alias("t")).select(F.timestamp_micros("t")).first()[0]
+    earlier = GridInputs.from_messages(inp, inp.meter_messages.filter(~late))
+    counts = {r.table: r for r in backfill.rebuild_reports(earlier, f"{scratch}/resumed/store").collect()}
+    assert counts["district_consumption"].rows == earlier.districts.count()
+    assert counts["data_quality_alerts"].rows == quality.quality_alerts(quality.cycle_quality_report(
+        earlier.flagged, earlier.expected_meters, inp.expected_districts)).count()
+    inp.meter_messages.filter(late).write.parquet(f"{scratch}/landing")
+    jobs._run_once(jobs.start_district_stream(spark, settings(scratch, "resumed", f"{scratch}/landing"), inp.expected_districts))
+    got = rows_by(tables.read_table(spark, f"{scratch}/resumed/store/district_consumption"), DISTRICT_KEY)
+    assert_same(got, rows_by(inp.districts, DISTRICT_KEY), grid.DISTRICT_MEASURES)
