@@ -18,6 +18,9 @@ class GridConfig:
     current_max: float = 200.0
     energy_min: float = 0.0
     energy_max: float = 10.0
+    # When cycle 1 began (UTC), and how long a cycle lasts.
+    first_cycle_start: str = "2026-03-02 00:00:00"
+    cycle_minutes: int = 15
     # Energy consistency: expected = V * I / 1000 * hours_per_cycle.
     hours_per_cycle: float = 0.25
     max_energy_error: float = 0.5

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from gridlens.config import DEFAULT_CONFIG, GridConfig
+
 # ISO-8601 date and time, 'T' or space separated, optional fraction, optional
 # 'Z' or numeric offset. Text without a zone is read in the session time zone,
 # which the library pins to UTC.
@@ -35,3 +37,15 @@ def minute_label(ts: Column | str, pattern: str = "HH:mm") -> Column:
     """Floors a timestamp to the minute and writes it with ``pattern``."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.date_format(F.date_trunc("minute", c), pattern)
+
+
+def cycle_start(cycle: Column, cfg: GridConfig = DEFAULT_CONFIG) -> Column:
+    """When a cycle begins; it ends when the next one begins."""
+    first = F.unix_micros(F.lit(cfg.first_cycle_start).cast("timestamp"))
+    return F.timestamp_micros(first + (cycle.cast("long") - 1) * cfg.cycle_minutes * 60_000_000)
+
+
+def cycle_at(time: Column, cfg: GridConfig = DEFAULT_CONFIG) -> Column:
+    """The cycle that a time falls into."""
+    since = F.unix_micros(time) - F.unix_micros(F.lit(cfg.first_cycle_start).cast("timestamp"))
+    return (F.floor(since / (cfg.cycle_minutes * 60_000_000)) + 1).cast("int")

@@ -214,6 +214,45 @@ def latest_news_metrics(model_runs: DataFrame) -> DataFrame:
             .select("created_at", "model_name", "accuracy", "f1_score", "total_rows"))
 
 
+def dashboard_panels(districts: DataFrame, progress: DataFrame, cycle: int | None = None,
+                     names: Iterable[str] | None = None) -> DataFrame:
+    """All figures of the operations view in one pass over the stored district rows.
+
+    ``panel`` is ``headline``, ``zone`` or ``district`` for the chosen cycle
+    (default: the latest) and districts (default: all that it has), or
+    ``history`` for each cycle of these districts. No rows if none are chosen.
+    """
+    if cycle is None:
+        cycle = districts.agg(F.max("cycle_id")).first()[0]
+    chosen = cycle_slice(districts, -1 if cycle is None else cycle, names)
+    rows = districts.withColumns({"chosen": F.col("cycle_id") == F.lit(cycle), "district_name": F.col("district")})
+    if names is None:
+        rows = rows.join(chosen.select("district").distinct(), "district", "left_semi")
+    else:
+        rows = rows.filter(F.col("district").isin(list(names)) & F.lit(not chosen.isEmpty()))
+
+    of_chosen, of_zone, of_district, of_cycle = [F.col(c) for c in ("chosen", "zone_type", "district", "cycle_id")]
+    levels = rows.groupingSets(
+        [[of_chosen], [of_chosen, of_zone], [of_chosen, of_district], [of_cycle, of_district]],
+        of_chosen, of_zone, of_district, of_cycle).agg(
+        F.grouping("zone_type").alias("no_zone"), F.grouping("district").alias("no_district"), F.grouping("cycle_id").alias("no_cycle"),
+        F.sum("total_energy_consumption").alias("total_energy"), F.avg("avg_voltage").alias("avg_voltage"),
+        F.sum("total_meters").cast("long").alias("total_meters"),
+        # Grouping replaces its own columns, so distinct districts are counted from a copy.
+        F.count_distinct("district_name").alias("district_count"),
+        F.count_if(F.col("district_status") != "normal").alias("alert_count"))
+    panel = (F.when(F.col("no_cycle") == 0, "history").when(F.col("no_zone") == 0, "zone")
+             .when(F.col("no_district") == 0, "district").otherwise("headline"))
+    item = (F.when(F.col("panel") == "headline", "all").when(F.col("panel") == "zone", F.col("zone_type"))
+            .otherwise(F.col("district")))
+    found = levels.withColumn("panel", panel).filter((F.col("panel") == "history") | F.col("chosen"))
+    found = found.withColumns({"item": item, "cycle_id": F.coalesce("cycle_id", F.lit(cycle).cast("int"))})
+    status = progress.select("cycle_id", F.col("status").alias("cycle_status"))
+    return found.join(status, "cycle_id", "left").select(
+        "panel", "cycle_id", "item", F.coalesce("cycle_status", F.lit("unknown")).alias("cycle_status"),
+        "total_energy", "avg_voltage", "total_meters", "district_count", "alert_count")
+
+
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """The sorted non-null values of a column (cycles to pick from, the
     districts of a cycle, districts with comparisons)."""

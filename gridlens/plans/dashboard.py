@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import grid, views
 from gridlens.plans.inputs import GridInputs
+from gridlens.session import new_work_dir
 from gridlens.sources.tables import read_table
+from gridlens.streaming.reports import district_report
 
 
 def _inputs(spark: SparkSession, data_dir: str, table: str | None) -> GridInputs:
@@ -82,6 +84,21 @@ def cycle_alert_feed(spark: SparkSession, data_dir: str, cycle: int | None = Non
     return views.cycle_alert_feed(grid.district_alerts(inp.districts, cfg=inp.cfg), inp.districts, cycle)
 
 
+def operations_dashboard(spark: SparkSession, data_dir: str, cycle: int | None = None,
+                         districts: Iterable[str] | None = None, store: str | None = None) -> DataFrame:
+    """Every panel of the operations view for a cycle and districts.
+
+    Reads only the district and progress tables below ``store``, which the
+    district stream keeps; without one they are built from the folder first.
+    """
+    if store is None:
+        inp = GridInputs(spark, data_dir)
+        store = new_work_dir(spark, "dashboard")
+        district_report(inp.expected_districts, inp.cfg).add(inp.flagged, store, 0)
+    return views.dashboard_panels(read_table(spark, f"{store}/district_consumption"),
+                                  read_table(spark, f"{store}/cycle_progress"), cycle, districts)
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.model_leaderboard(GridInputs(spark, data_dir).model_runs)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridlens.operators import grid, news
 from gridlens.plans.inputs import GridInputs
-from gridlens.session import new_work_dir
+from gridlens.session import checkpoint_root, new_work_dir
 from gridlens.sources import decode, tables
 
 
@@ -76,6 +76,7 @@ def run_news_analysis(inp: GridInputs, store: str) -> DataFrame:
     none when there are too few items or categories.
     """
     spark = inp.spark
+    checkpoint_root(spark)
     items = _items(inp).persist()
     trained = news.train_news_classifier(items, inp.cfg)
     if trained is None:
@@ -88,13 +89,12 @@ def run_news_analysis(inp: GridInputs, store: str) -> DataFrame:
             "analyzed_at timestamp, source string"))
     store_news_metrics(spark, store, trained.metrics)
     reports = news.analyze_news(items, trained.model, _state(inp), inp.cfg.news_scoring_rows,
-                                cfg=inp.cfg)
+                                cfg=inp.cfg).checkpoint()  # what is stored is what is returned
     keys = ["title", "district"]
     bucketed = reports.withColumn("bucket", tables.key_bucket(keys))
     tables.write_keyed_table(spark, f"{store}/nlp_reports", bucketed, keys, "bucket")
     items.unpersist()
-    stored = tables.read_table(spark, f"{store}/nlp_reports").drop("bucket")
-    return stored
+    return reports
 
 
 def news_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,12 @@ TOPIC_MESSAGE = _struct(
     ("kafka_timestamp", TS), ("value", S),
 )
 
+# A message set aside because it cannot be used.
+QUARANTINED = _struct(
+    ("topic", S), ("kafka_partition", I), ("kafka_offset", L),
+    ("kafka_timestamp", TS), ("reason", S), ("value", S),
+)
+
 METER_READING = _struct(
     ("level", S), ("cycle_id", I), ("city", S), ("meter_id", S),
     ("distributor_id", S), ("concentrator_id", S), ("district", S),

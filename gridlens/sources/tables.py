@@ -163,3 +163,24 @@ def append_cycle_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .hint("rebalance", "cycle_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("cycle_id", "batch_id").parquet(path))
+
+
+def append_new(df: DataFrame, path: str, keys, block: Column, batch_id: int) -> None:
+    """Appends the rows whose key the table does not have yet, one row per key.
+
+    ``block`` puts keys that arrive together into one partition, so that only
+    a few are searched for each batch. Writing the same batch again replaces it.
+    """
+    spark = df.sparkSession
+    batch = batch_key(spark, batch_id)
+    rows = df.dropDuplicates(list(keys)).withColumns({"block": block, "batch_id": F.lit(batch)}).persist()
+    blocks = [r.block for r in rows.select("block").distinct().collect()]
+    known = [b for b in blocks if table_exists(spark, f"{path}/block={b}")]
+    new = rows
+    if known:
+        earlier = read_folders(spark, path, "block", known).filter(F.col("batch_id").cast("string") != batch).select(*keys)
+        new = rows.join(earlier, list(keys), "left_anti").select(*rows.columns)
+    if blocks:
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("block", "batch_id").parquet(path))
+    rows.unpersist()

@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQueryListener
 from gridlens.config import DEFAULT_CONFIG, GridConfig
 from gridlens.operators import cycles, grid, quality, rollup, weather
 from gridlens.plans.inputs import GridInputs
-from gridlens.schemas import NEWS_ITEM, WEATHER_OBSERVATION
+from gridlens.schemas import NEWS_ITEM, QUARANTINED, WEATHER_OBSERVATION
 from gridlens.session import new_work_dir
-from gridlens.sources import decode, tables
+from gridlens.sources import decode, tables, validate
 from gridlens.sources.archive import route_grid_topics
 from gridlens.sources.store import GridStore
 from gridlens.sources.topics import read_event_stream, spread
@@ -110,6 +110,22 @@ def start_news_stream(spark: SparkSession, settings: StreamSettings):
     return _start(read_event_stream(spark, settings.source), handle, settings)
 
 
+def start_quarantine_stream(spark: SparkSession, settings: StreamSettings, block_size: int = 1_000_000):
+    """Sets unusable messages of all topics aside with the reason.
+
+    A message is known by topic, partition and offset and is kept once,
+    however often it is delivered. ``block_size`` offsets of a partition lie
+    together, so a batch is compared with few of the messages kept.
+    """
+    block = F.concat_ws("-", "topic", "kafka_partition", F.floor(F.col("kafka_offset") / block_size))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tables.append_new(validate.unusable_messages(spread(batch)), f"{settings.store}/quarantine",
+                          ["topic", "kafka_partition", "kafka_offset"], block, batch_id)
+
+    return _start(read_event_stream(spark, settings.source), handle, settings)
+
+
 def start_archive_stream(spark: SparkSession, settings: StreamSettings, ledger: DataFrame,
                          expected_concentrators: int, purge: bool = True):
     """Archives the grid topics, completes cycles in the ledger with their
@@ -220,6 +236,15 @@ def rollup_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.current_messages(tables.read_table(spark, f"{s.store}/published"))
 
 
+def message_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replays all topics through the quarantine stream; the messages set aside."""
+    inp = GridInputs(spark, data_dir)
+    s = _settings(spark, inp, "quarantine_stream", "meter_messages")
+    s.source["path"] = [inp.path(t) for t in ("meter_messages", "rollup_messages", "weather_messages", "news_messages")]
+    _run_once(start_quarantine_stream(spark, s))
+    return tables.read_table(spark, f"{s.store}/quarantine", QUARANTINED)
+
+
 class StreamCounts(StreamingQueryListener):
     """Adds up the batches and rows of every stream, however long it runs."""
 
