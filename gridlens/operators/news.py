@@ -237,11 +237,13 @@ def train_news_classifier(items: DataFrame, cfg: GridConfig = DEFAULT_CONFIG
     Returns None when there are too few rows or categories.
     """
     spark = items.sparkSession
-    items = items.persist()
+    own_cache = not items.is_cached  # a cache of the caller's stays
+    items = items.persist() if own_cache else items
     stats = items.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("category").alias("k")).first()
     n, k = stats["n"], stats["k"]
     if n < cfg.news_min_rows or k < cfg.news_min_classes:
-        items.unpersist()
+        if own_cache:
+            items.unpersist()
         return None
     smallest = items.groupBy("category").count().agg(F.min("count")).first()[0]
     stratum = "category" if smallest >= 2 else None
@@ -250,7 +252,8 @@ def train_news_classifier(items: DataFrame, cfg: GridConfig = DEFAULT_CONFIG
     train = split.filter(~F.col("is_test"))
     test = split.filter(F.col("is_test"))
     n_test = test.count()
-    items.unpersist()
+    if own_cache:
+        items.unpersist()
     t0 = time.perf_counter()
     model = fit_tfidf_classifier(train, cfg)
     t1 = time.perf_counter()
