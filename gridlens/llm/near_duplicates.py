@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from gridlens.llm import words
 from gridlens.llm.components import connected_components
+from gridlens.llm.prefilter import that_may_match
 from gridlens.llm.tables import stored
 
 # What one group holds at most: about this many documents and shingles.
@@ -213,7 +214,9 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     units = stored(units, "units")
     needed = grouped.join(units.select("row").distinct(), "row", "left_semi").select(
         "row", "copies", F.col("doc_id").alias("id"), F.col("digest").alias("text_digest"))
-    texts = _texts(docs).join(needed, F.col("doc_id").eqNullSafe(F.col("id")) & (
+    # Few texts are compared at all, so the others are left out before the join shuffles them.
+    texts = that_may_match(_texts(docs), "digest", needed.select(F.col("text_digest").alias("digest")))
+    texts = texts.join(needed, F.col("doc_id").eqNullSafe(F.col("id")) & (
         F.col("digest") == F.col("text_digest"))).select("row", "copies", "text")
     compared = stored(units.join(texts, "row").groupBy("group", "part").applyInPandas(
         _opened(shingle_words, percent), "row long, root long, links long"), "links")
