@@ -9,13 +9,14 @@ _ROW_BITS = 20
 
 
 def that_may_match(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose 64-bit hash may be among those in the same column of ``values``.
+    """The rows of ``df`` whose value in a column may be among those that ``values`` has there.
 
-    The hashes are entered in a bit table of fixed size, which every task gets.
-    None that is there is missed. Others pass by chance, the more the fuller
+    Hashes of these are entered in a bit table of fixed size, which every task
+    gets. None that is there is missed. Others pass by chance, the more the fuller
     the table, so an exact join has to follow.
     """
-    row, bit = F.shiftrightunsigned(column, 64 - _ROW_BITS), F.shiftrightunsigned(column, 58 - _ROW_BITS).bitwiseAND(F.lit(63))
+    digest = F.xxhash64(column)
+    row, bit = F.shiftrightunsigned(digest, 64 - _ROW_BITS), F.shiftrightunsigned(digest, 58 - _ROW_BITS).bitwiseAND(F.lit(63))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
     table = values.groupBy(row.alias("table_row")).agg(F.bit_or(mask).alias("table_bits"))
     found = df.join(F.broadcast(table), row == F.col("table_row"))
