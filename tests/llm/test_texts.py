@@ -157,3 +157,15 @@ def test_personal_data(spark):
         assert [(s.kind, s.start, s.end) for s in spans if s.kind != "iban"] == expected
     assert [(s.kind, s.start, s.end) for s in found[-2]] == [("iban", 5, 32)] and not found[-1]
     assert [len(s) for s in found[601:604]] == [0, 0, 1]
+
+
+def test_unknown_languages_leave_the_corpus(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumns({"score": F.lit(7), "accepted": F.lit("x")})
+    foreign = table.limit(5).withColumns({"text": F.lit("Все люди рождаются свободными и равными " * 9), "lang": F.lit(None).cast("string"),
+                                          "doc_id": -1 - F.col("doc_id")})
+    kept = corpus_pipeline.keep_known_languages(spark, table.unionByName(foreign), data_root)
+    assert kept.columns == table.columns
+    rows = kept.select("doc_id", "lang", "score", "accepted").collect()
+    assert all(r.doc_id >= 0 and (r.score, r.accepted) == (7, "x") for r in rows) and len(rows) > 0.99 * table.count()
+    given = {r.doc_id: r.lang for r in table.collect()}
+    assert sum(given[r.doc_id] == r.lang for r in rows) > 0.97 * len(rows)
