@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridlens.llm.exact_dedup import drop_exact_copies
 from gridlens.llm.language import fit_languages, identify_language
@@ -26,8 +26,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     The language found replaces the one that came with the document.
     """
-    found = identify_language(docs, fit_languages(docs), docs.columns)
-    return found.filter("accepted").withColumn("lang", found["lang_pred"]).select(*docs.columns)
+    own = {name: f"own_{i}" for i, name in enumerate(docs.columns)}  # documents may have columns named like what is found
+    renamed = docs.select(*[F.col(f"`{name}`").alias(column) for name, column in own.items()], "text")
+    found = identify_language(renamed, fit_languages(docs), list(own.values())).filter("accepted")
+    return found.select(*[F.col("lang_pred" if name == "lang" else column).alias(name) for name, column in own.items()])
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
