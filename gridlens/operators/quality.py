@@ -146,7 +146,11 @@ def cycle_quality_report(flagged: DataFrame, expected_meters: int, expected_dist
     With ``exact=False`` the three distinct counts are estimated from sketches,
     which spares the shuffle of all meters.
     """
-    return merge_tallies(cycle_tallies(flagged, exact), expected_meters, expected_districts, exact, cfg)
+    if not exact:
+        return merge_tallies(cycle_tallies(flagged, False), expected_meters, expected_districts, False, cfg)
+    report = flagged.filter(F.col("cycle_id").isNotNull()).groupBy("cycle_id").agg(
+        *[F.count_distinct(c).cast("long").alias(name) for name, c in _DISTINCT.items()], *_flag_counts())
+    return coverage_metrics(report, expected_meters, expected_districts, cfg).select(*REPORT_COLUMNS)
 
 
 def coverage_metrics(report: DataFrame, expected_meters: int, expected_districts: int,

@@ -9,12 +9,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from brute import REQUIRED, decode_meter, flag, parse_time, same
-from gridlens.operators import incidents, meters, views, weather
+from brute import REQUIRED, decode_meter, flag, same
+from gridlens.operators import incidents, meters, weather
 from gridlens.plans import dashboard, field
 from gridlens.plans.inputs import GridInputs
 from gridlens.schemas import TOPIC_MESSAGE
-from gridlens.sources import decode, tables, validate
+from gridlens.sources import tables, validate
 from gridlens.streaming import jobs
 
 START = dt.datetime(2026, 3, 2)
