@@ -37,14 +37,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data per document: counts, a digest of the checked spans, and all spans."""
+    """Personal data per document: counts, a digest of the checked spans, and all spans with their scores."""
     found = personal_data.find_personal_data(read(spark, folder, "documents"))
     of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     base = F.filter("spans", lambda s: s["kind"] != "iban")
     return found.select(
         "doc_id", *[of_kind(k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")],
         F.sha2(personal_data.span_text(base), 256).alias("base_sha256"),
-        personal_data.span_text(F.col("spans")).alias("spans"))
+        personal_data.span_text(F.col("spans")).alias("spans"), F.col("spans.score").alias("scores"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

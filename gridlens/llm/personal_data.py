@@ -27,6 +27,9 @@ PATTERNS = {
 _HINTS = {"email": "@", "phone": "+"}
 
 BASE_SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9}
+# So many spans are put together at a time.
+PORTION = 128
+_SPAN = "struct<kind:string,start:int,end:int,score:double,match:string>"
 # Words within CONTEXT characters before a span, and what they add to its score.
 CONTEXT = 40
 CONTEXT_WORDS = {
@@ -87,8 +90,19 @@ def _spans(kind: str, text: Column, matches: Column) -> Column:
 
     pairs = F.filter(F.arrays_zip(pieces.alias("piece"), matches.alias("match")),
                      lambda p: p["match"].isNotNull())
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double,match:string>>")
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
+    none = F.array().cast(f"array<{_SPAN}>")
+    # Appending copies what is there, so long lists are put together from short ones.
+    portions = F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / PORTION).cast("int")), lambda k: F.aggregate(
+        F.slice(pairs, k * PORTION + 1, F.lit(PORTION)), F.struct(F.lit(0).alias("at"), none.alias("spans")), add))
+
+    def follow(state: Column, portion: Column) -> Column:
+        moved = F.transform(portion["spans"], lambda s: F.struct(
+            s["kind"].alias("kind"), (s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"),
+            s["score"].alias("score"), s["match"].alias("match")))
+        return F.struct((state["at"] + portion["at"]).alias("at"), F.array_append(state["spans"], moved).alias("spans"))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{_SPAN}>>").alias("spans"))
+    found = F.flatten(F.aggregate(portions, nothing, follow)["spans"])
     return F.when(F.size(matches) == 0, none).otherwise(
         F.filter(found, lambda s: _confirmed(kind, s["match"])))
 
