@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from gridlens.llm.words import pieces as portions
+
 SPACE = "▁"
 # Kinds of pieces in a model file.
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
@@ -132,8 +134,7 @@ def encode_texts(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model.value)
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
+            for part in portions(batch, len(keep)):
                 texts = part.column(len(keep)).to_pylist()
                 ids = encoder.encode(texts)
                 at = np.cumsum([0, *map(len, ids)], dtype=np.int32)
