@@ -18,6 +18,8 @@ from gridlens.llm.tables import stored
 
 # Blocks that each source's documents are dealt into; budgets are met to half a block.
 BLOCKS = 256
+# The part of a pass over which the documents of one block are spread.
+WITHIN_BLOCK = 1e-6
 
 
 def _bisect(holds: Callable[[list[float]], list[bool]], ways: int = 16, rounds: int = 6) -> float:
@@ -95,7 +97,10 @@ def _planned(docs: DataFrame, entropy: float | None, repetition: float | None, b
     rows = docs.select(F.struct("*").alias("doc"), tokens.alias("tokens"), block.alias("block"))
     used = rows.join(plan, F.col("doc.source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
     used = used.filter("uses > 0").withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("uses") - 1)))
-    place = (F.col("repeat") + _uniform(F.lit(seed), F.col("repeat").cast("long"), "b")) / F.col("passes")
+    # A block's documents stay together; each has a place of its own, so that ranges of places can be as small as needed.
+    of_block = _uniform(F.lit(seed), F.col("repeat").cast("long"), "b") * (1 - WITHIN_BLOCK)
+    of_document = _uniform(F.lit(seed), "doc.doc_id", "doc.text") * WITHIN_BLOCK
+    place = (F.col("repeat") + of_block + of_document) / F.col("passes")
     return used.select("doc", "tokens", "weight", "repeat", place.alias("place"))
 
 

@@ -159,6 +159,25 @@ def test_personal_data(spark):
     assert [len(s) for s in found[601:604]] == [0, 0, 1]
 
 
+def test_words_before_a_number_change_its_score(spark):
+    texts = ["server 10.0.0.1", "see version 10.0.0.1"]
+    found = personal_data.find_personal_data(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [[s.score for s in r.spans] for r in found] == [[0.6], [0.2]]
+
+
+def test_positions_in_a_text_with_many_spans(spark):
+    text = "é" + " at 10.0.0.1" * 3000
+    (row,) = personal_data.find_personal_data(docs(spark, [text])).collect()
+    assert [(s.start, s.end) for s in row.spans if s.kind == "ip"] == [(5 + 12 * k, 13 + 12 * k) for k in range(3000)]
+
+
+def test_places_in_the_training_order_differ(spark):
+    places = [r.place for r in mixing.mix_sources(spark.createDataFrame(
+        [(i, f"text {i}", "a" if i % 3 else "b") for i in range(3000)], "doc_id long, text string, source string"),
+        repetition=2.0).collect()]
+    assert len(set(places)) == len(places) >= 3000
+
+
 def test_unknown_languages_leave_the_corpus(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumns({"score": F.lit(7), "accepted": F.lit("x")})
     foreign = table.limit(5).withColumns({"text": F.lit("Все люди рождаются свободными и равными " * 9), "lang": F.lit(None).cast("string"),
