@@ -23,6 +23,20 @@ def numbered_cycles(readings: DataFrame) -> DataFrame:
     return number_rows_distributed(readings.select("cycle_id").distinct(), [F.col("cycle_id")], "number")
 
 
+def measured_readings(readings: DataFrame, cfg: GridConfig = DEFAULT_CONFIG, *columns: str) -> DataFrame:
+    """Each meter's valid reading of a cycle that was delivered last: ``meter_id, cycle_id,
+    energy_consumption`` and the given columns.
+
+    Readings need the broker columns ``kafka_timestamp, kafka_partition, kafka_offset``.
+    """
+    energy = F.col("energy_consumption")
+    valid = energy.isNotNull() & ~F.isnan(energy) & energy.between(cfg.energy_min, cfg.energy_max)
+    delivered = F.struct("kafka_timestamp", "kafka_partition", "kafka_offset")
+    return (_identified(readings).filter(valid).groupBy("meter_id", "cycle_id")
+            .agg(F.max_by(F.struct("energy_consumption", *columns), delivered).alias("last"))
+            .select("meter_id", "cycle_id", "last.*"))
+
+
 def meter_load_curve(readings: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> DataFrame:
     """One energy value per meter and cycle, from its first to its last measured one.
 
@@ -32,11 +46,7 @@ def meter_load_curve(readings: DataFrame, cfg: GridConfig = DEFAULT_CONFIG) -> D
     """
     readings = _identified(readings)
     cycles = small_dimension(numbered_cycles(readings), cfg)
-    energy = F.col("energy_consumption")
-    valid = energy.isNotNull() & ~F.isnan(energy) & energy.between(cfg.energy_min, cfg.energy_max)
-    delivered = F.struct("kafka_timestamp", "kafka_partition", "kafka_offset")
-    measured = (readings.filter(valid).groupBy("meter_id", "cycle_id")
-                .agg(F.max_by("energy_consumption", delivered).alias("energy")).join(cycles, "cycle_id"))
+    measured = measured_readings(readings, cfg).withColumnRenamed("energy_consumption", "energy").join(cycles, "cycle_id")
 
     after = Window.partitionBy("meter_id").orderBy("cycle_id")
     stretch = measured.withColumns({

@@ -13,8 +13,7 @@ from gridlens.sources import decode, validate
 def meter_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free load curve of every meter, with estimates marked."""
     inp = GridInputs(spark, data_dir)
-    readings = decode.decode_meter_readings(inp.meter_messages, ("kafka_partition", "kafka_offset", "kafka_timestamp"))
-    return meters.meter_load_curve(readings, inp.cfg)
+    return meters.meter_load_curve(inp.delivered_readings, inp.cfg)
 
 
 def meter_maintenance_report(spark: SparkSession, data_dir: str) -> DataFrame:

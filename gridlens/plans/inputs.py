@@ -2,8 +2,8 @@
 
 A folder holds one Parquet table per name: the topic dumps
 ``meter_messages``, ``rollup_messages``, ``weather_messages`` and
-``news_messages``, and the stores ``grid_districts``, ``model_runs`` and
-``cycle_ledger``. Every derived frame is lazy; Catalyst prunes the columns
+``news_messages``, and the stores ``grid_districts``, ``model_runs``,
+``cycle_ledger`` and ``load_forecasts``. Every derived frame is lazy; Catalyst prunes the columns
 and pushes the filters of each job down to the scans.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridlens.config import (CONCENTRATOR_TOPIC, DEFAULT_CONFIG, DISTRIBUTOR_TOPIC, GridConfig)
 from gridlens.operators import grid, quality, rollup
-from gridlens.schemas import CYCLE_LEDGER, GRID_DISTRICT, MODEL_RUN
+from gridlens.schemas import CYCLE_LEDGER, GRID_DISTRICT, LOAD_FORECAST, MODEL_RUN
 from gridlens.session import prepare_session
 from gridlens.sources import decode
 from gridlens.sources.archive import route_grid_topics
@@ -57,6 +57,10 @@ class GridInputs:
     def cycle_ledger(self) -> DataFrame:
         return self.spark.read.schema(CYCLE_LEDGER).parquet(self.path("cycle_ledger"))
 
+    @cached_property
+    def load_forecasts(self) -> DataFrame:
+        return self.spark.read.schema(LOAD_FORECAST).parquet(self.path("load_forecasts"))
+
     @cached_property
     def expected_districts(self) -> int:
         return self.grid_districts.count()
@@ -70,6 +74,11 @@ class GridInputs:
     def readings(self) -> DataFrame:
         return decode.decode_meter_readings(self.meter_messages)
 
+    @cached_property
+    def delivered_readings(self) -> DataFrame:
+        """Readings with the broker columns that tell replays and the last delivery."""
+        return decode.decode_meter_readings(self.meter_messages, ("kafka_partition", "kafka_offset", "kafka_timestamp"))
+
     @cached_property
     def flagged(self) -> DataFrame:
         return quality.flag_readings(self.readings, self.cfg)

@@ -88,6 +88,12 @@ MODEL_RUN = _struct(
     ("train_rows", L), ("test_rows", L), ("total_rows", L),
 )
 
+LOAD_FORECAST = _struct(
+    ("forecast_id", L), ("model_name", S), ("predicted_cycle_id", I),
+    ("based_on_cycle_id", I), ("district", S), ("concentrator_id", S),
+    ("predicted_consumption", D), ("prediction_generated_at", TS),
+)
+
 # Grouping key of a district consumption row.
 DISTRICT_KEY = ("cycle_id", "city", "district", "zone_type", "latitude",
                 "longitude", "concentrator_id")
