@@ -7,7 +7,7 @@ before the shuffle and never lands in one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from gridlens.config import DEFAULT_CONFIG, GridConfig
 from gridlens.functions.coerce import safe_ratio
@@ -174,3 +174,21 @@ def latest_per_key(df: DataFrame, keys, order: Column) -> DataFrame:
 def latest_district_state(totals: DataFrame) -> DataFrame:
     """Each district's row of its highest cycle."""
     return latest_per_key(totals, ["district"], F.col("cycle_id")).select(*totals.columns)
+
+
+def district_name_variants(districts: DataFrame) -> DataFrame:
+    """Spellings of a district's name that differ only by case or surrounding white space.
+
+    Takes district consumption rows and returns one row per spelling of names
+    that have several, with the share of the name's meters it holds.
+    """
+    name = F.lower(F.regexp_replace("district", r"(?U)^\s+|\s+$", ""))
+    spellings = districts.filter(F.col("district").isNotNull()).groupBy(name.alias("name_group"), "district").agg(
+        F.count_distinct("cycle_id").alias("cycle_count"), F.count(F.lit(1)).alias("row_count"),
+        F.sum("total_meters").alias("total_meters"), F.sum("total_energy_consumption").alias("total_energy_consumption"))
+    group = Window.partitionBy("name_group")
+    return spellings.select(
+        "name_group", "district", F.count(F.lit(1)).over(group).alias("group_spellings"), "cycle_count", "row_count",
+        "total_meters", "total_energy_consumption",
+        (F.col("total_meters") / F.sum("total_meters").over(group) * 100).alias("meter_share_percent")
+    ).filter("group_spellings > 1")

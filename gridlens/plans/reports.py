@@ -99,3 +99,8 @@ def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def concentrator_status_check(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = GridInputs(spark, data_dir)
     return rollup.concentrator_status_check(inp.reported_concentrators, inp.concentrators)
+
+
+def district_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings that split a district's consumption into several groups."""
+    return grid.district_name_variants(GridInputs(spark, data_dir).districts)

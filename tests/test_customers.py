@@ -10,7 +10,7 @@ import pytest
 
 from brute import decode_meter, same
 from gridlens.operators import customers, demand
-from gridlens.plans import customers as jobs, field
+from gridlens.plans import customers as jobs, field, reports
 from gridlens.plans.inputs import GridInputs
 
 START = dt.datetime(2026, 3, 2)
@@ -191,3 +191,20 @@ def test_demand_response_of_the_best_model(spark, small_dir):
         f = expected[r.predicted_cycle_id, r.concentrator_id]
         assert r.remaining_load + r.expected_relief > 0.8 * limits[f.based_on_cycle_id, r.concentrator_id] - 1e-9
     assert jobs.demand_response_plan(spark, small_dir).columns == list(plan[0].__fields__)
+
+
+def test_spellings_of_district_names(spark, small_dir):
+    rows = [r for r in GridInputs(spark, small_dir).districts.collect() if r.district is not None]
+    groups = defaultdict(lambda: defaultdict(list))
+    for r in rows:
+        groups[r.district.strip().lower()][r.district].append(r)
+    want = {}
+    for name, spellings in groups.items():
+        everyone = sum(r.total_meters for own in spellings.values() for r in own)
+        for spelling, own in spellings.items():
+            if len(spellings) > 1:
+                n = sum(r.total_meters for r in own)
+                want[name, spelling] = (len(spellings), len({r.cycle_id for r in own}), len(own), n,
+                                        sum(r.total_energy_consumption for r in own), n / everyone * 100)
+    assert want
+    assert_same(reports.district_name_variants(spark, small_dir).collect(), want, 2)
