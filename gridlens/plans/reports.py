@@ -13,6 +13,8 @@ from gridlens.plans.inputs import GridInputs
 from gridlens.session import new_work_dir
 from gridlens.sources.encode import write_messages
 
+_FLAGS = (*quality.FLAG_COLUMNS, "invalid_record")
+
 
 def decode_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed meter readings of the meter topic."""
@@ -40,7 +42,8 @@ def cycle_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quality_report(inp: GridInputs, exact: bool) -> DataFrame:
-    return quality.cycle_quality_report(inp.flagged, inp.expected_meters,
+    flagged = inp.stored(inp.flagged.select("cycle_id", "meter_id", "district", "zone_type", *_FLAGS))
+    return quality.cycle_quality_report(flagged, quality.expected_meter_count(flagged),
                                         inp.expected_districts, exact=exact, cfg=inp.cfg)
 
 
