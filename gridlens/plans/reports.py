@@ -62,7 +62,10 @@ def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = GridInputs(spark, data_dir)
-    return grid.bias_report(inp.complete, inp.expected_meters)
+    flagged = inp.stored(inp.flagged.select(
+        "cycle_id", "meter_id", "district", "zone_type", "energy_consumption", "voltage", "current", "status",
+        "event_time", *_FLAGS))
+    return grid.bias_report(quality.complete_readings(flagged), quality.expected_meter_count(flagged))
 
 
 def district_cycle_totals(spark: SparkSession, data_dir: str) -> DataFrame:
