@@ -33,12 +33,12 @@ def rebuild_reports(inp: GridInputs, store: str) -> DataFrame:
     """Writes the report tables below ``store``, a new folder, with the partial
     results that the monitoring streams go on from. Returns per-table row and
     cycle counts read back from what was written."""
-    flagged = inp.flagged.persist()
+    flagged = inp.stored(inp.flagged)
+    expected_meters = quality.expected_meter_count(flagged)
     for report in (reports.district_report(inp.expected_districts, inp.cfg),
-                   reports.quality_report(inp.expected_meters, inp.expected_districts, inp.cfg),
-                   reports.bias_report(inp.expected_meters, inp.cfg)):
+                   reports.quality_report(expected_meters, inp.expected_districts, inp.cfg),
+                   reports.bias_report(expected_meters, inp.cfg)):
         report.add(flagged, store, 0)
-    flagged.unpersist()
     summary = None
     for name in REPORT_TABLES:
         counts = tables.read_table(inp.spark, f"{store}/{name}").agg(
