@@ -145,10 +145,8 @@ def sticky_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = decode.decode_meter_readings(
         inp.meter_messages, ("kafka_partition", "kafka_offset", "kafka_timestamp"))
     # Written once, since both histories read the flagged readings several times.
-    path = new_work_dir(spark, "alert_history") + "/flagged_readings"
-    quality.flag_readings(readings, inp.cfg).write.parquet(path)
-    flagged = spark.read.parquet(path)
+    flagged = inp.stored(quality.flag_readings(readings, inp.cfg))
     districts = district_alert_history(flagged, cfg=inp.cfg)
-    cycles = quality_alert_history(flagged, inp.expected_meters, inp.expected_districts,
+    cycles = quality_alert_history(flagged, quality.expected_meter_count(flagged), inp.expected_districts,
                                    cfg=inp.cfg)
     return districts.unionByName(cycles, allowMissingColumns=True)
