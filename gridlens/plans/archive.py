@@ -109,14 +109,19 @@ def upsert_district_table(spark: SparkSession, data_dir: str,
     split = F.lit(split_time)
     msgs = inp.meter_messages
     before = GridInputs.from_messages(inp, msgs.filter(F.col("kafka_timestamp") < split))
-    tables.write_partitions(before.districts, path, "cycle_id")
+    # District rows and cycles are few; each is computed once, however often it is written.
+    earlier = before.districts.persist()
+    tables.write_partitions(earlier, path, "cycle_id")
+    earlier.unpersist()
     touched = (decode.decode_meter_readings(
         msgs.filter(F.col("kafka_timestamp") >= split), ("kafka_partition",))
-        .select("cycle_id").filter(F.col("cycle_id").isNotNull()).distinct())
+        .select("cycle_id").filter(F.col("cycle_id").isNotNull()).distinct()).persist()
     affected = inp.complete.join(cycles.cycle_set(touched), "cycle_id", "left_semi")
-    update = grid.district_consumption(affected, inp.cfg)
+    update = grid.district_consumption(affected, inp.cfg).persist()
     for _ in range(2):
         tables.write_partitions(update, path, "cycle_id", touched)
+    update.unpersist()
+    touched.unpersist()
     return tables.read_table(spark, path).select(*inp.districts.columns)
 
 
