@@ -19,8 +19,10 @@ def anonymous_load_release(spark: SparkSession, data_dir: str, least_meters: int
 def customer_usage_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's hourly consumption, compared with the mean of the district."""
     inp = GridInputs(spark, data_dir)
-    curve = meters.meter_load_curve(inp.delivered_readings, inp.cfg)
-    return customers.customer_usage_statement(curve, customers.usual_districts(inp.delivered_readings), inp.cfg)
+    readings = inp.stored(inp.delivered_readings.select(
+        "meter_id", "cycle_id", "district", "energy_consumption", "kafka_timestamp", "kafka_partition", "kafka_offset"))
+    curve = meters.meter_load_curve(readings, inp.cfg)
+    return customers.customer_usage_statement(curve, customers.usual_districts(readings), inp.cfg)
 
 
 def meter_tampering_suspects(spark: SparkSession, data_dir: str, least_cycles: int = 8) -> DataFrame:
