@@ -144,7 +144,8 @@ def consumption_heatmap(districts: DataFrame, n: int = 100, pattern: str = "HH:m
                          [F.col("last_meter_timestamp").desc(), *_key_order()])
     cells = (newest.select("district", minute_label("last_meter_timestamp", pattern).alias("label"),
                            "total_energy_consumption")
-             .groupBy("district", "label").agg(F.sum("total_energy_consumption").alias("e")))
+             .groupBy("district", "label").agg(F.sum("total_energy_consumption").alias("e"))
+             .persist())  # at most n rows, needed for the labels and for the cells
     labels = sorted(r[0] for r in cells.select("label").distinct().collect())
     if not labels:
         return cells.select("district", "label", F.col("e").alias("total_energy"))
