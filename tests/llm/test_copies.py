@@ -194,6 +194,22 @@ def test_most_passages_with_edits_are_found(spark):
     assert found <= {(100 + i, i) for i in range(80)} and len(found) >= 72
 
 
+def test_edited_passages_around_a_line_of_an_earlier_document(spark):
+    """Each of 60 made-up lines recurs in two later texts, within a passage of which one has a word changed."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(60):
+        line = prose(rng, 44)
+        passage = f"{prose(rng, 8)} {line} {prose(rng, 8)}"
+        edited = passage.split()
+        edited[rng.randrange(13, 47)] = "edited"
+        rows += [(i, f"{prose(rng, 60)} {line} {prose(rng, 60)}"),
+                 (100 + i, f"{prose(rng, 60)} {' '.join(edited)} {prose(rng, 60)}"),
+                 (200 + i, f"{prose(rng, 60)} {passage} {prose(rng, 60)}")]
+    found = {(r.doc_id, r.first_id) for r in passages.repeated_passages(frame(spark, rows)).collect()}
+    assert found <= {(200 + i, 100 + i) for i in range(60)} and len(found) >= 57
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert exact_dedup.exact_groups(none).count() == exact_dedup.drop_exact_copies(none).count() == 0
