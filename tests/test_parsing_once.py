@@ -54,3 +54,11 @@ def test_archiving_keeps_no_payloads_in_memory(spark, scratch, monkeypatch):
     assert store.append_archives(routed) == {"meter_archive": [1, 2, 3, 4]}
     assert store.archive("meter_archive").count() == 20
     assert not [columns for columns in kept if "payload" in columns]
+
+
+def test_a_large_cycle_is_archived_by_every_task_that_reads_it(spark, scratch):
+    store = GridStore(spark, f"{scratch}/store")
+    store.append_archives(route_grid_topics(meter_messages(spark, meters=30, cycles=1).repartition(3)))
+    stored = store.archive("meter_archive")
+    assert stored.count() == 30
+    assert len(stored.inputFiles()) == 3
