@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.operators import grid, quality, rollup
 from gridlens.plans.inputs import GridInputs
 from gridlens.session import new_work_dir
+from gridlens.sources import decode
 from gridlens.sources.encode import write_messages
 
 _FLAGS = (*quality.FLAG_COLUMNS, "invalid_record")
@@ -42,7 +43,9 @@ def cycle_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quality_report(inp: GridInputs, exact: bool) -> DataFrame:
-    flagged = inp.stored(inp.flagged.select("cycle_id", "meter_id", "district", "zone_type", *_FLAGS))
+    readings = decode.decode_meter_readings(inp.meter_messages, (), quality.REQUIRED_FIELDS)
+    flagged = inp.stored(quality.flag_readings(readings, inp.cfg)
+                         .select("cycle_id", "meter_id", "district", "zone_type", *_FLAGS))
     return quality.cycle_quality_report(flagged, quality.expected_meter_count(flagged),
                                         inp.expected_districts, exact=exact, cfg=inp.cfg)
 

@@ -6,9 +6,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from gridlens.operators import quality
 from gridlens.plans import backfill, customers, dashboard, reports
 from gridlens.plans.inputs import GridInputs
 from gridlens.schemas import TOPIC_MESSAGE
+from gridlens.sources import decode
 from gridlens.sources.archive import route_grid_topics
 from gridlens.sources.store import GridStore
 
@@ -62,3 +64,12 @@ def test_a_large_cycle_is_archived_by_every_task_that_reads_it(spark, scratch):
     stored = store.archive("meter_archive")
     assert stored.count() == 30
     assert len(stored.inputFiles()) == 3
+
+
+@pytest.mark.parametrize("job", [reports.cycle_quality_report_approx, reports.quality_alerts], ids=lambda job: job.__name__)
+def test_quality_reports_read_only_the_fields_they_check(spark, small_dir, monkeypatch, job):
+    parse, read = decode.parse_json, set()
+    monkeypatch.setattr(decode, "parse_json", lambda value, schema: read.update(schema.names) or parse(value, schema))
+    monkeypatch.setattr(GridInputs, "meter_messages", property(lambda self: meter_messages(spark)))
+    assert job(spark, small_dir).count()
+    assert read == {"level", *quality.REQUIRED_FIELDS}
