@@ -55,7 +55,7 @@ def _words(portion: pa.RecordBatch) -> _Words:
     text = np.repeat(np.arange(portion.num_rows), np.diff(first))
     seeds = portion.column("seed").to_numpy(zero_copy_only=False).view(np.uint64)
     keys = words.mix(hashes ^ words.mix(seeds)[text]) | np.uint64(1)  # zero stands for no word
-    breaks = np.concatenate(([0], np.cumsum(_BREAKS[data])))[starts]
+    breaks = np.cumsum(_BREAKS[data], dtype=np.int32)[starts]
     followed = np.concatenate(((breaks[1:] == breaks[:-1]) & (text[1:] == text[:-1]), [False]))[:len(keys)]
     return _Words(data, keys, starts, ends, text, followed)
 
@@ -149,7 +149,8 @@ def _suffixes(texts: DataFrame, tables: list[np.ndarray], heavy: np.ndarray, gro
     """Distinct suffixes with their counts: ``part, w1, w2, ..., n``. Missing words at the end are zero.
 
     Each begins with a prefix in the last table and ends before the first one
-    that is not. All suffixes of a prefix fall into one of ``groups``. A prefix
+    that is not. Those that end with their first prefix are left out, since it
+    is counted already. All suffixes of a prefix fall into one of ``groups``. A prefix
     too ``heavy`` for a group is extended to the whole suffix, and so spread
     over all of them; its part is negative.
     """
@@ -161,7 +162,7 @@ def _suffixes(texts: DataFrame, tables: list[np.ndarray], heavy: np.ndarray, gro
                 found = _words(portion)
                 prefix, begins = _prefixes(found, tables[:-1])
                 begins[begins] = _in_table(tables[-1], prefix[begins])
-                at = np.flatnonzero(begins)
+                at = np.flatnonzero(begins & np.roll(begins, -1))
                 follow, whole, goes_on = [found.keys[at + k] for k in range(known)], prefix[at], np.ones(len(at), bool)
                 for k in range(known, most_words):
                     goes_on[goes_on] = begins[at[goes_on] + k - known + 1]
@@ -180,7 +181,7 @@ def _suffixes(texts: DataFrame, tables: list[np.ndarray], heavy: np.ndarray, gro
 
 
 def _subtree_counts(suffixes: DataFrame, least: int, known: int) -> DataFrame:
-    """Counts of phrases of ``known`` words or more from one suffix subtree per part: ``phrase`` (word keys) and ``n``."""
+    """Counts of phrases of more than ``known`` words from one suffix subtree per part: ``phrase`` (word keys) and ``n``."""
     columns = [c for c in suffixes.columns if c.startswith("w")]
 
     def count(part: pa.Table) -> pa.Table:
@@ -197,7 +198,7 @@ def _subtree_counts(suffixes: DataFrame, least: int, known: int) -> DataFrame:
             new[1:] |= word[1:] != word[:-1]
             node = np.flatnonzero(new)
             total = np.add.reduceat(n, node)
-            if depth >= known:
+            if depth > known:
                 keep = (word[node] != 0) & (partial | (total >= least))
                 keys = table[node[keep], :depth].ravel()
                 phrases.append(pa.ListArray.from_arrays(pa.array(np.arange(0, len(keys) + 1, depth, np.int32)), pa.array(keys)))
@@ -274,18 +275,20 @@ def collocations(docs: DataFrame, least: int = 100, most_words: int = 5, most: i
     frequent = stored(vocabulary.filter(F.col("n") >= least).join(totals, "lang"), "frequent-words")
 
     # Prefixes are extended word by word; only what is frequent enough is worth a subtree.
-    tables = [_bit_table(frequent.select("key"))]
+    tables, short = [_bit_table(frequent.select("key"))], []
     for name in ("frequent-pairs", "frequent-triples"):
         prefixes = stored(_count_prefixes(texts, tables).filter(F.col("n") >= least), name)
         tables.append(_bit_table(prefixes.drop("n")))
-        if name == "frequent-pairs":
-            pairs = prefixes.select(F.array("w1", "w2").alias("phrase"), "n")
-
-    # A group takes whole prefixes, so each must be small against it.
-    heavy = _bit_table(prefixes.filter(F.col("n") > group_suffixes // 8).drop("n"))
-    groups = max(1, -(-(prefixes.agg(F.sum("n")).first()[0] or 0) // group_suffixes))
-    longer = _subtree_counts(_suffixes(texts, tables, heavy, groups, most_words), least, len(tables))
-    phrases = stored(pairs.unionByName(longer), "phrases")
+        short.append(prefixes.select(F.array(*prefixes.drop("n").columns).alias("phrase"), "n"))
+
+    phrases = short[0].unionByName(short[1])
+    if most_words > len(tables):
+        # A group takes whole prefixes, so each must be small against it.
+        heavy = _bit_table(prefixes.filter(F.col("n") > group_suffixes // 8).drop("n"))
+        groups = max(1, -(-(prefixes.agg(F.sum("n")).first()[0] or 0) // group_suffixes))
+        longer = _subtree_counts(_suffixes(texts, tables, heavy, groups, most_words), least, len(tables))
+        phrases = phrases.unionByName(longer)
+    phrases = stored(phrases, "phrases")
 
     found = _scored(phrases.join(_within_longer(phrases), "phrase", "left_anti"), phrases, frequent)
     spelled = (found.select("phrase", F.posexplode("phrase").alias("at", "key"))

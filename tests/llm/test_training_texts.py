@@ -60,6 +60,15 @@ def test_collocations(spark, corpus, least, most, group):
     assert expected and sorted(map(tuple, found.collect())) == expected
 
 
+def test_counted_phrases_are_not_cut_out_again(spark, monkeypatch):
+    cut, suffixes = [], phrases._suffixes
+    monkeypatch.setattr(phrases, "_suffixes", lambda *given: cut.append(suffixes(*given)) or cut[-1])
+    rows = [(i, f"red green blue, w{i} x{i}", "en") for i in range(9)] + [(i, "one two three four", "en") for i in range(5)]
+    found = phrases.collocations(frame(spark, rows), least=5)
+    assert sorted((r.phrase, r.a) for r in found.collect()) == [("one two three four", 5), ("red green blue", 9)]
+    assert [(r.n, r.w5) for r in cut[0].collect()] == [(5, 0)]
+
+
 def test_collocations_without_frequent_phrases(spark, corpus):
     assert phrases.collocations(frame(spark, [])).count() == 0
     assert phrases.collocations(frame(spark, corpus[:3]), least=1000).count() == 0
