@@ -27,6 +27,8 @@ from gridlens.llm.tables import stored
 GROUP_SUFFIXES = 1 << 20
 # Texts are read in portions of about this many bytes.
 PORTION_BYTES = 1 << 22
+# Counts that a task keeps to add up those of its next portions: 15 MB.
+_KEPT_COUNTS = 1 << 18
 # Bits of a table of frequent prefixes: 8 MB.
 _TABLE_BITS = 26
 
@@ -145,6 +147,28 @@ def _count_prefixes(texts: DataFrame, tables: list[np.ndarray]) -> DataFrame:
             .groupBy(*columns).agg(F.sum("n").alias("n")))
 
 
+def _added_up(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the last column, ``n``, of rows that are otherwise equal, so that a task passes on a frequent phrase once, not once a portion."""
+    kept, size = [], 0
+    for batch in counts:
+        kept.append(batch)
+        size += batch.num_rows
+        if size >= _KEPT_COUNTS:
+            kept = _sums(kept)
+            size = sum(b.num_rows for b in kept)
+            if size >= _KEPT_COUNTS // 2:
+                yield from kept
+                kept, size = [], 0
+    if kept:
+        yield from _sums(kept)
+
+
+def _sums(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    *keys, n = names = counts[0].schema.names
+    added = pa.Table.from_batches(counts).group_by(keys, use_threads=False).aggregate([(n, "sum")])
+    return added.select([*keys, f"{n}_sum"]).rename_columns(names).to_batches()
+
+
 def _suffixes(texts: DataFrame, tables: list[np.ndarray], heavy: np.ndarray, groups: int, most_words: int) -> DataFrame:
     """Distinct suffixes with their counts: ``part, w1, w2, ..., n``. Missing words at the end are zero.
 
@@ -156,7 +180,7 @@ def _suffixes(texts: DataFrame, tables: list[np.ndarray], heavy: np.ndarray, gro
     """
     columns, known = [f"w{k + 1}" for k in range(most_words)], len(tables)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in words.pieces(batch, most_bytes=PORTION_BYTES):
                 found = _words(portion)
@@ -176,6 +200,9 @@ def _suffixes(texts: DataFrame, tables: list[np.ndarray], heavy: np.ndarray, gro
                     [pa.array(np.where(spread, -1 - part, part)), *(pa.array(w[own].view(np.int64)) for w in follow), pa.array(n)],
                     ["part", *columns, "n"])
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _added_up(of_portions(batches))
+
     schema = "part long, " + "".join(f"{c} long, " for c in columns) + "n long"
     return texts.mapInArrow(cut, schema).groupBy("part", *columns).agg(F.sum("n").alias("n"))
 

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from gridlens.llm import decontamination, fill_middle, phrases
@@ -69,6 +70,29 @@ def test_counted_phrases_are_not_cut_out_again(spark, monkeypatch):
     assert [(r.n, r.w5) for r in cut[0].collect()] == [(5, 0)]
 
 
+def test_a_task_passes_on_a_phrase_once(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "PORTION_BYTES", 50)
+    kind, mapped = type(spark.range(0)), []
+    run = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda self, *given: mapped.append(run(self, *given)) or mapped[-1])
+    rows = [(i, "one two three four", "en") for i in range(20)]
+    found = phrases.collocations(frame(spark, rows).coalesce(1), least=5)
+    assert [(r.phrase, r.a) for r in found.collect()] == [("one two three four", 20)]
+    assert [r.n for cut in mapped if "part" in cut.columns for r in cut.collect()] == [20]
+
+
+def test_counts_add_up_however_many_a_task_keeps(monkeypatch):
+    counts = [pa.RecordBatch.from_pydict({"w1": [k, k + 1, 0], "n": [1, 2, 3]}) for k in range(1, 30)]
+    for kept in (1, 4, 1000):
+        monkeypatch.setattr(phrases, "_KEPT_COUNTS", kept)
+        added = Counter()
+        for batch in phrases._added_up(iter(counts)):
+            for row in batch.to_pylist():
+                added[row["w1"]] += row["n"]
+        assert added == {0: 87, 1: 1, 30: 2} | {k: 3 for k in range(2, 30)}
+    assert list(phrases._added_up(iter([]))) == []
+
+
 def test_collocations_without_frequent_phrases(spark, corpus):
     assert phrases.collocations(frame(spark, [])).count() == 0
     assert phrases.collocations(frame(spark, corpus[:3]), least=1000).count() == 0
